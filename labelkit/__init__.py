@@ -17,3 +17,21 @@ Layout:
 from labelkit.constants import CODES
 
 __all__ = ["CODES"]
+
+
+def _ship_with_tasks() -> None:
+    """Send this package's Python functions with each Spark task.
+
+    Pandas UDFs defined here then run on executors that do not have the
+    package installed; installing it (or ``--py-files``) works as well.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_tasks()
