@@ -16,8 +16,13 @@ common words.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from labelkit.constants import CODES
 from labelkit.functions import text as TF
@@ -59,3 +64,48 @@ def score(texts: DataFrame, id_col: str, text_col: str, weights_wide: DataFrame,
 def status(text_col: str) -> Column:
     """``empty_input`` for a null or empty text, else ``ok`` (a lone space is ok)."""
     return F.when(F.col(text_col).isNull() | (F.col(text_col) == ""), F.lit("empty_input")).otherwise(F.lit("ok"))
+
+
+def collect_head(weights_wide: DataFrame, k: int = len(CODES),
+                 limit: int = BROADCAST_LIMIT) -> tuple[list[str], list[list[float]]]:
+    """Terms and their K weights, brought to the driver behind a row-count check."""
+    rows = weights_wide.select("term", *[f"w{i}" for i in range(k)]).limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"head has more than {limit} terms; use the join-based scorer")
+    return [r["term"] for r in rows], [[float(r[f"w{i}"] or 0.0) for i in range(k)] for r in rows]
+
+
+def map_only_scorer(weights_wide: DataFrame, k: int = len(CODES)):
+    """A pandas UDF ``text -> logits`` that needs no shuffle, for streaming plans.
+
+    Streaming queries cannot aggregate per request and then aggregate again,
+    so this scorer keeps the per-request sum inside the task: the head (a
+    size-checked, fixed-size table) is broadcast once, each task builds a
+    term index and weight matrix, and every batch of texts is scored with
+    NumPy. It gives the same logits as :func:`score` up to float rounding.
+    """
+    terms, weights = collect_head(weights_wide, k)
+    bc = weights_wide.sparkSession.sparkContext.broadcast((terms, weights))
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def logits(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        import regex
+
+        names, rows = bc.value
+        index = {t: i for i, t in enumerate(names)}
+        matrix = np.vstack([np.asarray(rows, dtype=np.float64), np.zeros((1, k))])
+        missing = len(names)
+        bias = matrix[index[""]] if "" in index else np.zeros(k)
+        word = regex.compile(r"\p{L}+")
+        for texts in batches:
+            out = []
+            for text in texts:
+                if text is None:
+                    out.append(None)
+                    continue
+                ids = [index.get(w, missing) for w in word.findall(text)]
+                total = bias + (matrix[ids].sum(axis=0) if ids else 0.0)
+                out.append(total.tolist())
+            yield pd.Series(out, index=texts.index)
+
+    return logits

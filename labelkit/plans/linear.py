@@ -79,7 +79,7 @@ SELECT term, label_idx,
 FROM head_weights WHERE epoch = 5
 """
 
-_LINEAR_SCORE_SQL = r"""
+LINEAR_SCORE_SQL_PARTS = r"""
 , w AS (SELECT term, label_idx, weight FROM head_weights WHERE epoch = {epoch})
 , words AS (SELECT {id}, unnest(list_concat([''], regexp_extract_all({text}, '(\p{{L}}+)', 1))) AS term FROM src)
 , sums AS (SELECT words.{id}, w.label_idx, sum(w.weight) AS s FROM words JOIN w USING (term) GROUP BY ALL)
@@ -92,12 +92,12 @@ SCORE_ABSTRACTS_LINEAR_SQL = r"""
 WITH kept AS (SELECT * FROM abstracts
               QUALIFY row_number() OVER (PARTITION BY abstractText ORDER BY row_id) = 1),
 src AS (SELECT row_id, abstractText FROM kept WHERE abstractText IS NOT NULL)
-""" + _LINEAR_SCORE_SQL.format(epoch=5, id="row_id", text="abstractText") + "SELECT row_id, logits FROM logits"
+""" + LINEAR_SCORE_SQL_PARTS.format(epoch=5, id="row_id", text="abstractText") + "SELECT row_id, logits FROM logits"
 
 SERVE_PREDICTIONS_SQL = r"""
 WITH req AS (SELECT DISTINCT request_id, texts FROM predict_requests),
 src AS (SELECT request_id, texts FROM req WHERE texts IS NOT NULL AND texts <> '')
-""" + _LINEAR_SCORE_SQL.format(epoch=5, id="request_id", text="texts") + r"""
+""" + LINEAR_SCORE_SQL_PARTS.format(epoch=5, id="request_id", text="texts") + r"""
 SELECT request_id, 'ok' AS status,
   array_to_string(list_filter(['A','B','C','D','E','F','G','H','I','J','K','L','M','N','Z'],
                               lambda c, i: logits[i] > 0), ',') AS prediction
