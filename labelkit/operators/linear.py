@@ -38,11 +38,16 @@ def wide_weights(weights: DataFrame, k: int = len(CODES), with_epoch: bool = Fal
 
 
 def score(texts: DataFrame, id_col: str, text_col: str, weights_wide: DataFrame,
-          k: int = len(CODES), with_epoch: bool = False, broadcast_limit: int = BROADCAST_LIMIT) -> DataFrame:
+          k: int = len(CODES), with_epoch: bool = False, broadcast_limit: int = BROADCAST_LIMIT,
+          pooling: str = "sum") -> DataFrame:
     """``(id, epoch?, logits)``: K logits per row of ``texts`` (``id_col`` must be unique).
 
-    Rows with a null text are scored as the empty text (biases only).
+    Rows with a null text are scored as the empty text (biases only). With
+    ``pooling="mean"`` the word weights are averaged over the row's words
+    instead of summed (the bias is added once either way).
     """
+    if pooling == "mean":
+        return _score_mean(texts, id_col, text_col, weights_wide, k, broadcast_limit)
     terms = F.concat(F.array(F.lit("")), F.coalesce(TF.letter_words(text_col), F.array().cast("array<string>")))
     words = texts.select(id_col, F.explode(terms).alias("term"))
     n_weights = weights_wide.count()
@@ -61,6 +66,23 @@ def score(texts: DataFrame, id_col: str, text_col: str, weights_wide: DataFrame,
     return sums.select(*keys, logits.alias("logits"))
 
 
+def _score_mean(texts: DataFrame, id_col: str, text_col: str, weights_wide: DataFrame, k: int,
+                broadcast_limit: int) -> DataFrame:
+    terms = F.concat(F.array(F.lit("")), F.coalesce(TF.letter_words(text_col), F.array().cast("array<string>")))
+    words = texts.select(id_col, F.explode(terms).alias("term"))
+    right = F.broadcast(weights_wide) if weights_wide.count() <= broadcast_limit else weights_wide
+    joined = words.join(right, "term", "left")
+    is_word = F.col("term") != ""
+    sums = joined.groupBy(id_col).agg(
+        F.count_if(is_word).alias("_n"),
+        *[F.sum(F.when(is_word, F.col(f"w{i}"))).alias(f"s{i}") for i in range(k)],
+        *[F.max(F.when(~is_word, F.col(f"w{i}"))).alias(f"b{i}") for i in range(k)])
+    logits = F.array(*[F.coalesce(F.col(f"b{i}"), F.lit(0.0))
+                       + F.coalesce(F.try_divide(F.col(f"s{i}"), F.col("_n").cast("double")), F.lit(0.0))
+                       for i in range(k)])
+    return sums.select(id_col, logits.alias("logits"))
+
+
 def status(text_col: str) -> Column:
     """``empty_input`` for a null or empty text, else ``ok`` (a lone space is ok)."""
     return F.when(F.col(text_col).isNull() | (F.col(text_col) == ""), F.lit("empty_input")).otherwise(F.lit("ok"))
