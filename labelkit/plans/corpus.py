@@ -48,6 +48,16 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.profile_columns(tables.corpus(spark, data_dir))
 
 
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT CAST({i} AS INTEGER) AS position, '{c}' AS column_name, '{t}' AS data_type,
+  CAST(count(*) AS BIGINT) AS n_rows, CAST(count("{c}") AS BIGINT) AS non_null,
+  CAST(count(*) - count("{c}") AS BIGINT) AS nulls FROM abstracts"""
+    for i, (c, t) in enumerate(
+        [("row_id", "bigint"), ("Title", "string"), ("abstractText", "string"), ("meshMajor", "string"),
+         ("pmid", "bigint"), ("meshid", "string"), ("meshroot", "string")]
+        + [(c, "int") for c in INDICATOR_COLUMNS]))
+
+
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, min, quartiles and max of pmid and the 14 indicators."""
     return P.describe_numeric(tables.corpus(spark, data_dir), ["pmid"] + INDICATOR_COLUMNS)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from labelkit.constants import CODES, ID_COL, INDICATOR_COLUMNS, LABEL_LIST_COL
 from labelkit.operators import labels as L
 from labelkit.plans.common import kept_rows, used_rows
-from labelkit.plans.oracle_sql import ITEM_RE, LIST_RE, USED_ROWS
+from labelkit.plans.oracle_sql import ITEM_RE, LIST_RE, PARSED_CTE, USED_ROWS
 from labelkit.sources import tables
 
 
@@ -59,6 +59,16 @@ def label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.label_codes(corpus, LABEL_LIST_COL, [ID_COL])
 
 
+LABEL_CODES_SQL = "WITH kept AS (SELECT * FROM abstracts)," + PARSED_CTE + r"""
+SELECT row_id,
+  CASE WHEN len(list_filter(items, lambda x: NOT (contains(x, '[') AND suffix(x, ']')))) = 0
+    THEN list_transform(items, lambda x: string_split(x, '[')[-1][:-2]) END AS codes,
+  CASE WHEN len(list_filter(items, lambda x: NOT (contains(x, '[') AND suffix(x, ']')))) > 0
+    THEN 'no_code' END AS error
+FROM parsed WHERE items IS NOT NULL
+"""
+
+
 def label_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct codes of the deduplicated corpus with name, name count and index in code order."""
     return L.label_vocabulary(used_rows(spark, data_dir, keep_items=True), CODES)

@@ -9,6 +9,7 @@ from labelkit.constants import CODES, ID_COL, TEXT_COL
 from labelkit.operators import linear as LN
 from labelkit.operators import metrics as M
 from labelkit.plans.common import used_rows, kept_texts
+from labelkit.plans.oracle_sql import USED_ROWS
 from labelkit.session import scratch_path
 from labelkit.sources import checkpoints, tables
 
@@ -105,3 +106,23 @@ FROM logits
 UNION ALL
 SELECT request_id, 'empty_input', NULL FROM req WHERE texts IS NULL OR texts = ''
 """
+
+LINEAR_HEAD_EPOCH_METRICS_SQL = USED_ROWS + r"""
+, src AS (SELECT row_id, abstractText, labels FROM used WHERE abstractText IS NOT NULL)
+, words AS (SELECT row_id, unnest(list_concat([''], regexp_extract_all(abstractText, '(\p{L}+)', 1))) AS term
+            FROM src)
+, sums AS (SELECT w.epoch, words.row_id, w.label_idx, sum(w.weight) AS z
+           FROM words JOIN head_weights w USING (term) GROUP BY ALL)
+, el AS (SELECT s.epoch, s.row_id, s.label_idx, s.z, src.labels[s.label_idx + 1] AS y
+         FROM sums s JOIN src USING (row_id))
+, pl AS (SELECT epoch, label_idx,
+           count(*) FILTER (WHERE z > 0 AND y = 1) AS tp, count(*) FILTER (WHERE z > 0 AND y = 0) AS fp,
+           count(*) FILTER (WHERE z <= 0 AND y = 1) AS fn FROM el GROUP BY ALL)
+, macro AS (SELECT epoch,
+    avg(CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END) AS precision,
+    avg(CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END) AS recall,
+    avg(CASE WHEN 2 * tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn) ELSE 0 END) AS f1 FROM pl GROUP BY epoch)
+, loss AS (SELECT epoch, CAST(count(DISTINCT row_id) AS BIGINT) AS n_rows,
+                  avg(greatest(z, 0) - z * y + ln(1 + exp(-abs(z)))) AS loss FROM el GROUP BY epoch)
+SELECT epoch, n_rows, loss, precision, recall, f1 FROM loss JOIN macro USING (epoch)
+"""
