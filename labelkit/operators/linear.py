@@ -39,48 +39,53 @@ def wide_weights(weights: DataFrame, k: int = len(CODES), with_epoch: bool = Fal
 
 def score(texts: DataFrame, id_col: str, text_col: str, weights_wide: DataFrame,
           k: int = len(CODES), with_epoch: bool = False, broadcast_limit: int = BROADCAST_LIMIT,
-          pooling: str = "sum") -> DataFrame:
+          pooling: str = "sum", carry: list[str] | None = None) -> DataFrame:
     """``(id, epoch?, logits)``: K logits per row of ``texts`` (``id_col`` must be unique).
 
     Rows with a null text are scored as the empty text (biases only). With
     ``pooling="mean"`` the word weights are averaged over the row's words
-    instead of summed (the bias is added once either way).
+    instead of summed (the bias is added once either way). ``carry`` columns
+    (constant per row, for example its true labels) are passed through.
     """
+    carry = list(carry or [])
     if pooling == "mean":
-        return _score_mean(texts, id_col, text_col, weights_wide, k, broadcast_limit)
+        return _score_mean(texts, id_col, text_col, weights_wide, k, broadcast_limit, list(carry or []))
     terms = F.concat(F.array(F.lit("")), F.coalesce(TF.letter_words(text_col), F.array().cast("array<string>")))
-    words = texts.select(id_col, F.explode(terms).alias("term"))
+    words = texts.select(id_col, *carry, F.explode(terms).alias("term"))
     n_weights = weights_wide.count()
     keys = [id_col] + (["epoch"] if with_epoch else [])
+    kept = [F.first(c).alias(c) for c in carry]
     # Every row holds the empty term, so a left join keeps rows whose words all
     # miss the table; per epoch the bias rows play that part.
     how = "inner" if with_epoch else "left"
     if n_weights <= broadcast_limit:
         joined = words.join(F.broadcast(weights_wide), "term", how)
-        sums = joined.groupBy(*keys).agg(*[F.sum(f"w{i}").alias(f"s{i}") for i in range(k)])
+        sums = joined.groupBy(*keys).agg(*[F.sum(f"w{i}").alias(f"s{i}") for i in range(k)], *kept)
     else:
-        counted = words.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("_n"))
+        counted = words.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("_n"), *kept)
         joined = counted.join(weights_wide, "term", how)
-        sums = joined.groupBy(*keys).agg(*[F.sum(F.col(f"w{i}") * F.col("_n")).alias(f"s{i}") for i in range(k)])
+        sums = joined.groupBy(*keys).agg(*[F.sum(F.col(f"w{i}") * F.col("_n")).alias(f"s{i}") for i in range(k)],
+                                         *kept)
     logits = F.array(*[F.coalesce(F.col(f"s{i}"), F.lit(0.0)) for i in range(k)])
-    return sums.select(*keys, logits.alias("logits"))
+    return sums.select(*keys, logits.alias("logits"), *carry)
 
 
 def _score_mean(texts: DataFrame, id_col: str, text_col: str, weights_wide: DataFrame, k: int,
-                broadcast_limit: int) -> DataFrame:
+                broadcast_limit: int, carry: list[str]) -> DataFrame:
     terms = F.concat(F.array(F.lit("")), F.coalesce(TF.letter_words(text_col), F.array().cast("array<string>")))
-    words = texts.select(id_col, F.explode(terms).alias("term"))
+    words = texts.select(id_col, *carry, F.explode(terms).alias("term"))
     right = F.broadcast(weights_wide) if weights_wide.count() <= broadcast_limit else weights_wide
     joined = words.join(right, "term", "left")
     is_word = F.col("term") != ""
     sums = joined.groupBy(id_col).agg(
         F.count_if(is_word).alias("_n"),
         *[F.sum(F.when(is_word, F.col(f"w{i}"))).alias(f"s{i}") for i in range(k)],
-        *[F.max(F.when(~is_word, F.col(f"w{i}"))).alias(f"b{i}") for i in range(k)])
+        *[F.max(F.when(~is_word, F.col(f"w{i}"))).alias(f"b{i}") for i in range(k)],
+        *[F.first(c).alias(c) for c in carry])
     logits = F.array(*[F.coalesce(F.col(f"b{i}"), F.lit(0.0))
                        + F.coalesce(F.try_divide(F.col(f"s{i}"), F.col("_n").cast("double")), F.lit(0.0))
                        for i in range(k)])
-    return sums.select(id_col, logits.alias("logits"))
+    return sums.select(id_col, logits.alias("logits"), *carry)
 
 
 def status(text_col: str) -> Column:

@@ -109,3 +109,30 @@ def batch_mean_loss(df: DataFrame, group_cols: list[str], id_col: str, batch_siz
 def best_row(history: DataFrame, metric: str, order_col: str) -> DataFrame:
     """The row with the highest ``metric``, ties to the smallest ``order_col``."""
     return history.orderBy(F.col(metric).desc(), F.col(order_col).asc()).limit(1)
+
+
+def summary(df: DataFrame, group_cols: list[str], logits: str = "logits", labels: str = "labels",
+            k: int = len(CODES)) -> DataFrame:
+    """Per group, in one aggregate: rows, mean loss, and macro precision, recall and F1."""
+    aggs = [F.count(F.lit(1)).alias("n_rows"), F.avg(row_loss(logits, labels, k)).alias("loss")]
+    for i in range(k):
+        pos = _z(logits, i) > 0
+        truth = _y(labels, i) == 1
+        aggs += [F.count_if(pos & truth).alias(f"tp{i}"), F.count_if(pos & ~truth).alias(f"fp{i}"),
+                 F.count_if(~pos & truth).alias(f"fn{i}")]
+    wide = df.groupBy(*group_cols).agg(*aggs)
+
+    def mean_of(parts):
+        total = parts[0]
+        for p in parts[1:]:
+            total = total + p
+        return total / k
+
+    tp = [F.col(f"tp{i}") for i in range(k)]
+    fp = [F.col(f"fp{i}") for i in range(k)]
+    fn = [F.col(f"fn{i}") for i in range(k)]
+    return wide.select(
+        *group_cols, F.col("n_rows").cast("bigint"), "loss",
+        mean_of([_ratio(tp[i], tp[i] + fp[i]) for i in range(k)]).alias("precision"),
+        mean_of([_ratio(tp[i], tp[i] + fn[i]) for i in range(k)]).alias("recall"),
+        mean_of([_ratio(2 * tp[i], 2 * tp[i] + fp[i] + fn[i]) for i in range(k)]).alias("f1"))

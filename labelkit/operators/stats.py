@@ -9,6 +9,11 @@ distinct values: a grouped count with map-side partial aggregation (a value
 held by a third of the rows costs one row per partition), then running counts
 over value-range buckets, so no task ever holds more than one bucket's
 distinct values and nothing is collected to the driver.
+
+The value-count table is materialized once (``checkpoint`` into the
+session's checkpoint folder) because every later step reads it several
+times; the large input is therefore scanned once, and the table it leaves
+is as small as the number of distinct values.
 """
 
 from __future__ import annotations
@@ -30,16 +35,25 @@ def _ungroup(df: DataFrame, group_col: str | None) -> DataFrame:
     return df if group_col else df.drop("_grp")
 
 
+def value_counts(df: DataFrame, value_col: str, group_col: str | None = None) -> DataFrame:
+    """Materialized ``(group, _v, _c)``: rows per distinct non-null value."""
+    from labelkit.session import checkpoint_root
+
+    df, key = _grouped(df, group_col)
+    vals = df.select(key, F.col(value_col).alias("_v")).where(F.col("_v").isNotNull())
+    checkpoint_root(df.sparkSession)
+    return vals.groupBy(key, "_v").agg(F.count(F.lit(1)).alias("_c")).checkpoint()
+
+
 def exact_percentiles(df: DataFrame, value_col: str, percentiles: list[float],
                       group_col: str | None = None, scale: float = 100.0) -> DataFrame:
     """Per group and percentile ``p`` (in units of ``scale``): the interpolated value.
 
     Returns ``(group?, percentile, value)``; a group without values gives no rows.
     """
-    df, key = _grouped(df, group_col)
+    key = group_col or "_grp"
     g = [key]
-    vals = df.select(*g, F.col(value_col).alias("_v")).where(F.col("_v").isNotNull())
-    hist = vals.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    hist = value_counts(df, value_col, group_col)
     stats = hist.groupBy(*g).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"),
                                  F.sum("_c").alias("_n"))
     # Stats hold one row per group, a size fixed by the caller's measures.
@@ -87,9 +101,9 @@ def histogram(df: DataFrame, value_col: str, bins_by_group: dict[str, int] | int
     values are binned with exact integer arithmetic.
     Returns ``(group?, bin, lower, upper, n_rows)``.
     """
-    df, key = _grouped(df, group_col)
+    key = group_col or "_grp"
     g = [key]
-    vals = df.select(*g, F.col(value_col).cast("long").alias("_v")).where(F.col("_v").isNotNull())
+    vals = value_counts(df.withColumn("_long", F.col(value_col).cast("long")), "_long", group_col)
     stats = vals.groupBy(*g).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
     if isinstance(bins_by_group, int):
         bins_col = F.lit(bins_by_group)
@@ -105,7 +119,7 @@ def histogram(df: DataFrame, value_col: str, bins_by_group: dict[str, int] | int
         F.least(F.expr("(_v - _lo) * _bins div (_hi - _lo)"), F.col("_bins") - 1),
     ).otherwise(F.floor(F.col("_bins") * F.lit(0.5)))
     counts = (joined.withColumn("_bin", bin_idx.cast("int"))
-              .groupBy(*g, "_bin").agg(F.count(F.lit(1)).alias("n_rows")))
+              .groupBy(*g, "_bin").agg(F.sum("_c").alias("n_rows")))
     lo = F.when(F.col("_hi") > F.col("_lo"), F.col("_lo").cast("double")).otherwise(F.col("_lo") - 0.5)
     hi = F.when(F.col("_hi") > F.col("_lo"), F.col("_hi").cast("double")).otherwise(F.col("_hi") + 0.5)
     frame = stats.select(*g, lo.alias("_l"), hi.alias("_h"), "_bins",

@@ -81,7 +81,9 @@ class WordPiece:
                 out = pd.Series([len(e.ids) for e in encodings], index=texts.index, dtype="Int64")
                 yield out.mask(texts.isna())
 
-        self._count = count_tokens
+        # Marked nondeterministic only so the optimizer never copies the call into
+        # a filter pushed below a deduplication, which would tokenize texts twice.
+        self._count = count_tokens.asNondeterministic()
 
         @F.pandas_udf(T.ArrayType(T.IntegerType()))
         def first_ids(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -90,7 +92,7 @@ class WordPiece:
                 encodings = tok.encode_batch(texts.fillna("").tolist(), add_special_tokens=False)
                 yield pd.Series([e.ids[: int(n)] for e, n in zip(encodings, limit)], index=texts.index)
 
-        self._first_ids = first_ids
+        self._first_ids = first_ids.asNondeterministic()
 
     def n_tokens(self, text: str | Column) -> Column:
         """Tokens of the text without special tokens or truncation; null for null."""

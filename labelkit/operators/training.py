@@ -92,12 +92,17 @@ def train(train_rows: DataFrame, id_col: str, text_col: str, labels_col: str = "
               .checkpoint())
     b1, b2 = betas
     step = 0
+    def batch_of(epoch):
+        return F.pmod(ranking.seeded_hash(seed, F.lit(epoch), id_col), F.lit(steps_per_epoch))
+
+    per_epoch = rows.select(F.explode(F.array(*[F.struct(F.lit(e).alias("e"), batch_of(e).alias("b"))
+                                                for e in range(1, epochs + 1)])).alias("x"))
+    sizes = {(r["e"], r["b"]): r["n"]
+             for r in per_epoch.groupBy("x.e", "x.b").agg(F.count(F.lit(1)).alias("n")).collect()}
     for epoch in range(1, epochs + 1):
-        batch = F.pmod(ranking.seeded_hash(seed, F.lit(epoch), id_col), F.lit(steps_per_epoch))
-        rows_e = rows.withColumn("_batch", batch)
-        sizes = {r["_batch"]: r["n"] for r in rows_e.groupBy("_batch").agg(F.count(F.lit(1)).alias("n")).collect()}
+        rows_e = rows.withColumn("_batch", batch_of(epoch))
         for s in range(steps_per_epoch):
-            n_b = sizes.get(s, 0)
+            n_b = sizes.get((epoch, s), 0)
             if n_b == 0:
                 continue
             step += 1
@@ -135,6 +140,7 @@ def train(train_rows: DataFrame, id_col: str, text_col: str, labels_col: str = "
         yield epoch, head_rows(params, idf, list(bias), epoch, k), idf
 
 
-def score_head(rows: DataFrame, id_col: str, text_col: str, head: DataFrame, k: int = len(CODES)) -> DataFrame:
+def score_head(rows: DataFrame, id_col: str, text_col: str, head: DataFrame, k: int = len(CODES),
+               carry: list[str] | None = None) -> DataFrame:
     """Logits of a saved head of this trainer (mean pooling over words)."""
-    return LN.score(rows, id_col, text_col, LN.wide_weights(head, k), k, pooling="mean")
+    return LN.score(rows, id_col, text_col, LN.wide_weights(head, k), k, pooling="mean", carry=carry)

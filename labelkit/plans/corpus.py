@@ -11,7 +11,7 @@ from labelkit.operators import dedup
 from labelkit.operators import labels as L
 from labelkit.operators import profile as P
 from labelkit.operators import stats as S
-from labelkit.plans.common import kept_rows, kept_texts, used_rows
+from labelkit.plans.common import kept_rows
 from labelkit.plans.oracle_sql import KEPT_CTE, USED_ROWS
 from labelkit.sources import tables
 
@@ -156,7 +156,16 @@ HAVING count(DISTINCT meshroot) + max(CASE WHEN meshroot IS NULL THEN 1 ELSE 0 E
 
 
 def corpus_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-row summary: size, missing texts, duplicates, labels and text lengths."""
+    """One-row summary: size, missing texts, duplicates, labels and text lengths.
+
+    Two passes over the corpus: one for the raw counts, and one that
+    deduplicates and reduces every kept row to a few numbers (label vector,
+    validity, characters, words). That narrow table is materialized once and
+    every label and length figure is computed from it.
+    """
+    from labelkit.functions import labels as LF
+    from labelkit.session import checkpoint_root
+
     corpus = tables.corpus(spark, data_dir)
     raw = corpus.agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -164,13 +173,20 @@ def corpus_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_distinct("Title").alias("n_distinct_titles"),
         F.count_distinct(TEXT_COL).alias("n_distinct_texts"),
         dedup.distinct_with_null(TEXT_COL).alias("_distinct_keys"))
-    used = used_rows(spark, data_dir)
+    kept = kept_rows(spark, data_dir, [ID_COL, TEXT_COL, LABEL_LIST_COL])
+    items = LF.parse_items(LABEL_LIST_COL)
+    valid = LF.is_valid_label_list(items, CODES)
+    codes = F.transform(items, LF.item_code)
+    checkpoint_root(spark)
+    narrow = kept.select(
+        valid.alias("valid"), F.when(valid, LF.label_vector(codes, CODES)).alias("labels"),
+        TF.n_chars(TEXT_COL).alias("n_chars"), TF.n_words(TEXT_COL).alias("n_words")).checkpoint()
+    used = narrow.where("valid")
     n_labels = L.code_counts(used, CODES).where(F.col("positives") > 0).select(F.count(F.lit(1))).scalar()
     sets = L.labelset_frequencies(used)
     n_sets = sets.select(F.count(F.lit(1))).scalar()
     n_singletons = sets.where(F.col("n_rows") == 1).select(F.count(F.lit(1))).scalar()
-    texts = kept_texts(spark, data_dir).select(TF.n_chars(TEXT_COL).alias("n_chars"),
-                                               TF.n_words(TEXT_COL).alias("n_words"))
+    texts = narrow.where(F.col("n_chars").isNotNull())
     means = texts.agg(F.avg("n_words").alias("w"), F.avg("n_chars").alias("c"))
     mean_words = means.select("w").scalar()
     mean_chars = means.select("c").scalar()

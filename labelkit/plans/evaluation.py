@@ -16,6 +16,7 @@ from labelkit.constants import CODES, ID_COL, LABEL_LIST_COL
 from labelkit.operators import labels as L
 from labelkit.operators import metrics as M
 from labelkit.plans.oracle_sql import KEPT_CTE, PARSED_CTE, USED_CTE
+from labelkit.session import checkpoint_root
 from labelkit.sources import tables
 
 
@@ -59,11 +60,18 @@ def per_label_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def epoch_history(spark: SparkSession, data_dir: str, batch_size: int = 2) -> DataFrame:
-    """Per epoch: rows, batch-mean validation loss and macro precision, recall and F1."""
-    rows = scored_rows(spark, data_dir)
+    """Per epoch: rows, batch-mean validation loss and macro precision, recall and F1.
+
+    The scored rows feed two aggregates, so they are materialized once in the
+    checkpoint folder instead of joining the score and corpus tables twice.
+    """
+    checkpoint_root(spark)
+    rows = scored_rows(spark, data_dir).select("epoch", ID_COL, "logits", "labels").checkpoint()
     loss = M.batch_mean_loss(rows, ["epoch"], ID_COL, batch_size)
-    counts = rows.groupBy("epoch").agg(F.count(F.lit(1)).alias("n_rows"))
-    scores = M.macro(M.confusion(rows, ["epoch"]), ["epoch"])
+    per_label = M.confusion(rows, ["epoch"])
+    counts = per_label.groupBy("epoch").agg(F.max(F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn"))
+                                            .alias("n_rows"))
+    scores = M.macro(per_label, ["epoch"])
     out = counts.join(loss, "epoch").join(scores, "epoch")
     return out.select("epoch", F.col("n_rows").cast("bigint"), F.col("loss").alias("val_loss"),
                       F.col("precision").alias("val_precision"), F.col("recall").alias("val_recall"),
@@ -79,8 +87,10 @@ def best_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_checkpoint(spark: SparkSession, data_dir: str, epoch: int = 2) -> DataFrame:
     """Macro precision, recall and F1 of one checkpoint over every abstract it scored."""
     rows = scored_rows(spark, data_dir, epoch)
-    counts = rows.groupBy("epoch").agg(F.count(F.lit(1)).alias("n_rows"))
-    scores = M.macro(M.confusion(rows, ["epoch"]), ["epoch"])
+    per_label = M.confusion(rows, ["epoch"])
+    counts = per_label.groupBy("epoch").agg(F.max(F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn"))
+                                            .alias("n_rows"))
+    scores = M.macro(per_label, ["epoch"])
     return counts.join(scores, "epoch").select("epoch", F.col("n_rows").cast("bigint"),
                                                "precision", "recall", "f1")
 

@@ -204,3 +204,42 @@ SELECT coalesce(s.label_idx, d.label_idx) AS label_idx, s.code AS serving_code,
        coalesce(s.code = d.code, false) AS same
 FROM serving s FULL OUTER JOIN data d ON s.label_idx = d.label_idx
 """
+
+
+def label_list_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept rows whose label list is invalid, with the reason dataset preparation sets them aside."""
+    from labelkit.plans.dataset import quarantine_reason
+    from labelkit.functions import labels as LF
+    kept = kept_rows(spark, data_dir, [ID_COL, LABEL_LIST_COL])
+    valid = LF.is_valid_label_list(LF.parse_items(LABEL_LIST_COL), CODES)
+    return kept.where(~valid).select(ID_COL, LABEL_LIST_COL, quarantine_reason(LABEL_LIST_COL).alias("reason"))
+
+
+LABEL_LIST_QUARANTINE_SQL = USED_ROWS + r"""
+SELECT p.row_id, p.meshroot,
+  CASE WHEN p.meshroot IS NULL THEN 'null'
+       WHEN p.items IS NULL THEN 'malformed'
+       WHEN len(list_filter(p.items, lambda x: NOT (contains(x, '[') AND suffix(x, ']')))) > 0 THEN 'no_code'
+       ELSE 'unknown_code' END AS reason
+FROM parsed p ANTI JOIN used u USING (row_id)
+"""
+
+
+def label_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean distinct labels per used row (cardinality), that mean over 15 (density), and its spread."""
+    used = used_rows(spark, data_dir).select(
+        F.aggregate("labels", F.lit(0), lambda acc, v: acc + v).alias("n_labels"))
+    return used.agg(F.count(F.lit(1)).alias("n_rows"), F.avg("n_labels").alias("cardinality"),
+                    (F.avg("n_labels") / len(CODES)).alias("density"),
+                    F.min("n_labels").cast("int").alias("min_labels"),
+                    F.max("n_labels").cast("int").alias("max_labels"),
+                    F.count_if(F.col("n_labels") == 0).alias("n_without_labels"))
+
+
+LABEL_CARDINALITY_SQL = USED_ROWS + r"""
+, n AS (SELECT list_sum(labels) AS k FROM used)
+SELECT CAST(count(*) AS BIGINT) AS n_rows, avg(k) AS cardinality, avg(k) / 15 AS density,
+       CAST(min(k) AS INTEGER) AS min_labels, CAST(max(k) AS INTEGER) AS max_labels,
+       CAST(count(*) FILTER (WHERE k = 0) AS BIGINT) AS n_without_labels
+FROM n
+"""

@@ -10,7 +10,7 @@ from labelkit.operators import linear as LN
 from labelkit.operators import metrics as M
 from labelkit.plans.common import used_rows, kept_texts
 from labelkit.plans.oracle_sql import USED_ROWS
-from labelkit.session import scratch_path
+from labelkit.session import checkpoint_root, scratch_path
 from labelkit.sources import checkpoints, tables
 
 
@@ -57,8 +57,8 @@ def linear_head_epoch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss and macro precision, recall and F1 of every saved epoch over the labelled corpus."""
     used = used_rows(spark, data_dir, [ID_COL, TEXT_COL]).where(F.col(TEXT_COL).isNotNull())
     wide = LN.wide_weights(tables.head_weights(spark, data_dir), with_epoch=True)
-    scored = LN.score(used, ID_COL, TEXT_COL, wide, with_epoch=True)
-    rows = scored.join(used.select(ID_COL, "labels"), ID_COL, "inner")
+    checkpoint_root(spark)
+    rows = LN.score(used, ID_COL, TEXT_COL, wide, with_epoch=True, carry=["labels"]).checkpoint()
     loss = M.mean_loss(rows, ["epoch"])
     scores = M.macro(M.confusion(rows, ["epoch"]), ["epoch"])
     return loss.join(scores, "epoch").select("epoch", F.col("n_rows").cast("bigint"), "loss",

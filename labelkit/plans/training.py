@@ -15,10 +15,8 @@ from labelkit.sources import checkpoints
 
 def evaluate_head(rows: DataFrame, head: DataFrame) -> DataFrame:
     """One row: rows, mean loss and macro precision, recall and F1 of a saved head."""
-    scored = TR.score_head(rows, ID_COL, TEXT_COL, head).join(rows.select(ID_COL, "labels"), ID_COL)
-    loss = scored.withColumn("_g", F.lit(0))
-    out = M.mean_loss(loss, ["_g"]).join(M.macro(M.confusion(loss, ["_g"]), ["_g"]), "_g")
-    return out.drop("_g")
+    scored = TR.score_head(rows, ID_COL, TEXT_COL, head, carry=["labels"]).withColumn("_g", F.lit(0))
+    return M.summary(scored, ["_g"]).drop("_g")
 
 
 def train_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int = 5,
