@@ -53,21 +53,21 @@ def score(texts: DataFrame, id_col: str, text_col: str, weights_wide: DataFrame,
     terms = F.concat(F.array(F.lit("")), F.coalesce(TF.letter_words(text_col), F.array().cast("array<string>")))
     words = texts.select(id_col, *carry, F.explode(terms).alias("term"))
     n_weights = weights_wide.count()
-    keys = [id_col] + (["epoch"] if with_epoch else [])
-    kept = [F.first(c).alias(c) for c in carry]
+    # Carried columns are constant per row, so grouping by them changes nothing
+    # and keeps the hash aggregate (first() of a string or array would not).
+    keys = [id_col] + (["epoch"] if with_epoch else []) + carry
     # Every row holds the empty term, so a left join keeps rows whose words all
     # miss the table; per epoch the bias rows play that part.
     how = "inner" if with_epoch else "left"
     if n_weights <= broadcast_limit:
         joined = words.join(F.broadcast(weights_wide), "term", how)
-        sums = joined.groupBy(*keys).agg(*[F.sum(f"w{i}").alias(f"s{i}") for i in range(k)], *kept)
+        sums = joined.groupBy(*keys).agg(*[F.sum(f"w{i}").alias(f"s{i}") for i in range(k)])
     else:
-        counted = words.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("_n"), *kept)
+        counted = words.groupBy(id_col, *carry, "term").agg(F.count(F.lit(1)).alias("_n"))
         joined = counted.join(weights_wide, "term", how)
-        sums = joined.groupBy(*keys).agg(*[F.sum(F.col(f"w{i}") * F.col("_n")).alias(f"s{i}") for i in range(k)],
-                                         *kept)
+        sums = joined.groupBy(*keys).agg(*[F.sum(F.col(f"w{i}") * F.col("_n")).alias(f"s{i}") for i in range(k)])
     logits = F.array(*[F.coalesce(F.col(f"s{i}"), F.lit(0.0)) for i in range(k)])
-    return sums.select(*keys, logits.alias("logits"), *carry)
+    return sums.select(*[c for c in keys if c not in carry], logits.alias("logits"), *carry)
 
 
 def _score_mean(texts: DataFrame, id_col: str, text_col: str, weights_wide: DataFrame, k: int,
@@ -77,11 +77,10 @@ def _score_mean(texts: DataFrame, id_col: str, text_col: str, weights_wide: Data
     right = F.broadcast(weights_wide) if weights_wide.count() <= broadcast_limit else weights_wide
     joined = words.join(right, "term", "left")
     is_word = F.col("term") != ""
-    sums = joined.groupBy(id_col).agg(
+    sums = joined.groupBy(id_col, *carry).agg(
         F.count_if(is_word).alias("_n"),
         *[F.sum(F.when(is_word, F.col(f"w{i}"))).alias(f"s{i}") for i in range(k)],
-        *[F.max(F.when(~is_word, F.col(f"w{i}"))).alias(f"b{i}") for i in range(k)],
-        *[F.first(c).alias(c) for c in carry])
+        *[F.max(F.when(~is_word, F.col(f"w{i}"))).alias(f"b{i}") for i in range(k)])
     logits = F.array(*[F.coalesce(F.col(f"b{i}"), F.lit(0.0))
                        + F.coalesce(F.try_divide(F.col(f"s{i}"), F.col("_n").cast("double")), F.lit(0.0))
                        for i in range(k)])

@@ -98,12 +98,15 @@ class WordPiece:
         """Tokens of the text without special tokens or truncation; null for null."""
         return self._count(F.col(text) if isinstance(text, str) else text)
 
-    def encode(self, text: str | Column, max_length: int = 100) -> tuple[Column, Column]:
-        """``(input_ids, attention_mask)``: [CLS], the first ``max_length - 2`` tokens, [SEP], padding."""
+    def first_ids(self, text: str | Column, n: int) -> Column:
+        """Ids of the first ``n`` tokens (no special tokens)."""
+        col = F.col(text) if isinstance(text, str) else text
+        return self._first_ids(col, F.lit(n))
+
+    def frame(self, ids: Column, max_length: int = 100) -> tuple[Column, Column]:
+        """``(input_ids, attention_mask)`` around already truncated ids: [CLS], ids, [SEP], padding."""
         if max_length < 2:
             raise ValueError("max_length must leave room for [CLS] and [SEP]")
-        col = F.col(text) if isinstance(text, str) else text
-        ids = self._first_ids(col, F.lit(max_length - 2))
         used = F.size(ids) + 2
         pad = F.lit(max_length) - used
         input_ids = F.concat(F.array(F.lit(self.vocab[CLS])), ids, F.array(F.lit(self.vocab[SEP])),
@@ -119,6 +122,8 @@ def token_lengths(df: DataFrame, id_col: str, text_col: str, vocab_table: DataFr
 
 def encode_text(df: DataFrame, id_col: str, text_col: str, vocab_table: DataFrame,
                 max_length: int = 100) -> DataFrame:
+    """Token ids and attention mask of fixed length; the tokenizer runs once per row."""
     wp = WordPiece(vocab_table)
-    ids, mask = wp.encode(text_col, max_length)
-    return df.select(id_col, ids.alias("input_ids"), mask.alias("attention_mask"))
+    ids = df.select(id_col, wp.first_ids(text_col, max_length - 2).alias("_ids"))
+    input_ids, mask = wp.frame(F.col("_ids"), max_length)
+    return ids.select(id_col, input_ids.alias("input_ids"), mask.alias("attention_mask"))

@@ -26,26 +26,20 @@ def score_abstracts_linear(spark: SparkSession, data_dir: str, epoch: int = 5) -
     return LN.score(texts, ID_COL, TEXT_COL, epoch_weights(spark, data_dir, epoch))
 
 
-def _predictions(requests: DataFrame, weights_wide: DataFrame) -> DataFrame:
-    """Status and predicted codes of requests with unique ids."""
-    ok = requests.where(LN.status("texts") == "ok")
-    scored = LN.score(ok, "request_id", "texts", weights_wide)
-    labelled = scored.select("request_id", F.lit("ok").alias("status"),
-                             M.prediction_text("logits").alias("prediction"))
-    rejected = requests.where(LN.status("texts") == "empty_input").select(
-        "request_id", F.lit("empty_input").alias("status"), F.lit(None).cast("string").alias("prediction"))
-    return labelled.unionByName(rejected)
-
-
 def predict_requests(requests: DataFrame, weights_wide: DataFrame) -> DataFrame:
     """Classify request rows: one result per distinct ``request_id``.
 
     Redelivered copies are identical, so one copy per id is kept first; that
     grouping already hash-partitions by ``request_id``, which the per-request
-    sums of the scorer reuse without another shuffle.
+    sums of the scorer reuse without another shuffle. Rejected requests go
+    through the same single plan (their logits are ignored), so the log is
+    read and shuffled once.
     """
-    distinct = requests.select("request_id", "texts").dropDuplicates(["request_id"])
-    return _predictions(distinct, weights_wide)
+    distinct = (requests.select("request_id", "texts").dropDuplicates(["request_id"])
+                .select("request_id", "texts", LN.status("texts").alias("status")))
+    scored = LN.score(distinct, "request_id", "texts", weights_wide, carry=["status"])
+    prediction = F.when(F.col("status") == "ok", M.prediction_text("logits"))
+    return scored.select("request_id", "status", prediction.alias("prediction"))
 
 
 def serve_predictions(spark: SparkSession, data_dir: str, epoch: int = 5) -> DataFrame:
