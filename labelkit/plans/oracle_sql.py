@@ -1,6 +1,6 @@
-"""Shared DuckDB fragments for the reference SQL of the corpus jobs.
+"""Shared DuckDB fragments for the expected-result SQL of the corpus jobs.
 
-The reference SQL states what a job returns over tables registered as views
+The expected-result SQL states what a job returns over tables registered as views
 under their own names; tests run it in DuckDB and compare with the Spark job.
 The fragments below define kept rows (first row per exact text) and used rows
 (kept rows with a valid label list, their codes and 15-long label vector).

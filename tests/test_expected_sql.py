@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as DuckDB does."""
+"""Every job that has expected-result SQL returns the same rows as DuckDB does."""
 
 from __future__ import annotations
 
@@ -32,7 +32,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
-def test_matches_reference_sql(spark, module, name, folder):
+def test_matches_expected_sql(spark, module, name, folder):
     data_dir = os.path.join(data_root(), folder)
     sql = getattr(module, name.upper() + "_SQL")
     assert_same(getattr(module, name)(spark, data_dir), data_dir, sql)
