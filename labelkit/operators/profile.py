@@ -83,3 +83,9 @@ def approx_distinct(df: DataFrame, columns: list[str], rsd: float = 0.01) -> Dat
                               F.least(F.col(f"a_{c}"), F.col(f"n_{c}")).cast("bigint").alias("approx_distinct"))
                      for c in columns])
     return wide.select(F.inline(rows))
+
+
+def select_columns(df: DataFrame, keep: list[str] | None = None, drop: list[str] | None = None) -> DataFrame:
+    """Keep the listed columns (in that order), then drop others; both are lazy projections."""
+    out = df.select(*keep) if keep else df
+    return out.drop(*drop) if drop else out

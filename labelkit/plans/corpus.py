@@ -158,10 +158,11 @@ HAVING count(DISTINCT meshroot) + max(CASE WHEN meshroot IS NULL THEN 1 ELSE 0 E
 def corpus_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row summary: size, missing texts, duplicates, labels and text lengths.
 
-    Two passes over the corpus: one for the raw counts, and one that
-    deduplicates and reduces every kept row to a few numbers (label vector,
-    validity, characters, words). That narrow table is materialized once and
-    every label and length figure is computed from it.
+    Two passes over the corpus: one for the raw counts and distinct titles,
+    and one that deduplicates and reduces every kept row to a few numbers
+    (label vector, validity, characters, words). That narrow table is
+    materialized once; distinct texts, duplicates and every label and length
+    figure come from it, so texts are shuffled only once.
     """
     from labelkit.functions import labels as LF
     from labelkit.session import checkpoint_root
@@ -170,9 +171,7 @@ def corpus_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = corpus.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col(TEXT_COL).isNull()).alias("n_null_text"),
-        F.count_distinct("Title").alias("n_distinct_titles"),
-        F.count_distinct(TEXT_COL).alias("n_distinct_texts"),
-        dedup.distinct_with_null(TEXT_COL).alias("_distinct_keys"))
+        F.count_distinct("Title").alias("n_distinct_titles"))
     kept = kept_rows(spark, data_dir, [ID_COL, TEXT_COL, LABEL_LIST_COL])
     items = LF.parse_items(LABEL_LIST_COL)
     valid = LF.is_valid_label_list(items, CODES)
@@ -187,16 +186,18 @@ def corpus_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     n_sets = sets.select(F.count(F.lit(1))).scalar()
     n_singletons = sets.where(F.col("n_rows") == 1).select(F.count(F.lit(1))).scalar()
     texts = narrow.where(F.col("n_chars").isNotNull())
-    means = texts.agg(F.avg("n_words").alias("w"), F.avg("n_chars").alias("c"))
-    mean_words = means.select("w").scalar()
-    mean_chars = means.select("c").scalar()
+    kept_counts = narrow.agg(F.count(F.lit(1)).alias("k"), F.count("n_chars").alias("t"),
+                             F.avg("n_words").alias("w"), F.avg("n_chars").alias("c"))
+    n_kept = kept_counts.select("k").scalar()
+    n_texts = kept_counts.select("t").scalar()
+    mean_words = kept_counts.select("w").scalar()
+    mean_chars = kept_counts.select("c").scalar()
     p95 = S.exact_percentiles(texts, "n_chars", [95.0]).select("value").scalar()
-    dup = (F.col("n_rows") - F.col("_distinct_keys"))
     return raw.select(
         F.col("n_rows").cast("bigint"), F.col("n_null_text").cast("bigint"),
-        F.col("n_distinct_titles").cast("bigint"), F.col("n_distinct_texts").cast("bigint"),
-        dup.cast("bigint").alias("n_duplicate_rows"),
-        (F.col("n_rows") - dup).cast("bigint").alias("n_kept"),
+        F.col("n_distinct_titles").cast("bigint"), n_texts.cast("bigint").alias("n_distinct_texts"),
+        (F.col("n_rows") - n_kept).cast("bigint").alias("n_duplicate_rows"),
+        n_kept.cast("bigint").alias("n_kept"),
         n_labels.cast("bigint").alias("n_labels"), n_sets.cast("bigint").alias("n_labelsets"),
         n_singletons.cast("bigint").alias("n_singleton_labelsets"),
         mean_words.cast("double").alias("mean_words"), mean_chars.cast("double").alias("mean_chars"),

@@ -78,3 +78,31 @@ def list_literal(items: str | Column) -> Column:
     quoted = F.transform(col, lambda x: F.concat(
         F.lit("'"), F.regexp_replace(F.regexp_replace(x, r"\\", r"\\\\"), "'", r"\\'"), F.lit("'")))
     return F.concat(F.lit("["), F.array_join(quoted, ", "), F.lit("]"))
+
+
+def number_in_file_order(df: DataFrame, id_col: str = "row_id") -> DataFrame:
+    """Add a dense 0-based ``id_col`` in file order (file path, then position in the file).
+
+    A multi-line CSV file is read by one task, so within a file the
+    monotonically increasing id follows the record order. Files are ranked by
+    path (a table with one row per file), and positions come from the
+    bucketed ranking with one bucket per file, so no global sort is needed.
+    The tagged records are materialized once (a checkpoint in the session's
+    checkpoint folder) because a monotonically increasing id is only stable
+    for one reading of the files; every later step reads that copy.
+    """
+    from pyspark.sql import Window
+
+    from labelkit.operators import ranking
+    from labelkit.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    tagged = (df.withColumn("_file", F.col("_metadata.file_path"))
+              .withColumn("_seq", F.monotonically_increasing_id()).checkpoint())
+    files = tagged.select("_file").distinct()
+    # One row per input file.
+    ranked_files = files.select("_file", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("_file"))
+                                .alias("_file_idx"))
+    tagged = tagged.join(F.broadcast(ranked_files), "_file")
+    placed = ranking.positions(tagged, [F.col("_file_idx"), F.col("_seq")], F.col("_file_idx"), name=id_col)
+    return placed.drop("_file", "_seq", "_file_idx")

@@ -124,3 +124,16 @@ def test_checkpoint_round_trip_and_missing_epoch(spark, tmp_path):
     assert checkpoints.load_codes(spark, path)[10] == "K"
     with pytest.raises(FileNotFoundError):
         checkpoints.load_head(spark, path, 9)
+
+
+def test_file_order_numbering(spark, tmp_path):
+    from labelkit.sources import csv as CSV
+    from pyspark.sql import types as T
+    # Made-up export without ids, written as two files.
+    for i, rows in enumerate([["a\nb", "c"], ["d", "e", "f"]]):
+        with open(tmp_path / f"part{i}.csv", "w", encoding="utf-8") as fh:
+            fh.write("text\n" + "".join(f'"{r}"\n' for r in rows))
+    schema = T.StructType([T.StructField("text", T.StringType())])
+    rows, _ = CSV.read_csv(spark, str(tmp_path), schema)
+    numbered = CSV.number_in_file_order(rows).orderBy("row_id").collect()
+    assert [(r.row_id, r.text) for r in numbered] == [(0, "a\nb"), (1, "c"), (2, "d"), (3, "e"), (4, "f")]
