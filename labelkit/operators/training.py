@@ -71,15 +71,38 @@ def head_rows(params: DataFrame, idf: DataFrame, bias: list[float], epoch: int,
 def train(train_rows: DataFrame, id_col: str, text_col: str, labels_col: str = "labels",
           epochs: int = 5, steps_per_epoch: int = 2, lr: float = 0.1, seed: int = 1,
           betas: tuple[float, float] = (0.9, 0.999), eps: float = 1e-8, weight_decay: float = 0.01,
-          k: int = len(CODES)):
-    """Yield ``(epoch, head_rows, idf)`` after every epoch."""
+          k: int = len(CODES), broadcast_limit: int = LN.BROADCAST_LIMIT):
+    """Yield ``(epoch, head_rows, idf)`` after every epoch.
+
+    The feature and label tables are hash-partitioned by row once and kept
+    (memory and disk; a lost block is rebuilt from ``train_rows``, which
+    should be a stored table), and a mini-batch is a filter on a seeded hash
+    of the row, so the per-row sums and joins of a step do not move the
+    features; a step shuffles only the batch residuals and the per-term
+    partial gradient sums. Residuals and parameters are checkpointed every
+    step, which cuts the lineage of the loop.
+    """
+    from pyspark import StorageLevel
+
     from labelkit.session import checkpoint_root
 
     spark = train_rows.sparkSession
     checkpoint_root(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     idf = fit_idf(train_rows, id_col, text_col).checkpoint()
-    x = features(train_rows, id_col, text_col, idf).checkpoint()
-    rows = train_rows.select(id_col, F.col(labels_col).alias("y")).checkpoint()
+    x = features(train_rows, id_col, text_col, idf).repartition(parts, id_col).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = (train_rows.select(id_col, F.col(labels_col).alias("y")).repartition(parts, id_col)
+            .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        yield from _steps(x, rows, idf, id_col, epochs, steps_per_epoch, lr, seed, betas, eps, weight_decay, k,
+                          broadcast_limit, parts)
+    finally:
+        x.unpersist()
+        rows.unpersist()
+
+
+def _steps(x, rows, idf, id_col, epochs, steps_per_epoch, lr, seed, betas, eps, weight_decay, k,
+           broadcast_limit, parts):
     n = rows.count()
     prevalence = rows.agg(*[F.avg(F.element_at("y", i + 1)).alias(f"p{i}") for i in range(k)]).first()
     bias = []
@@ -89,9 +112,10 @@ def train(train_rows: DataFrame, id_col: str, text_col: str, labels_col: str = "
     mb, vb = [0.0] * k, [0.0] * k
     params = (x.select("term").distinct()
               .select("term", _zeros(k).alias("w"), _zeros(k).alias("m"), _zeros(k).alias("v"))
-              .checkpoint())
+              .repartition(parts, "term").checkpoint())
+    n_terms = params.count()
     b1, b2 = betas
-    step = 0
+
     def batch_of(epoch):
         return F.pmod(ranking.seeded_hash(seed, F.lit(epoch), id_col), F.lit(steps_per_epoch))
 
@@ -99,19 +123,22 @@ def train(train_rows: DataFrame, id_col: str, text_col: str, labels_col: str = "
                                                 for e in range(1, epochs + 1)])).alias("x"))
     sizes = {(r["e"], r["b"]): r["n"]
              for r in per_epoch.groupBy("x.e", "x.b").agg(F.count(F.lit(1)).alias("n")).collect()}
+    step = 0
     for epoch in range(1, epochs + 1):
-        rows_e = rows.withColumn("_batch", batch_of(epoch))
         for s in range(steps_per_epoch):
             n_b = sizes.get((epoch, s), 0)
             if n_b == 0:
                 continue
             step += 1
-            part = rows_e.where(F.col("_batch") == s).select(id_col, "y")
-            xs = x.join(part.select(id_col), id_col)
-            z = (xs.join(params.select("term", "w"), "term")
+            in_batch = batch_of(epoch) == s
+            xs = x.where(in_batch)
+            weights = params.select("term", "w")
+            # The parameter table has one row per training term; broadcast it only below the limit.
+            weights = F.broadcast(weights) if n_terms <= broadcast_limit else weights
+            z = (xs.join(weights, "term")
                  .groupBy(id_col).agg(*[F.sum(F.col("x") * F.element_at("w", i + 1)).alias(f"s{i}")
                                         for i in range(k)]))
-            resid = part.join(z, id_col, "left").select(id_col, F.array(*[
+            resid = rows.where(in_batch).join(z, id_col, "left").select(id_col, F.array(*[
                 F.lit(1.0) / (1 + F.exp(-(F.lit(bias[i]) + F.coalesce(F.col(f"s{i}"), F.lit(0.0)))))
                 - F.element_at("y", i + 1) for i in range(k)]).alias("r")).checkpoint()
             rb = resid.agg(*[F.sum(F.element_at("r", i + 1)).alias(f"g{i}") for i in range(k)]).first()
