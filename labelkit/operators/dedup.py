@@ -5,9 +5,13 @@ key equals another null key unless an operator says otherwise. "First" means
 the smallest value of an explicit order column, never the physical order of
 rows, so results do not depend on partitioning.
 
-Every operator groups by the key with a hash aggregate, whose map-side partial
-step folds a very common key (one text holding a large share of the rows) to
-one row per input partition before the shuffle. Joins back to the rows are on
+Every operator groups by the key with map-side partial aggregation, which
+folds a very common key (one text holding a large share of the rows) to one
+row per input partition before the shuffle. Where the aggregate keeps a whole
+row (``min_by`` of a struct), Spark aggregates by sorting; the 64-bit hash of
+the key is then grouped on first, so the sort decides almost every comparison
+on an 8-byte prefix instead of comparing long texts. Groups are unchanged:
+the hash is a function of the key. Joins back to the rows are on
 the key with one row per key on the build side, which AQE's skew-join
 handling can split when one key is hot.
 """
@@ -28,7 +32,7 @@ def keep_first(df: DataFrame, key: str, order: str, columns: list[str] | None =
     carried = [c for c in columns if c != key]
     if order not in carried:
         carried.append(order)
-    first = (df.groupBy(key)
+    first = (df.groupBy(F.xxhash64(key).alias("_key_hash"), key)
              .agg(F.min_by(F.struct(*carried), F.col(order)).alias("_first")))
     out = [F.col(key) if c == key else F.col(f"_first.{c}").alias(c) for c in columns]
     return first.select(*out)
@@ -90,7 +94,7 @@ def check_unique(df: DataFrame, key: str, stage: str, strict: bool = False) -> D
 def label_conflicts(df: DataFrame, key: str, order: str, label_col: str) -> DataFrame:
     """Groups with an equal non-null key whose label strings differ (null is a value)."""
     rows = df.select(key, order, label_col).where(F.col(key).isNotNull())
-    groups = rows.groupBy(key).agg(
+    groups = rows.groupBy(F.xxhash64(key).alias("_key_hash"), key).agg(
         F.min(order).alias("first_row_id"),
         F.count(F.lit(1)).alias("group_size"),
         distinct_with_null(label_col).alias("n_meshroot_values"),
