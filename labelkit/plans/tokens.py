@@ -56,3 +56,10 @@ def truncation_share(spark: SparkSession, data_dir: str, max_length: int = 100)
                                  F.lit(0.0)).alias("share"),
                       F.coalesce(F.col("tokens_lost"), F.lit(0)).cast("bigint").alias("tokens_lost"))
 
+
+
+def encoder_inference(spark: SparkSession, data_dir: str, model_path: str, max_length: int = 100) -> DataFrame:
+    """Logits of a user's exported encoder (ONNX) for every kept abstract with a text."""
+    from labelkit.operators import encoder
+    return encoder.encoder_logits(kept_texts(spark, data_dir), ID_COL, TEXT_COL,
+                                  tables.wordpiece_vocab(spark, data_dir), model_path, max_length)
