@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from labelkit.constants import CODES
 from labelkit.functions import text as TF
 from labelkit.operators import linear as LN
+from labelkit.operators import metrics as M
 from labelkit.operators import ranking
 
 
@@ -71,8 +72,13 @@ def head_rows(params: DataFrame, idf: DataFrame, bias: list[float], epoch: int,
 def train(train_rows: DataFrame, id_col: str, text_col: str, labels_col: str = "labels",
           epochs: int = 5, steps_per_epoch: int = 2, lr: float = 0.1, seed: int = 1,
           betas: tuple[float, float] = (0.9, 0.999), eps: float = 1e-8, weight_decay: float = 0.01,
-          k: int = len(CODES), broadcast_limit: int = LN.BROADCAST_LIMIT):
-    """Yield ``(epoch, head_rows, idf)`` after every epoch.
+          k: int = len(CODES), broadcast_limit: int = LN.BROADCAST_LIMIT, val_rows: DataFrame | None = None):
+    """Yield ``(epoch, head_rows, train_summary, val_summary)`` after every epoch.
+
+    The summaries (rows, mean loss, macro precision, recall and F1 at the
+    epoch's weights) are computed from the feature tables, which gives the
+    same logits as scoring texts with the saved head; ``val_summary`` is None
+    without ``val_rows``.
 
     The feature and label tables are hash-partitioned by row once and kept
     (memory and disk; a lost block is rebuilt from ``train_rows``, which
@@ -93,15 +99,38 @@ def train(train_rows: DataFrame, id_col: str, text_col: str, labels_col: str = "
     x = features(train_rows, id_col, text_col, idf).repartition(parts, id_col).persist(StorageLevel.MEMORY_AND_DISK)
     rows = (train_rows.select(id_col, F.col(labels_col).alias("y")).repartition(parts, id_col)
             .persist(StorageLevel.MEMORY_AND_DISK))
+    held = [x, rows]
+    val = None
+    if val_rows is not None:
+        val_x = features(val_rows, id_col, text_col, idf).repartition(parts, id_col).persist(StorageLevel.MEMORY_AND_DISK)
+        val_y = (val_rows.select(id_col, F.col(labels_col).alias("y")).repartition(parts, id_col)
+                 .persist(StorageLevel.MEMORY_AND_DISK))
+        held += [val_x, val_y]
+        val = (val_x, val_y)
     try:
-        yield from _steps(x, rows, idf, id_col, epochs, steps_per_epoch, lr, seed, betas, eps, weight_decay, k,
-                          broadcast_limit, parts)
+        for epoch, params, bias in _steps(x, rows, id_col, epochs, steps_per_epoch, lr, seed, betas, eps,
+                                          weight_decay, k, broadcast_limit, parts):
+            weights = params.select("term", "w")
+            train_summary = feature_summary(x, rows, weights, bias, id_col, k)
+            val_summary = feature_summary(val[0], val[1], weights, bias, id_col, k) if val else None
+            yield epoch, head_rows(params, idf, list(bias), epoch, k), train_summary, val_summary
     finally:
-        x.unpersist()
-        rows.unpersist()
+        for frame in held:
+            frame.unpersist()
+
+
+def feature_summary(x: DataFrame, rows: DataFrame, weights: DataFrame, bias: list[float], id_col: str,
+                    k: int = len(CODES)):
+    """Rows, mean loss and macro metrics of ``b + sum_w x * theta`` against the rows' labels."""
+    sums = (x.join(weights, "term")
+            .groupBy(id_col).agg(*[F.sum(F.col("x") * F.element_at("w", i + 1)).alias(f"s{i}") for i in range(k)]))
+    logits = F.array(*[F.lit(bias[i]) + F.coalesce(F.col(f"s{i}"), F.lit(0.0)) for i in range(k)])
+    scored = rows.join(sums, id_col, "left").select(F.lit(0).alias("_g"), logits.alias("logits"),
+                                                    F.col("y").alias("labels"))
+    return M.summary(scored, ["_g"], k=k).drop("_g").first()
 
 
-def _steps(x, rows, idf, id_col, epochs, steps_per_epoch, lr, seed, betas, eps, weight_decay, k,
+def _steps(x, rows, id_col, epochs, steps_per_epoch, lr, seed, betas, eps, weight_decay, k,
            broadcast_limit, parts):
     n = rows.count()
     prevalence = rows.agg(*[F.avg(F.element_at("y", i + 1)).alias(f"p{i}") for i in range(k)]).first()
@@ -164,7 +193,7 @@ def _steps(x, rows, idf, id_col, epochs, steps_per_epoch, lr, seed, betas, eps,
                 mb[i] = b1 * mb[i] + (1 - b1) * g
                 vb[i] = b2 * vb[i] + (1 - b2) * g * g
                 bias[i] = bias[i] * (1 - lr * weight_decay) - lr * (mb[i] / c1) / (math.sqrt(vb[i] / c2) + eps)
-        yield epoch, head_rows(params, idf, list(bias), epoch, k), idf
+        yield epoch, params, list(bias)
 
 
 def score_head(rows: DataFrame, id_col: str, text_col: str, head: DataFrame, k: int = len(CODES),

@@ -32,11 +32,9 @@ def train_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = N
                 "pooling": "mean", "epochs": str(epochs), "steps_per_epoch": str(steps_per_epoch),
                 "lr": str(lr), "seed": str(seed), "optimizer": "AdamW(0.9, 0.999, 1e-8, wd 0.01)"}
     history = []
-    for epoch, head, _ in TR.train(train, ID_COL, TEXT_COL, "labels", epochs, steps_per_epoch, lr, seed):
+    trainer = TR.train(train, ID_COL, TEXT_COL, "labels", epochs, steps_per_epoch, lr, seed, val_rows=val)
+    for epoch, head, tr, va in trainer:
         head.write.mode("append").partitionBy("epoch").parquet(f"{out_dir}/checkpoint/weights")
-        saved = spark.read.parquet(f"{out_dir}/checkpoint/weights/epoch={epoch}")
-        tr = evaluate_head(train, saved).first()
-        va = evaluate_head(val, saved).first()
         history.append((epoch, float(tr["loss"]), float(va["loss"]), float(va["precision"]),
                         float(va["recall"]), float(va["f1"])))
     labels = spark.createDataFrame([(i, c) for i, c in enumerate(CODES)], "label_idx int, code string")
