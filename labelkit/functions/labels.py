@@ -84,3 +84,16 @@ def vector_text(vec: Column) -> Column:
     """Text form of an integer vector: ``[0 1 0]``."""
     return F.concat(F.lit("["), F.array_join(F.transform(vec, lambda v: v.cast("string")), " "),
                     F.lit("]"))
+
+
+def vector_mask(vec: Column, k: int = len(CODES)) -> Column:
+    """A 0/1 vector packed into an int: bit ``i`` is entry ``i`` (K <= 31)."""
+    total = F.lit(0)
+    for i in range(k):
+        total = total + F.element_at(vec, i + 1) * F.lit(1 << i)
+    return total.cast("int")
+
+
+def mask_vector(mask: Column, k: int = len(CODES)) -> Column:
+    """The 0/1 vector of a packed int (inverse of :func:`vector_mask`)."""
+    return F.array(*[F.shiftright(mask, i).bitwiseAND(1).cast("int") for i in range(k)])

@@ -63,7 +63,10 @@ def confusion(df: DataFrame, group_cols: list[str], logits: str = "logits", labe
         truth = _y(labels, i) == 1
         aggs += [F.count_if(pos & truth).alias(f"tp{i}"), F.count_if(pos & ~truth).alias(f"fp{i}"),
                  F.count_if(~pos & truth).alias(f"fn{i}")]
-    wide = df.groupBy(*group_cols).agg(*aggs)
+    return _per_label(df.groupBy(*group_cols).agg(*aggs), group_cols, codes)
+
+
+def _per_label(wide: DataFrame, group_cols: list[str], codes: list[str]) -> DataFrame:
     rows = F.array(*[F.struct(F.lit(c).alias("code"), F.col(f"tp{i}").alias("tp"),
                               F.col(f"fp{i}").alias("fp"), F.col(f"fn{i}").alias("fn"),
                               (F.col("_n") - F.col(f"tp{i}") - F.col(f"fp{i}") - F.col(f"fn{i}")).alias("tn"))
@@ -136,3 +139,39 @@ def summary(df: DataFrame, group_cols: list[str], logits: str = "logits", labels
         mean_of([_ratio(tp[i], tp[i] + fp[i]) for i in range(k)]).alias("precision"),
         mean_of([_ratio(tp[i], tp[i] + fn[i]) for i in range(k)]).alias("recall"),
         mean_of([_ratio(2 * tp[i], 2 * tp[i] + fp[i] + fn[i]) for i in range(k)]).alias("f1"))
+
+
+def packed_rows(df: DataFrame, keep: list[str], logits: str = "logits", labels: str = "labels",
+                k: int = len(CODES)) -> DataFrame:
+    """``keep`` columns plus each row's mean loss and predicted and true labels packed in ints.
+
+    A compact form (about 16 bytes per row) to materialize when several
+    aggregates read the same scored rows.
+    """
+    pred = F.lit(0)
+    truth = F.lit(0)
+    for i in range(k):
+        pred = pred + (_z(logits, i) > 0).cast("int") * F.lit(1 << i)
+        truth = truth + F.element_at(F.col(labels), i + 1).cast("int") * F.lit(1 << i)
+    return df.select(*keep, row_loss(logits, labels, k).alias("loss"), pred.cast("int").alias("pred_mask"),
+                     truth.cast("int").alias("truth_mask"))
+
+
+def confusion_packed(df: DataFrame, group_cols: list[str], codes: list[str] = CODES) -> DataFrame:
+    """:func:`confusion` over :func:`packed_rows` output."""
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    for i, _ in enumerate(codes):
+        pos = F.shiftright("pred_mask", i).bitwiseAND(1) == 1
+        truth = F.shiftright("truth_mask", i).bitwiseAND(1) == 1
+        aggs += [F.count_if(pos & truth).alias(f"tp{i}"), F.count_if(pos & ~truth).alias(f"fp{i}"),
+                 F.count_if(~pos & truth).alias(f"fn{i}")]
+    return _per_label(df.groupBy(*group_cols).agg(*aggs), group_cols, codes)
+
+
+def batch_mean_of_losses(df: DataFrame, group_cols: list[str], id_col: str, batch_size: int,
+                         loss_col: str = "loss") -> DataFrame:
+    """:func:`batch_mean_loss` over rows that already carry their mean loss."""
+    placed = ranking.positions_by_id(df.select(*group_cols, id_col, loss_col), id_col, group_cols, "_pos")
+    batches = (placed.groupBy(*group_cols, F.floor(F.col("_pos") / batch_size).alias("_batch"))
+               .agg(F.avg(loss_col).alias("_bl")))
+    return batches.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n_batches"), F.avg("_bl").alias("loss"))

@@ -160,7 +160,7 @@ def corpus_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Two passes over the corpus: one for the raw counts and distinct titles,
     and one that deduplicates and reduces every kept row to a few numbers
-    (label vector, validity, characters, words). That narrow table is
+    (label bits, validity, characters, words). That narrow table is
     materialized once; distinct texts, duplicates and every label and length
     figure come from it, so texts are shuffled only once.
     """
@@ -178,9 +178,9 @@ def corpus_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     codes = F.transform(items, LF.item_code)
     checkpoint_root(spark)
     narrow = kept.select(
-        valid.alias("valid"), F.when(valid, LF.label_vector(codes, CODES)).alias("labels"),
+        valid.alias("valid"), F.when(valid, LF.vector_mask(LF.label_vector(codes, CODES))).alias("mask"),
         TF.n_chars(TEXT_COL).alias("n_chars"), TF.n_words(TEXT_COL).alias("n_words")).checkpoint()
-    used = narrow.where("valid")
+    used = narrow.where("valid").select(LF.mask_vector(F.col("mask")).alias("labels"))
     n_labels = L.code_counts(used, CODES).where(F.col("positives") > 0).select(F.count(F.lit(1))).scalar()
     sets = L.labelset_frequencies(used)
     n_sets = sets.select(F.count(F.lit(1))).scalar()

@@ -63,12 +63,13 @@ def epoch_history(spark: SparkSession, data_dir: str, batch_size: int = 2) -> Da
     """Per epoch: rows, batch-mean validation loss and macro precision, recall and F1.
 
     The scored rows feed two aggregates, so they are materialized once in the
-    checkpoint folder instead of joining the score and corpus tables twice.
+    checkpoint folder, packed to a loss and two label bitmasks per row,
+    instead of joining the score and corpus tables twice.
     """
     checkpoint_root(spark)
-    rows = scored_rows(spark, data_dir).select("epoch", ID_COL, "logits", "labels").checkpoint()
-    loss = M.batch_mean_loss(rows, ["epoch"], ID_COL, batch_size)
-    per_label = M.confusion(rows, ["epoch"])
+    rows = M.packed_rows(scored_rows(spark, data_dir), ["epoch", ID_COL]).checkpoint()
+    loss = M.batch_mean_of_losses(rows, ["epoch"], ID_COL, batch_size)
+    per_label = M.confusion_packed(rows, ["epoch"])
     counts = per_label.groupBy("epoch").agg(F.max(F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn"))
                                             .alias("n_rows"))
     scores = M.macro(per_label, ["epoch"])
