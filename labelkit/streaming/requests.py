@@ -25,8 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from labelkit.constants import CODES
 from labelkit.operators import linear as LN
-from labelkit.plans.linear import predict_requests
-from labelkit.session import checkpoint_root
+from labelkit.operators import metrics as M
 from labelkit.sources.tables import REQUEST_SCHEMA
 
 DEDUP_DELAY = "1 hour"
@@ -65,38 +64,51 @@ def ingest_requests(spark: SparkSession, landing: str, table: str, checkpoint: s
 
 def serve_requests(spark: SparkSession, landing: str, weights_wide: DataFrame, table: str, checkpoint: str,
                    files_per_batch: int | None = None, delay: str = DEDUP_DELAY) -> StreamingQuery:
-    """Classify each request once, as the batch job does, writing one folder per micro-batch.
+    """Classify each request once and append the result to a Parquet table (file sink, exactly once).
 
-    A micro-batch replayed after a failure overwrites its own folder, so the
-    table holds each result once. The head is read once and kept for all
-    micro-batches.
+    The plan is map-only after the dedup: the head is broadcast once to a
+    pandas UDF that sums word weights per text (see
+    :func:`labelkit.operators.linear.map_only_scorer`), so no aggregation
+    state is needed; results equal the batch job's up to float rounding.
     """
-    checkpoint_root(spark)
-    head = weights_wide.checkpoint(eager=True)
+    score = LN.map_only_scorer(weights_wide)
     rows = distinct_requests(request_stream(spark, landing, files_per_batch), delay)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        result = predict_requests(batch.select("request_id", "texts"), head)
-        result.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
-
-    query = (rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    status = LN.status("texts")
+    scored = rows.select("request_id", status.alias("status"),
+                         F.when(status == "ok", score(F.col("texts"))).alias("logits"))
+    results = scored.select("request_id", "status",
+                            F.when(F.col("status") == "ok", M.prediction_text("logits")).alias("prediction"))
+    query = (results.writeStream.format("parquet").outputMode("append")
+             .option("path", table).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     return _run(query)
 
 
-def _overwrite(table: str):
+def _append_snapshot(table: str):
+    """Append each micro-batch's complete result tagged with its batch id.
+
+    Nothing is overwritten: a micro-batch replayed after a failure appends the
+    same rows again under the same id, and readers take the rows of the
+    highest batch id once each.
+    """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(table)
     return write_batch
 
 
+def latest_snapshot(spark: SparkSession, table: str) -> DataFrame:
+    snapshots = spark.read.parquet(table)
+    last = snapshots.select(F.max("batch_id")).scalar()
+    return snapshots.where(F.col("batch_id") == last).drop("batch_id").distinct()
+
+
 def count_statuses(spark: SparkSession, landing: str, table: str, checkpoint: str,
                    files_per_batch: int | None = None, delay: str = DEDUP_DELAY) -> StreamingQuery:
     """Running count of classified and rejected requests, kept in the query's state store."""
     rows = distinct_requests(request_stream(spark, landing, files_per_batch), delay)
     counts = rows.select(LN.status("texts").alias("status")).groupBy("status").agg(
         F.count(F.lit(1)).alias("n_requests"))
-    query = (counts.writeStream.outputMode("complete").foreachBatch(_overwrite(table))
+    query = (counts.writeStream.outputMode("complete").foreachBatch(_append_snapshot(table))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     return _run(query)
 
@@ -112,7 +124,7 @@ def count_predicted_labels(spark: SparkSession, landing: str, weights_wide: Data
         F.struct(F.lit(c).alias("code"), (F.element_at("logits", i + 1) > 0).cast("int").alias("hit"))
         for i, c in enumerate(CODES)])))
     counts = flags.groupBy("code").agg(F.sum("hit").alias("n_predicted"), F.count(F.lit(1)).alias("n_requests"))
-    query = (counts.writeStream.outputMode("complete").foreachBatch(_overwrite(table))
+    query = (counts.writeStream.outputMode("complete").foreachBatch(_append_snapshot(table))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     return _run(query)
 
@@ -120,14 +132,14 @@ def count_predicted_labels(spark: SparkSession, landing: str, weights_wide: Data
 def read_status_counts(spark: SparkSession, table: str) -> DataFrame:
     """The latest running counts, with a zero row for a status never seen."""
     frame = spark.createDataFrame([(s,) for s in STATUSES], "status string")
-    counts = spark.read.parquet(table)
+    counts = latest_snapshot(spark, table)
     return frame.join(counts, "status", "left").select(
         "status", F.coalesce("n_requests", F.lit(0)).cast("bigint").alias("n_requests"))
 
 
 def read_label_counts(spark: SparkSession, table: str) -> DataFrame:
     frame = spark.createDataFrame([(c,) for c in CODES], "code string")
-    counts = spark.read.parquet(table)
+    counts = latest_snapshot(spark, table)
     total = counts.select(F.max("n_requests")).scalar()
     return frame.join(counts.select("code", "n_predicted"), "code", "left").select(
         "code", F.coalesce("n_predicted", F.lit(0)).cast("bigint").alias("n_predicted"),
