@@ -173,26 +173,26 @@ def corpus_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col(TEXT_COL).isNull()).alias("n_null_text"),
         F.count_distinct("Title").alias("n_distinct_titles"))
     kept = kept_rows(spark, data_dir, [ID_COL, TEXT_COL, LABEL_LIST_COL])
-    items = LF.parse_items(LABEL_LIST_COL)
-    valid = LF.is_valid_label_list(items, CODES)
-    codes = F.transform(items, LF.item_code)
+    # Each step is its own column so the regex parse runs once per row.
+    encoded = L.with_codes(kept, LABEL_LIST_COL, CODES, valid_only=False, keep_items=True)
+    encoded = encoded.withColumn("valid", LF.is_valid_label_list(F.col("label_names"), CODES))
     checkpoint_root(spark)
-    narrow = kept.select(
-        valid.alias("valid"), F.when(valid, LF.vector_mask(LF.label_vector(codes, CODES))).alias("mask"),
+    narrow = encoded.select(
+        "valid", F.when(F.col("valid"), LF.vector_mask(F.col("labels"))).alias("mask"),
         TF.n_chars(TEXT_COL).alias("n_chars"), TF.n_words(TEXT_COL).alias("n_words")).checkpoint()
     used = narrow.where("valid").select(LF.mask_vector(F.col("mask")).alias("labels"))
     n_labels = L.code_counts(used, CODES).where(F.col("positives") > 0).select(F.count(F.lit(1))).scalar()
-    sets = L.labelset_frequencies(used)
-    n_sets = sets.select(F.count(F.lit(1))).scalar()
-    n_singletons = sets.where(F.col("n_rows") == 1).select(F.count(F.lit(1))).scalar()
+    sets = L.labelset_frequencies(used).agg(F.struct(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("n_rows") == 1).alias("singles"))).scalar()
+    kept_stats = narrow.agg(F.struct(
+        F.count(F.lit(1)).alias("k"), F.count("n_chars").alias("t"),
+        F.avg("n_words").alias("w"), F.avg("n_chars").alias("c"))).scalar()
     texts = narrow.where(F.col("n_chars").isNotNull())
-    kept_counts = narrow.agg(F.count(F.lit(1)).alias("k"), F.count("n_chars").alias("t"),
-                             F.avg("n_words").alias("w"), F.avg("n_chars").alias("c"))
-    n_kept = kept_counts.select("k").scalar()
-    n_texts = kept_counts.select("t").scalar()
-    mean_words = kept_counts.select("w").scalar()
-    mean_chars = kept_counts.select("c").scalar()
     p95 = S.exact_percentiles(texts, "n_chars", [95.0]).select("value").scalar()
+    n_kept = kept_stats.getField("k")
+    n_sets, n_singletons = sets.getField("n"), sets.getField("singles")
+    n_texts = kept_stats.getField("t")
+    mean_words, mean_chars = kept_stats.getField("w"), kept_stats.getField("c")
     return raw.select(
         F.col("n_rows").cast("bigint"), F.col("n_null_text").cast("bigint"),
         F.col("n_distinct_titles").cast("bigint"), n_texts.cast("bigint").alias("n_distinct_texts"),

@@ -42,8 +42,9 @@ def read_export(spark: SparkSession, path: str, source_format: str = "parquet")
     return data.select(*[F.col(f.name) for f in tables.CORPUS_SCHEMA.fields])
 
 
-def quarantine_reason(col: str) -> F.Column:
-    items = LF.parse_items(col)
+def quarantine_reason(col: str, items_col: str) -> F.Column:
+    """Why a label list is invalid, given the list column and its parsed items."""
+    items = F.col(items_col)
     return (F.when(F.col(col).isNull(), F.lit("null"))
             .when(items.isNull(), F.lit("malformed"))
             .when(~F.forall(items, LF.item_has_code), F.lit("no_code"))
@@ -63,7 +64,7 @@ def prepare(corpus: DataFrame, out_dir: str, val_pct=0.10, tst_pct=0.05, seed: i
     parsed.write.parquet(f"{out_dir}/deduplicated")
     parsed = spark.read.parquet(f"{out_dir}/deduplicated")
     valid = LF.is_valid_label_list(F.col("label_names"), CODES)
-    (parsed.where(~valid).select(ID_COL, LABEL_LIST_COL, quarantine_reason(LABEL_LIST_COL).alias("reason"))
+    (parsed.where(~valid).select(ID_COL, LABEL_LIST_COL, quarantine_reason(LABEL_LIST_COL, "label_names").alias("reason"))
      .write.parquet(f"{out_dir}/quarantine"))
     used = parsed.where(valid).withColumnRenamed("label_names", "meshroot_labels")
     split = SP.three_way_split(used, ID_COL, "labels", val, tst, seed)

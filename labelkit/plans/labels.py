@@ -208,11 +208,13 @@ FROM serving s FULL OUTER JOIN data d ON s.label_idx = d.label_idx
 
 def label_list_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept rows whose label list is invalid, with the reason dataset preparation sets them aside."""
-    from labelkit.plans.dataset import quarantine_reason
     from labelkit.functions import labels as LF
+    from labelkit.plans.dataset import quarantine_reason
     kept = kept_rows(spark, data_dir, [ID_COL, LABEL_LIST_COL])
-    valid = LF.is_valid_label_list(LF.parse_items(LABEL_LIST_COL), CODES)
-    return kept.where(~valid).select(ID_COL, LABEL_LIST_COL, quarantine_reason(LABEL_LIST_COL).alias("reason"))
+    parsed = kept.withColumn("_items", LF.parse_items(LABEL_LIST_COL))
+    valid = LF.is_valid_label_list(F.col("_items"), CODES)
+    return parsed.where(~valid).select(ID_COL, LABEL_LIST_COL,
+                                       quarantine_reason(LABEL_LIST_COL, "_items").alias("reason"))
 
 
 LABEL_LIST_QUARANTINE_SQL = USED_ROWS + r"""
