@@ -1,10 +1,10 @@
 """Label-list operators: parse, encode, count and audit.
 
 Labels arrive as list-literal strings. Parsing and encoding are built-in
-column expressions, so they stay inside whole-stage code generation and need
-no shuffle. Counts over labels are a single global aggregate with one sum per
-code (or per pair of codes), which Spark computes as per-partition partial
-sums and one tiny final merge; no row is exploded for them.
+column expressions and need no shuffle. Counts over labels are a single
+global aggregate with one sum per code, which Spark computes as
+per-partition partial sums and one tiny final merge; pair counts are taken
+from the label-set counts, a table of at most 2**K rows.
 """
 
 from __future__ import annotations
@@ -110,22 +110,28 @@ def singleton_labelsets(df: DataFrame, id_col: str) -> DataFrame:
 def cooccurrence(df: DataFrame, codes: list[str] = CODES) -> DataFrame:
     """Rows holding both codes of every pair that occurs together, with each code's rows.
 
-    One global aggregate with a sum per code and per pair of codes: partial sums
-    per partition, one merge, and no exploded pairs.
+    Rows are first counted per distinct label vector (map-side partial
+    counts; at most 2**K vectors). On that small table each vector's present
+    labels are exploded and paired with the later present labels (at most
+    K*(K-1)/2 pairs per vector), and the pair counts are summed.
     """
-    idx = {c: i + 1 for i, c in enumerate(codes)}
-    singles = [F.sum(F.element_at("labels", idx[c])).cast("bigint").alias(f"n_{c}") for c in codes]
-    ordered = sorted(codes)
-    pairs = list(itertools.combinations(ordered, 2))
-    both = [F.sum(F.element_at("labels", idx[a]) * F.element_at("labels", idx[b]))
-            .cast("bigint").alias(f"p_{a}_{b}") for a, b in pairs]
-    wide = df.agg(*singles, *both)
-    rows = F.array(*[F.struct(F.lit(a).alias("code_a"), F.lit(b).alias("code_b"),
-                              F.col(f"p_{a}_{b}").alias("n_rows"),
-                              F.col(f"n_{a}").alias("n_a"), F.col(f"n_{b}").alias("n_b"))
-                     for a, b in pairs])
-    return (wide.select(F.inline(rows))
-            .where(F.col("n_rows") > 0))
+    k = len(codes)
+    code_of = F.element_at(F.array(*[F.lit(c) for c in codes]), F.col("_i") + 1)
+    sets = labelset_frequencies(df)
+    ones = (sets.select("labels", "n_rows", F.posexplode("labels").alias("_i", "_bit"))
+            .where(F.col("_bit") == 1))
+    per_code = ones.groupBy("_i").agg(F.sum("n_rows").alias("_n")).select(code_of.alias("code"), "_n")
+    later = F.filter(F.sequence(F.lit(0), F.lit(k - 1)),
+                     lambda j: (j > F.col("_i")) & (F.element_at("labels", j + 1) == 1))
+    pairs = ones.select("n_rows", code_of.alias("_c1"), F.explode(later).alias("_j"))
+    pairs = pairs.select("n_rows", "_c1", F.element_at(F.array(*[F.lit(c) for c in codes]),
+                                                      F.col("_j") + 1).alias("_c2"))
+    counted = pairs.groupBy(F.least("_c1", "_c2").alias("code_a"), F.greatest("_c1", "_c2").alias("code_b")).agg(
+        F.sum("n_rows").cast("bigint").alias("n_rows"))
+    # per_code has at most K rows.
+    a = F.broadcast(per_code.select(F.col("code").alias("code_a"), F.col("_n").cast("bigint").alias("n_a")))
+    b = F.broadcast(per_code.select(F.col("code").alias("code_b"), F.col("_n").cast("bigint").alias("n_b")))
+    return counted.join(a, "code_a").join(b, "code_b").select("code_a", "code_b", "n_rows", "n_a", "n_b")
 
 
 def audit_indicator_columns(df: DataFrame, indicator_columns: list[str],
