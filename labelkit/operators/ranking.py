@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HASH_BUCKET_BITS = 12
+HASH_BUCKET_BITS = 16
 ID_BUCKET_SHIFT = 16
 
 
