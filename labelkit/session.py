@@ -16,13 +16,30 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings for large clusters: many initial shuffle partitions that AQE
+# coalesces to about 256 MB each, skewed join partitions split, and streaming
+# state (the request dedup) kept in RocksDB instead of executor memory.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "labelkit",
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the settings these jobs are tuned for."""
+                  conf: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
+    """Create or reuse a session with the settings these jobs are tuned for.
+
+    ``cluster=True`` adds :data:`CLUSTER_CONF` for runs over large tables.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
+    base = {**RECOMMENDED_CONF, **(CLUSTER_CONF if cluster else {})}
+    for key, value in {**base, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
