@@ -225,7 +225,7 @@ def assign_batches(df: DataFrame, id_col: str, batch_size: int, epoch: int = 1,
 
 
 def fit_multilabel(train: DataFrame, id_col: str, text_col: str, labels_col: str = "labels", epochs: int = 5,
-                   lr: float = 0.1, steps_per_epoch: int = 2, seed: int = 1):
+                   lr: float = 0.3, steps_per_epoch: int = 2, seed: int = 1):
     """Yield ``(epoch, head_rows, train_summary, None)`` per epoch (see :mod:`labelkit.operators.training`)."""
     from labelkit.operators import training
     return training.train(train, id_col, text_col, labels_col, epochs, steps_per_epoch, lr, seed)

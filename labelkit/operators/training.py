@@ -70,7 +70,7 @@ def head_rows(params: DataFrame, idf: DataFrame, bias: list[float], epoch: int,
 
 
 def train(train_rows: DataFrame, id_col: str, text_col: str, labels_col: str = "labels",
-          epochs: int = 5, steps_per_epoch: int = 2, lr: float = 0.1, seed: int = 1,
+          epochs: int = 5, steps_per_epoch: int = 2, lr: float = 0.3, seed: int = 1,
           betas: tuple[float, float] = (0.9, 0.999), eps: float = 1e-8, weight_decay: float = 0.01,
           k: int = len(CODES), broadcast_limit: int = LN.BROADCAST_LIMIT, val_rows: DataFrame | None = None):
     """Yield ``(epoch, head_rows, train_summary, val_summary)`` after every epoch.

@@ -20,7 +20,7 @@ def evaluate_head(rows: DataFrame, head: DataFrame) -> DataFrame:
 
 
 def train_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None, epochs: int = 5,
-                     steps_per_epoch: int = 2, lr: float = 0.1, seed: int = 1) -> DataFrame:
+                     steps_per_epoch: int = 2, lr: float = 0.3, seed: int = 1) -> DataFrame:
     """Fit a 15-label head on the train split; save every epoch; return the history table."""
     out_dir = out_dir or scratch_path(spark, "train_classifier")
     rows = split_rows(spark, data_dir, columns=[ID_COL, TEXT_COL]).where(F.col(TEXT_COL).isNotNull())
