@@ -57,12 +57,12 @@ def prepare(corpus: DataFrame, out_dir: str, val_pct=0.10, tst_pct=0.05, seed: i
     val, tst = SP.as_fraction(val_pct), SP.as_fraction(tst_pct)
     SP.check_fractions(val, tst)
     kept = dedup.keep_first(corpus, TEXT_COL, ID_COL)
-    # Fails the job when any duplicate text survived deduplication.
-    dedup.check_unique(kept.select(TEXT_COL), TEXT_COL, "deduplicated", strict=True).collect()
     parsed = L.with_codes(kept, LABEL_LIST_COL, CODES, valid_only=False, keep_items=True)
     # Materialize the deduplicated rows once; every later step reads this table.
     parsed.write.parquet(f"{out_dir}/deduplicated")
     parsed = spark.read.parquet(f"{out_dir}/deduplicated")
+    # Fails the job when any duplicate text survived deduplication.
+    dedup.check_unique(parsed.select(TEXT_COL), TEXT_COL, "deduplicated", strict=True).collect()
     valid = LF.is_valid_label_list(F.col("label_names"), CODES)
     (parsed.where(~valid).select(ID_COL, LABEL_LIST_COL, quarantine_reason(LABEL_LIST_COL, "label_names").alias("reason"))
      .write.parquet(f"{out_dir}/quarantine"))
@@ -85,10 +85,15 @@ def prepare(corpus: DataFrame, out_dir: str, val_pct=0.10, tst_pct=0.05, seed: i
     return stored.select(*SPLIT_COLUMNS)
 
 
-def prepare_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Deduplicated, label-encoded train / val / tst splits of ``abstracts``, written as tables."""
+def prepare_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                    export_path: str | None = None, source_format: str = "parquet") -> DataFrame:
+    """Deduplicated, label-encoded train / val / tst splits of ``abstracts``, written as tables.
+
+    ``export_path`` and ``source_format`` read the corpus from another export
+    (for example the CSV files of :func:`labelkit.sources.csv.write_csv`).
+    """
     out_dir = out_dir or scratch_path(spark, "prepared")
-    corpus = read_export(spark, tables.table_path(data_dir, "abstracts"))
+    corpus = read_export(spark, export_path or tables.table_path(data_dir, "abstracts"), source_format)
     return prepare(corpus, out_dir)
 
 

@@ -124,3 +124,15 @@ def test_prepare_dataset_outputs(spark, d, tmp_path):
     with pytest.raises(ValueError):
         from labelkit.operators import split as SP
         SP.check_fractions(SP.as_fraction(0.5), SP.as_fraction(0.5))
+
+
+def test_prepare_from_csv_export_equals_parquet(spark, tmp_path):
+    from labelkit.sources import csv as CSV
+    d = os.path.join(data_root(), "odd")
+    CSV.write_csv(tables.corpus(spark, d).repartition(3), str(tmp_path / "export"))
+    a = dataset.prepare_dataset(spark, d, out_dir=str(tmp_path / "a"))
+    b = dataset.prepare_dataset(spark, d, out_dir=str(tmp_path / "b"), export_path=str(tmp_path / "export"),
+                                source_format="csv")
+    cols = ["row_id", "abstractText", "meshroot", "labels", "split"]
+    assert a.select(*cols).exceptAll(b.select(*cols)).count() == 0
+    assert b.select(*cols).exceptAll(a.select(*cols)).count() == 0
