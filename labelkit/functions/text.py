@@ -31,3 +31,13 @@ def n_words(c: str | Column) -> Column:
 def letter_words(c: str | Column) -> Column:
     """Every letter word of the text, in order, repeats kept."""
     return F.regexp_extract_all(_col(c), F.lit(LETTER_WORD_PATTERN), 1)
+
+
+def loose_form(c: str | Column) -> Column:
+    """Text with case folded to lower case and every run of white space made one space, trimmed.
+
+    Two texts with the same loose form differ only in case or spacing (a
+    doubled space, a no-break space, a trailing space, CRLF against LF).
+    """
+    spaced = F.regexp_replace(_col(c), r"(?U)[\s\x1c-\x1f]+", " ")
+    return F.lower(F.regexp_replace(spaced, r"^ | $", ""))

@@ -18,7 +18,7 @@ handling can split when one key is hot.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -101,3 +101,17 @@ def label_conflicts(df: DataFrame, key: str, order: str, label_col: str) -> Data
         F.min_by(F.col(label_col), F.col(order)).alias("kept_meshroot"))
     return (groups.where(F.col("n_meshroot_values") > 1)
             .select("first_row_id", "group_size", "n_meshroot_values", "kept_meshroot"))
+
+
+def near_duplicate_groups(df: DataFrame, key: str, order: str, normalized: Column) -> DataFrame:
+    """Members of groups of rows whose ``normalized`` key is equal while their exact keys differ.
+
+    Rows are assumed to have distinct exact keys already (for example kept
+    rows after exact deduplication). One row per member: id, the group's
+    smallest id, group size and the normalized key's 64-bit hash.
+    """
+    rows = df.where(F.col(key).isNotNull()).select(order, normalized.alias("_norm"))
+    groups = (rows.groupBy(F.xxhash64("_norm").alias("norm_hash"), "_norm")
+              .agg(F.min(order).alias("first_row_id"), F.count(F.lit(1)).alias("group_size"))
+              .where(F.col("group_size") > 1))
+    return rows.join(groups, "_norm", "inner").select(order, "first_row_id", "group_size", "norm_hash")

@@ -155,6 +155,16 @@ HAVING count(DISTINCT meshroot) + max(CASE WHEN meshroot IS NULL THEN 1 ELSE 0 E
 """
 
 
+def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept abstracts that differ from another kept abstract only in case or white space.
+
+    Exact deduplication keeps such near copies; this lists each group's
+    members so they can be reviewed or merged.
+    """
+    kept = kept_rows(spark, data_dir, [ID_COL, TEXT_COL])
+    return dedup.near_duplicate_groups(kept, TEXT_COL, ID_COL, TF.loose_form(TEXT_COL))
+
+
 def corpus_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row summary: size, missing texts, duplicates, labels and text lengths.
 

@@ -136,3 +136,17 @@ def test_prepare_from_csv_export_equals_parquet(spark, tmp_path):
     cols = ["row_id", "abstractText", "meshroot", "labels", "split"]
     assert a.select(*cols).exceptAll(b.select(*cols)).count() == 0
     assert b.select(*cols).exceptAll(a.select(*cols)).count() == 0
+
+
+def test_near_duplicates_match_plain_python(spark):
+    import regex
+    from collections import defaultdict
+    d = os.path.join(data_root(), "odd")
+    got = {r.row_id: (r.first_row_id, r.group_size) for r in corpus.near_duplicate_texts(spark, d).collect()}
+    groups = defaultdict(list)
+    for r in kept_texts(spark, d).collect():
+        loose = regex.sub(r"[\s\x1c-\x1f]+", " ", r.abstractText).strip(" ").lower()
+        groups[loose].append(r.row_id)
+    want = {rid: (min(ids), len(ids)) for ids in groups.values() if len(ids) > 1 for rid in ids}
+    assert got == want
+    assert len(want) > 0
