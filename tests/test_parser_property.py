@@ -32,3 +32,26 @@ def test_vector_text_round_trip(spark, vectors):
     df = spark.createDataFrame([(v,) for v in vectors], "v array<int>")
     back = df.select(VF.parse_vector(LF.vector_text(df["v"]), 15).alias("w")).collect()
     assert [r.w for r in back] == vectors
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.integers(1, 8).flatmap(lambda k: st.tuples(
+    st.just(k),
+    st.dictionaries(st.tuples(*[st.integers(0, 1)] * k), st.sampled_from([1, 2, 3, 10, 50, 300, 2000]),
+                    min_size=1, max_size=40),
+    st.sampled_from(["0.15", "0.1", "0.05", "0.5"]))))
+def test_quotas_hold_share_tolerances(case):
+    import math
+    from fractions import Fraction
+
+    from labelkit.operators.split import holdout_quotas
+    k, sets, share = case
+    f = Fraction(share)
+    n = sum(sets.values())
+    quotas = holdout_quotas(sets, f, math.ceil(f * n))
+    assert all(0 <= quotas[s] <= sets[s] for s in sets)
+    assert abs(sum(quotas.values()) - math.ceil(f * n)) <= 2 + 0.01 * n
+    for j in range(k):
+        positives = sum(c for s, c in sets.items() if s[j])
+        held = sum(quotas[s] for s in sets if s[j])
+        assert abs(held - float(f) * positives) <= 2 + 0.01 * positives
