@@ -14,9 +14,10 @@ Every step is a Spark job over the sparse feature table:
    map-side partial sums so a very common term costs one row per partition;
 4. AdamW update of every term's weights and moments (a join on the term).
 
-The parameter table is written to the session's checkpoint folder after each
-step, which cuts the lineage of the loop. The K biases and their moments live
-on the driver: K numbers.
+The bias is the weight of the empty term, a feature equal to 1 on every row,
+so its gradient comes out of the same per-term sums. The parameter table is
+written to the session's checkpoint folder after each step, which cuts the
+lineage of the loop; a step is one Spark job.
 
 Checkpoints fold the IDF into the weights, so a saved epoch is a head table
 ``(epoch, term, label_idx, weight)`` with the empty term as the bias, scored
@@ -38,12 +39,15 @@ from labelkit.operators import ranking
 
 
 def features(rows: DataFrame, id_col: str, text_col: str, idf: DataFrame) -> DataFrame:
-    """Sparse ``(id, term, x)`` of length-normalised TF-IDF letter-word weights."""
+    """Sparse ``(id, term, x)``: length-normalised TF-IDF letter-word weights, plus the
+    empty term with ``x = 1`` on every row, whose weight is the bias."""
     words = rows.select(id_col, F.explode(TF.letter_words(text_col)).alias("term"))
     counts = words.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("_c"))
     lengths = counts.groupBy(id_col).agg(F.sum("_c").alias("_n"))
     joined = counts.join(lengths, id_col).join(idf, "term")
-    return joined.select(id_col, "term", (F.col("_c") * F.col("idf") / F.col("_n")).alias("x"))
+    tfidf = joined.select(id_col, "term", (F.col("_c") * F.col("idf") / F.col("_n")).alias("x"))
+    bias = rows.select(id_col, F.lit("").alias("term"), F.lit(1.0).alias("x"))
+    return tfidf.unionByName(bias)
 
 
 def fit_idf(rows: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -58,15 +62,12 @@ def _zeros(k: int):
     return F.array(*[F.lit(0.0)] * k)
 
 
-def head_rows(params: DataFrame, idf: DataFrame, bias: list[float], epoch: int, k: int) -> DataFrame:
-    """The model as head rows ``(epoch, term, label_idx, weight)``, IDF folded in."""
-    spark = params.sparkSession
-    words = params.join(idf, "term").select(
-        "term", F.posexplode(F.transform("w", lambda t: t * F.col("idf"))).alias("label_idx", "weight"))
-    biases = spark.createDataFrame([("", i, float(b)) for i, b in enumerate(bias)],
-                                   "term string, label_idx int, weight double")
-    return (words.select("term", F.col("label_idx").cast("int"), "weight").unionByName(biases)
-            .select(F.lit(epoch).alias("epoch"), "term", "label_idx", "weight"))
+def head_rows(params: DataFrame, idf: DataFrame, epoch: int) -> DataFrame:
+    """The model as head rows ``(epoch, term, label_idx, weight)``, IDF folded in (the bias term has none)."""
+    scale = F.when(F.col("term") == "", F.lit(1.0)).otherwise(F.col("idf"))
+    rows = params.join(idf, "term", "left").select(
+        "term", F.posexplode(F.transform("w", lambda t: t * scale)).alias("label_idx", "weight"))
+    return rows.select(F.lit(epoch).alias("epoch"), "term", F.col("label_idx").cast("int"), "weight")
 
 
 def train(train_rows: DataFrame, id_col: str, text_col: str, labels_col: str = "labels",
@@ -108,23 +109,22 @@ def train(train_rows: DataFrame, id_col: str, text_col: str, labels_col: str = "
         held += [val_x, val_y]
         val = (val_x, val_y)
     try:
-        for epoch, params, bias in _steps(x, rows, id_col, epochs, steps_per_epoch, lr, seed, betas, eps,
-                                          weight_decay, k, broadcast_limit, parts):
+        for epoch, params in _steps(x, rows, id_col, epochs, steps_per_epoch, lr, seed, betas, eps,
+                                    weight_decay, k, broadcast_limit, parts):
             weights = params.select("term", "w")
-            train_summary = feature_summary(x, rows, weights, bias, id_col, k)
-            val_summary = feature_summary(val[0], val[1], weights, bias, id_col, k) if val else None
-            yield epoch, head_rows(params, idf, list(bias), epoch, k), train_summary, val_summary
+            train_summary = feature_summary(x, rows, weights, id_col, k)
+            val_summary = feature_summary(val[0], val[1], weights, id_col, k) if val else None
+            yield epoch, head_rows(params, idf, epoch), train_summary, val_summary
     finally:
         for frame in held:
             frame.unpersist()
 
 
-def feature_summary(x: DataFrame, rows: DataFrame, weights: DataFrame, bias: list[float], id_col: str,
-                    k: int = len(CODES)):
-    """Rows, mean loss and macro metrics of ``b + sum_w x * theta`` against the rows' labels."""
+def feature_summary(x: DataFrame, rows: DataFrame, weights: DataFrame, id_col: str, k: int = len(CODES)):
+    """Rows, mean loss and macro metrics of ``sum_w x * theta`` (bias included) against the labels."""
     sums = (x.join(weights, "term")
             .groupBy(id_col).agg(*[F.sum(F.col("x") * F.element_at("w", i + 1)).alias(f"s{i}") for i in range(k)]))
-    logits = F.array(*[F.lit(bias[i]) + F.coalesce(F.col(f"s{i}"), F.lit(0.0)) for i in range(k)])
+    logits = F.array(*[F.coalesce(F.col(f"s{i}"), F.lit(0.0)) for i in range(k)])
     scored = rows.join(sums, id_col, "left").select(F.lit(0).alias("_g"), logits.alias("logits"),
                                                     F.col("y").alias("labels"))
     return M.summary(scored, ["_g"], k=k).drop("_g").first()
@@ -132,15 +132,17 @@ def feature_summary(x: DataFrame, rows: DataFrame, weights: DataFrame, bias: lis
 
 def _steps(x, rows, id_col, epochs, steps_per_epoch, lr, seed, betas, eps, weight_decay, k,
            broadcast_limit, parts):
+    """Yield ``(epoch, params)``; every step is one Spark job that writes the new parameters."""
     n = rows.count()
     prevalence = rows.agg(*[F.avg(F.element_at("y", i + 1)).alias(f"p{i}") for i in range(k)]).first()
-    bias = []
+    start = []
     for i in range(k):
         p = min(max(float(prevalence[f"p{i}"] or 0.0), 1.0 / (n + 2)), 1 - 1.0 / (n + 2))
-        bias.append(math.log(p / (1 - p)))
-    mb, vb = [0.0] * k, [0.0] * k
+        start.append(math.log(p / (1 - p)))
+    # Biases start at the log-odds of each label's prevalence, word weights at 0.
+    initial = F.when(F.col("term") == "", F.array(*[F.lit(b) for b in start])).otherwise(_zeros(k))
     params = (x.select("term").distinct()
-              .select("term", _zeros(k).alias("w"), _zeros(k).alias("m"), _zeros(k).alias("v"))
+              .select("term", initial.alias("w"), _zeros(k).alias("m"), _zeros(k).alias("v"))
               .repartition(parts, "term").checkpoint())
     n_terms = params.count()
     b1, b2 = betas
@@ -167,10 +169,8 @@ def _steps(x, rows, id_col, epochs, steps_per_epoch, lr, seed, betas, eps, weigh
             z = (xs.join(weights, "term")
                  .groupBy(id_col).agg(*[F.sum(F.col("x") * F.element_at("w", i + 1)).alias(f"s{i}")
                                         for i in range(k)]))
-            resid = rows.where(in_batch).join(z, id_col, "left").select(id_col, F.array(*[
-                F.lit(1.0) / (1 + F.exp(-(F.lit(bias[i]) + F.coalesce(F.col(f"s{i}"), F.lit(0.0)))))
-                - F.element_at("y", i + 1) for i in range(k)]).alias("r")).checkpoint()
-            rb = resid.agg(*[F.sum(F.element_at("r", i + 1)).alias(f"g{i}") for i in range(k)]).first()
+            resid = rows.where(in_batch).join(z, id_col).select(id_col, F.array(*[
+                F.lit(1.0) / (1 + F.exp(-F.col(f"s{i}"))) - F.element_at("y", i + 1) for i in range(k)]).alias("r"))
             grads = (xs.join(resid, id_col)
                      .groupBy("term").agg(F.array(*[F.sum(F.col("x") * F.element_at("r", i + 1)) / n_b
                                                     for i in range(k)]).alias("g")))
@@ -188,12 +188,7 @@ def _steps(x, rows, id_col, epochs, steps_per_epoch, lr, seed, betas, eps, weigh
                            - lr * (wm["m"] / c1) / (F.sqrt(v / c2) + eps)).alias("w"),
                 "m", "v")
             params = updated.checkpoint()
-            for i in range(k):
-                g = float(rb[f"g{i}"] or 0.0) / n_b
-                mb[i] = b1 * mb[i] + (1 - b1) * g
-                vb[i] = b2 * vb[i] + (1 - b2) * g * g
-                bias[i] = bias[i] * (1 - lr * weight_decay) - lr * (mb[i] / c1) / (math.sqrt(vb[i] / c2) + eps)
-        yield epoch, params, list(bias)
+        yield epoch, params
 
 
 def score_head(rows: DataFrame, id_col: str, text_col: str, head: DataFrame, k: int = len(CODES),
