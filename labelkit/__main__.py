@@ -1,4 +1,7 @@
-"""Run one job and store its result: ``spark-submit -m labelkit MODULE:JOB --data DIR --out PATH``.
+"""Run one job and store its result.
+
+``python -m labelkit MODULE:JOB --data DIR --out PATH``, or with
+``spark-submit --py-files labelkit.zip labelkit/__main__.py MODULE:JOB ...``.
 
 ``MODULE`` is relative to the package (for example ``plans.labels``), ``JOB``
 a function ``job(spark, data_dir, **params)``. Extra ``--param name=value``
