@@ -7,7 +7,7 @@ import os
 import pytest
 
 from conftest import assert_same, data_root
-from labelkit.plans import corpus, evaluation, labels, lengths, linear, splits
+from labelkit.plans import corpus, evaluation, labels, lengths, linear, requests, splits
 
 CASES = [
     (labels, "label_counts_after_dedup"), (labels, "parse_label_lists"), (labels, "label_vocabulary"),
@@ -26,7 +26,7 @@ CASES = [
     (evaluation, "evaluate_checkpoint"),
     (linear, "score_abstracts_linear"), (linear, "serve_predictions"), (linear, "checkpoint_roundtrip"),
     (linear, "linear_head_epoch_metrics"),
-    (splits, "assign_eval_batches"),
+    (splits, "assign_eval_batches"), (requests, "request_log_report"),
 ]
 
 
