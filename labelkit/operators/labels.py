@@ -103,8 +103,10 @@ def singleton_labelsets(df: DataFrame, id_col: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("_n"), F.min(id_col).alias(id_col))
             .where(F.col("_n") == 1)
             .select("labels", id_col))
-    n_singletons = sets.select(F.count(F.lit(1))).scalar()
-    return sets.select("labels", id_col, n_singletons.cast("bigint").alias("n_singletons"))
+    from pyspark.sql import Window
+    # The singleton table has at most 2**K rows, so one window partition holds it.
+    every = Window.partitionBy(F.lit(0))
+    return sets.select("labels", id_col, F.count(F.lit(1)).over(every).cast("bigint").alias("n_singletons"))
 
 
 def cooccurrence(df: DataFrame, codes: list[str] = CODES) -> DataFrame:

@@ -39,29 +39,35 @@ def id_bucket(c: str | Column, shift: int = ID_BUCKET_SHIFT) -> Column:
 
 
 def positions(df: DataFrame, order: list[str | Column], bucket: Column,
-              group_cols: list[str] | None = None, name: str = "position") -> DataFrame:
+              group_cols: list[str] | None = None, name: str = "position",
+              total_name: str | None = None) -> DataFrame:
     """Add ``name``: the 0-based rank of each row by ``order`` within ``group_cols``.
 
     ``bucket`` must be monotone in ``order`` (a row with a smaller key never has
-    a larger bucket) and ``order`` must be a total order of the rows.
+    a larger bucket) and ``order`` must be a total order of the rows. With
+    ``total_name`` the group's row count is added too (from the bucket counts).
     """
     group_cols = list(group_cols or [])
     b = df.withColumn("_bucket", bucket)
     counts = b.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     over_buckets = (Window.partitionBy(*(group_cols or [F.lit(0)])).orderBy("_bucket")
                     .rowsBetween(Window.unboundedPreceding, -1))
+    whole_group = Window.partitionBy(*(group_cols or [F.lit(0)]))
     offsets = counts.select(*group_cols, "_bucket",
-                            F.coalesce(F.sum("_n").over(over_buckets), F.lit(0)).alias("_offset"))
+                            F.coalesce(F.sum("_n").over(over_buckets), F.lit(0)).alias("_offset"),
+                            F.sum("_n").over(whole_group).alias("_total"))
     joined = b.join(offsets, group_cols + ["_bucket"], "inner")
     inside = Window.partitionBy(*group_cols, "_bucket").orderBy(*order)
-    return (joined.withColumn(name, (F.col("_offset") + F.row_number().over(inside) - 1).cast("bigint"))
-            .drop("_bucket", "_offset"))
+    out = joined.withColumn(name, (F.col("_offset") + F.row_number().over(inside) - 1).cast("bigint"))
+    if total_name:
+        out = out.withColumn(total_name, F.col("_total").cast("bigint"))
+    return out.drop("_bucket", "_offset", "_total")
 
 
 def positions_by_id(df: DataFrame, id_col: str, group_cols: list[str] | None = None,
-                    name: str = "position") -> DataFrame:
+                    name: str = "position", total_name: str | None = None) -> DataFrame:
     """0-based rank of each row in ascending ``id_col`` (unique within a group)."""
-    return positions(df, [F.col(id_col)], id_bucket(id_col), group_cols, name)
+    return positions(df, [F.col(id_col)], id_bucket(id_col), group_cols, name, total_name)
 
 
 def seeded_positions(df: DataFrame, id_col: str, seed: int, group_cols: list[str] | None = None,

@@ -95,13 +95,20 @@ def term_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Words of a row are counted per row first (map-side, since a row's words
     never leave its partition), then per word with partial aggregation, so a
-    very common word costs one row per partition in the second shuffle.
+    very common word costs one row per partition in the second shuffle. The
+    per-row counts are materialized once: the row count and the per-word
+    sums both read them, so the corpus is deduplicated once.
     """
+    from labelkit.session import checkpoint_root
+
     texts = kept_texts(spark, data_dir)
-    n_rows = texts.select(F.count(F.lit(1))).scalar()
-    words = texts.select(ID_COL, F.explode(TF.letter_words(TEXT_COL)).alias("term"))
-    per_row = words.groupBy(ID_COL, "term").agg(F.count(F.lit(1)).alias("_tf"))
-    per_term = per_row.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("_tf").alias("tf"))
+    # explode_outer keeps rows without letter words (term null) so they count in n.
+    words = texts.select(ID_COL, F.explode_outer(TF.letter_words(TEXT_COL)).alias("term"))
+    checkpoint_root(spark)
+    per_row = words.groupBy(ID_COL, "term").agg(F.count(F.lit(1)).alias("_tf")).checkpoint()
+    n_rows = per_row.select(F.count_distinct(ID_COL)).scalar()
+    per_term = (per_row.where(F.col("term").isNotNull())
+                .groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("_tf").alias("tf")))
     return per_term.select("term", F.col("df").cast("bigint"), F.col("tf").cast("bigint"),
                            F.log((n_rows + 1) / (F.col("df") + 1)).alias("idf"))
 

@@ -32,8 +32,8 @@ def assign_training_batches(spark: SparkSession, data_dir: str, batch_size: int
 def assign_eval_batches(spark: SparkSession, data_dir: str, batch_size: int = 2) -> DataFrame:
     """Mini-batches in file order; the last batch may be short."""
     used = used_rows(spark, data_dir).select(ID_COL)
-    n = used.select(F.count(F.lit(1))).scalar()
-    placed = ranking.positions_by_id(used, ID_COL)
+    placed = ranking.positions_by_id(used, ID_COL, total_name="_n")
+    n = F.col("_n")
     batch = F.floor(F.col("position") / batch_size).cast("bigint")
     last = F.floor((n - 1) / batch_size)
     rows = F.when(batch == last, n - last * batch_size).otherwise(F.lit(batch_size))
@@ -49,16 +49,25 @@ FROM p
 """
 
 
+def _materialized_used(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Used rows written once to the checkpoint folder: splitting reads them twice
+    (label-set counts, then assignment), and this keeps it to one deduplication."""
+    from labelkit.session import checkpoint_root
+
+    checkpoint_root(spark)
+    return used_rows(spark, data_dir, columns).drop("codes").checkpoint()
+
+
 def stratified_split(spark: SparkSession, data_dir: str, test_size: float = 0.15, seed: int = 42) -> DataFrame:
     """Hold out a share of the used rows while keeping each label's prevalence."""
-    used = used_rows(spark, data_dir)
+    used = _materialized_used(spark, data_dir)
     return SP.stratified_holdout(used, ID_COL, "labels", test_size, seed).select(ID_COL, "holdout")
 
 
 def split_rows(spark: SparkSession, data_dir: str, val_pct: float = 0.10, tst_pct: float = 0.05,
                seed: int = 42, columns: list[str] | None = None) -> DataFrame:
     """Used rows with their ``labels`` and ``split`` (train, val or tst)."""
-    used = used_rows(spark, data_dir, columns)
+    used = _materialized_used(spark, data_dir, columns)
     return SP.three_way_split(used, ID_COL, "labels", val_pct, tst_pct, seed)
 
 
