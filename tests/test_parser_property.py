@@ -55,3 +55,33 @@ def test_quotas_hold_share_tolerances(case):
         positives = sum(c for s, c in sets.items() if s[j])
         held = sum(quotas[s] for s in sets if s[j])
         assert abs(held - float(f) * positives) <= 2 + 0.01 * positives
+
+
+VALUES = st.lists(st.one_of(st.integers(0, 5), st.integers(0, 10_000_000), st.just(7)), min_size=1, max_size=300)
+
+
+@settings(max_examples=12, deadline=None)
+@given(VALUES)
+def test_exact_percentiles_match_numpy(spark, values):
+    import numpy as np
+
+    from labelkit.operators import stats
+    df = spark.createDataFrame([(v,) for v in values], "v long")
+    ps = [0.0, 5.0, 50.0, 95.0, 99.0, 100.0]
+    got = {r.percentile: r.value for r in stats.exact_percentiles(df, "v", ps).collect()}
+    for p in ps:
+        assert abs(got[p] - float(np.percentile(values, p))) <= 1e-6 * max(1.0, abs(float(np.percentile(values, p))))
+
+
+@settings(max_examples=12, deadline=None)
+@given(VALUES, st.integers(1, 60))
+def test_histogram_matches_numpy(spark, values, bins):
+    import numpy as np
+
+    from labelkit.operators import stats
+    df = spark.createDataFrame([(v,) for v in values], "v long")
+    rows = stats.histogram(df, "v", bins).orderBy("bin").collect()
+    want, edges = np.histogram(values, bins=bins)
+    assert [r.n_rows for r in rows] == list(want)
+    assert [r.lower for r in rows] == [float(e) for e in edges[:-1]] or all(
+        abs(r.lower - e) <= 1e-6 * max(1.0, abs(e)) for r, e in zip(rows, edges[:-1]))
