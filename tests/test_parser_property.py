@@ -85,3 +85,26 @@ def test_histogram_matches_numpy(spark, values, bins):
     assert [r.n_rows for r in rows] == list(want)
     assert [r.lower for r in rows] == [float(e) for e in edges[:-1]] or all(
         abs(r.lower - e) <= 1e-6 * max(1.0, abs(e)) for r, e in zip(rows, edges[:-1]))
+
+
+TEXTS = st.lists(st.one_of(st.none(), st.sampled_from(["a", "A", "a ", "hot", "x\ny"]), st.text(max_size=3)),
+                 min_size=1, max_size=200)
+
+
+@settings(max_examples=10, deadline=None)
+@given(TEXTS)
+def test_duplicate_operators_match_pandas(spark, texts):
+    import pandas as pd
+
+    from labelkit.operators import dedup
+    # Made-up rows in a shuffled id order, so file order is not physical order.
+    ids = list(range(len(texts)))[::-1]
+    pdf = pd.DataFrame({"row_id": ids, "t": texts}).sort_values("row_id")
+    df = spark.createDataFrame(list(zip(ids, texts)), "row_id long, t string").repartition(4)
+    kept = sorted(r.row_id for r in dedup.keep_first(df, "t", "row_id").collect())
+    assert kept == sorted(pdf.drop_duplicates(subset=["t"], keep="first").row_id)
+    flagged = sorted(r.row_id for r in dedup.flag_duplicates(df, "t", "row_id").collect())
+    assert flagged == sorted(pdf[pdf.duplicated(subset=["t"], keep="first")].row_id)
+    members = sorted(r.row_id for r in dedup.duplicate_groups(df, "t", "row_id").collect())
+    nonnull = pdf[pdf.t.notna()]
+    assert members == sorted(nonnull[nonnull.duplicated(subset=["t"], keep=False)].row_id)
