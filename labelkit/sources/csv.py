@@ -102,7 +102,9 @@ def number_in_file_order(df: DataFrame, id_col: str = "row_id") -> DataFrame:
     files = tagged.select("_file").distinct()
     # One row per input file.
     ranked_files = files.select("_file", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("_file"))
-                                .alias("_file_idx"))
-    tagged = tagged.join(F.broadcast(ranked_files), "_file")
+                                .alias("_file_idx")).checkpoint()
+    # One row per input file: broadcast below a million files, else a shuffle join.
+    right = F.broadcast(ranked_files) if ranked_files.count() <= 1_000_000 else ranked_files
+    tagged = tagged.join(right, "_file")
     placed = ranking.positions(tagged, [F.col("_file_idx"), F.col("_seq")], F.col("_file_idx"), name=id_col)
     return placed.drop("_file", "_seq", "_file_idx")
