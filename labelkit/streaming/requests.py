@@ -13,8 +13,11 @@ drives the watermark, so a request sent hours before it arrived is processed
 like any other; with files landing in arrival order no new request is ever
 behind the watermark.
 
-Jobs run with ``availableNow``: each run processes everything that has landed
-and stops; running again later continues from the checkpoint.
+By default jobs run with ``availableNow``: each run processes everything that
+has landed and stops; running again later continues from the checkpoint.
+With ``processing_time`` (for example ``"1 minute"``) a job starts a
+long-running query that picks up new files on that schedule and returns it
+running; stop it with ``query.stop()`` and start it again to resume.
 """
 
 from __future__ import annotations
@@ -45,7 +48,10 @@ def distinct_requests(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
             .dropDuplicatesWithinWatermark(["request_id"]))
 
 
-def _run(query: StreamingQuery) -> StreamingQuery:
+def _start(writer, processing_time: str | None) -> StreamingQuery:
+    if processing_time:
+        return writer.trigger(processingTime=processing_time).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -53,17 +59,18 @@ def _run(query: StreamingQuery) -> StreamingQuery:
 
 
 def ingest_requests(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                    files_per_batch: int | None = None, delay: str = DEDUP_DELAY) -> StreamingQuery:
+                    files_per_batch: int | None = None, delay: str = DEDUP_DELAY,
+                    processing_time: str | None = None) -> StreamingQuery:
     """Land the request log in a Parquet table, each request id once (file sink, exactly once)."""
     rows = distinct_requests(request_stream(spark, landing, files_per_batch), delay)
-    query = (rows.writeStream.format("parquet").outputMode("append")
-             .option("path", table).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    return _run(query)
+    writer = (rows.writeStream.format("parquet").outputMode("append")
+              .option("path", table).option("checkpointLocation", checkpoint))
+    return _start(writer, processing_time)
 
 
 def serve_requests(spark: SparkSession, landing: str, weights_wide: DataFrame, table: str, checkpoint: str,
-                   files_per_batch: int | None = None, delay: str = DEDUP_DELAY) -> StreamingQuery:
+                   files_per_batch: int | None = None, delay: str = DEDUP_DELAY,
+                   processing_time: str | None = None) -> StreamingQuery:
     """Classify each request once and append the result to a Parquet table (file sink, exactly once).
 
     The plan is map-only after the dedup: the head is broadcast once to a
@@ -78,10 +85,9 @@ def serve_requests(spark: SparkSession, landing: str, weights_wide: DataFrame, t
                          F.when(status == "ok", score(F.col("texts"))).alias("logits"))
     results = scored.select("request_id", "status",
                             F.when(F.col("status") == "ok", M.prediction_text("logits")).alias("prediction"))
-    query = (results.writeStream.format("parquet").outputMode("append")
-             .option("path", table).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    return _run(query)
+    writer = (results.writeStream.format("parquet").outputMode("append")
+              .option("path", table).option("checkpointLocation", checkpoint))
+    return _start(writer, processing_time)
 
 
 def _append_snapshot(table: str):
@@ -103,19 +109,20 @@ def latest_snapshot(spark: SparkSession, table: str) -> DataFrame:
 
 
 def count_statuses(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                   files_per_batch: int | None = None, delay: str = DEDUP_DELAY) -> StreamingQuery:
+                   files_per_batch: int | None = None, delay: str = DEDUP_DELAY,
+                   processing_time: str | None = None) -> StreamingQuery:
     """Running count of classified and rejected requests, kept in the query's state store."""
     rows = distinct_requests(request_stream(spark, landing, files_per_batch), delay)
     counts = rows.select(LN.status("texts").alias("status")).groupBy("status").agg(
         F.count(F.lit(1)).alias("n_requests"))
-    query = (counts.writeStream.outputMode("complete").foreachBatch(_append_snapshot(table))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    return _run(query)
+    writer = (counts.writeStream.outputMode("complete").foreachBatch(_append_snapshot(table))
+              .option("checkpointLocation", checkpoint))
+    return _start(writer, processing_time)
 
 
 def count_predicted_labels(spark: SparkSession, landing: str, weights_wide: DataFrame, table: str,
                            checkpoint: str, files_per_batch: int | None = None,
-                           delay: str = DEDUP_DELAY) -> StreamingQuery:
+                           delay: str = DEDUP_DELAY, processing_time: str | None = None) -> StreamingQuery:
     """Running count, per label, of requests predicted to carry it, kept in the state store."""
     score = LN.map_only_scorer(weights_wide)
     rows = distinct_requests(request_stream(spark, landing, files_per_batch), delay)
@@ -124,9 +131,9 @@ def count_predicted_labels(spark: SparkSession, landing: str, weights_wide: Data
         F.struct(F.lit(c).alias("code"), (F.element_at("logits", i + 1) > 0).cast("int").alias("hit"))
         for i, c in enumerate(CODES)])))
     counts = flags.groupBy("code").agg(F.sum("hit").alias("n_predicted"), F.count(F.lit(1)).alias("n_requests"))
-    query = (counts.writeStream.outputMode("complete").foreachBatch(_append_snapshot(table))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    return _run(query)
+    writer = (counts.writeStream.outputMode("complete").foreachBatch(_append_snapshot(table))
+              .option("checkpointLocation", checkpoint))
+    return _start(writer, processing_time)
 
 
 def read_status_counts(spark: SparkSession, table: str) -> DataFrame:

@@ -68,3 +68,24 @@ def test_map_only_scorer_matches_join_scorer(spark):
     assert joined.keys() == mapped.keys()
     for key, value in joined.items():
         assert max(abs(a - b) for a, b in zip(value, mapped[key])) < 1e-9
+
+
+def test_long_running_query_picks_up_new_files(spark, tmp_path):
+    import datetime as dt
+
+    from labelkit.streaming import requests as RS
+    t0 = dt.datetime(2026, 6, 2, 0, 0, 0)
+    # Made-up requests landing in two files while the query runs.
+    landing = str(tmp_path / "landing")
+    _requests(spark, [(10, t0, t0, 1, "a"), (11, t0, None, 2, "")]).coalesce(1).write.parquet(landing)
+    query = RS.count_statuses(spark, landing, str(tmp_path / "status"), str(tmp_path / "ck"),
+                              processing_time="1 second")
+    try:
+        query.processAllAvailable()
+        _requests(spark, [(12, t0 + dt.timedelta(seconds=5), t0, 1, "b")]).coalesce(1).write.mode("append").parquet(
+            landing)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    counts = {r.status: r.n_requests for r in RS.read_status_counts(spark, str(tmp_path / "status")).collect()}
+    assert counts == {"ok": 2, "empty_input": 1}
