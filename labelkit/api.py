@@ -274,12 +274,12 @@ def multilabel_metrics(df: DataFrame, logits_col: str = "logits", labels_col: st
 
 def epoch_history(val: DataFrame, heads: DataFrame, id_col: str, text_col: str, labels_col: str = "labels",
                   pooling: str = "sum") -> DataFrame:
-    """Per epoch of ``heads`` (rows ``(epoch, term, label_idx, weight)``): loss and macro metrics on ``val``."""
+    """Per epoch of ``heads`` (rows ``(epoch, term, label_idx, weight)``): loss and macro metrics on ``val``.
+
+    ``pooling="mean"`` scores heads saved by the trainer (word weights averaged over the row's words).
+    """
     wide = linear.wide_weights(heads, with_epoch=True)
-    if pooling == "sum":
-        scored = linear.score(val, id_col, text_col, wide, with_epoch=True, carry=[labels_col])
-    else:
-        raise ValueError("per-epoch history supports sum pooling; rescore mean-pooled heads one epoch at a time")
+    scored = linear.score(val, id_col, text_col, wide, with_epoch=True, carry=[labels_col], pooling=pooling)
     return metrics.summary(scored.withColumnRenamed(labels_col, "labels"), ["epoch"])
 
 

@@ -49,7 +49,7 @@ def score(texts: DataFrame, id_col: str, text_col: str, weights_wide: DataFrame,
     """
     carry = list(carry or [])
     if pooling == "mean":
-        return _score_mean(texts, id_col, text_col, weights_wide, k, broadcast_limit, list(carry or []))
+        return _score_mean(texts, id_col, text_col, weights_wide, k, broadcast_limit, list(carry or []), with_epoch)
     terms = F.concat(F.array(F.lit("")), F.coalesce(TF.letter_words(text_col), F.array().cast("array<string>")))
     words = texts.select(id_col, *carry, F.explode(terms).alias("term"))
     n_weights = weights_wide.count()
@@ -71,10 +71,22 @@ def score(texts: DataFrame, id_col: str, text_col: str, weights_wide: DataFrame,
 
 
 def _score_mean(texts: DataFrame, id_col: str, text_col: str, weights_wide: DataFrame, k: int,
-                broadcast_limit: int, carry: list[str]) -> DataFrame:
+                broadcast_limit: int, carry: list[str], with_epoch: bool = False) -> DataFrame:
     terms = F.concat(F.array(F.lit("")), F.coalesce(TF.letter_words(text_col), F.array().cast("array<string>")))
     words = texts.select(id_col, *carry, F.explode(terms).alias("term"))
     right = F.broadcast(weights_wide) if weights_wide.count() <= broadcast_limit else weights_wide
+    if with_epoch:
+        # Word counts per row do not depend on the epoch; take them before the join.
+        counted = words.groupBy(id_col, *carry).agg(F.count_if(F.col("term") != "").alias("_words"))
+        joined = words.join(right, "term", "inner")
+        sums = joined.groupBy(id_col, "epoch", *carry).agg(
+            *[F.sum(F.when(F.col("term") != "", F.col(f"w{i}"))).alias(f"s{i}") for i in range(k)],
+            *[F.max(F.when(F.col("term") == "", F.col(f"w{i}"))).alias(f"b{i}") for i in range(k)])
+        sums = sums.join(counted, [id_col, *carry])
+        logits = F.array(*[F.coalesce(F.col(f"b{i}"), F.lit(0.0))
+                           + F.coalesce(F.try_divide(F.col(f"s{i}"), F.col("_words").cast("double")), F.lit(0.0))
+                           for i in range(k)])
+        return sums.select(id_col, "epoch", logits.alias("logits"), *carry)
     joined = words.join(right, "term", "left")
     is_word = F.col("term") != ""
     sums = joined.groupBy(id_col, *carry).agg(

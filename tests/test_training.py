@@ -49,3 +49,14 @@ def test_rescoring_a_saved_epoch_reproduces_history(spark, trained):
     assert again.f1 == pytest.approx(history[2].val_f1, abs=1e-9)
     codes = [r.code for r in spark.read.parquet(f"{out}/checkpoint/labels").orderBy("label_idx").collect()]
     assert codes[10] == "K" and len(codes) == 15
+
+
+def test_api_history_of_saved_heads_matches(spark, trained):
+    out, history = trained
+    from labelkit import api
+    val = spark.read.parquet(f"{out}/splits").where(F.col("split") == "val")
+    heads = spark.read.parquet(f"{out}/checkpoint/weights")
+    rows = {r.epoch: r for r in api.epoch_history(val, heads, "row_id", "abstractText", pooling="mean").collect()}
+    for epoch, row in history.items():
+        assert rows[epoch].loss == pytest.approx(row.val_loss, abs=1e-9)
+        assert rows[epoch].f1 == pytest.approx(row.val_f1, abs=1e-9)
