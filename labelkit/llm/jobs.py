@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelkit.llm import bpe, exact_dedup, line_dedup, mixing, near_dedup, quality, toxicity
+from labelkit.llm import bpe, exact_dedup, line_dedup, mixing, near_dedup, passages, quality, toxicity
 from labelkit.sources.tables import read_table
 
 
@@ -48,3 +48,8 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose two-word shingles overlap by 80 percent or more."""
     return near_dedup.find_near_copies(read_table(spark, data_dir, "documents"), size=2)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of at least 50 words that occur in two or more documents."""
+    return passages.find_repeats(read_table(spark, data_dir, "documents"))

@@ -135,6 +135,14 @@ def windows(hashes: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray
     return starts, mix(total)
 
 
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of runs of words, of any length, from the words' hashes."""
+    powers, inverses = _power_tables(len(hashes))
+    sums = np.zeros(len(hashes) + 1, dtype=np.uint64)
+    np.cumsum(hashes * powers[:len(hashes)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * inverses[starts])
+
+
 def blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
            limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cuts batches so that each holds ``limit`` text bytes, or one longer row."""
