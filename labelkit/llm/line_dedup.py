@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from labelkit.llm.storage import stored
+
 MIN_CHARS = 10
 SHARDS = 256
 BLANKS = " \t\n\x0b\f\r"
@@ -35,9 +37,10 @@ def _dropped_lines(docs: DataFrame) -> DataFrame:
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"),
                         F.transform(split_lines(F.col("text")), line_key).alias("keys"))
     lines = keyed.select(*DOCUMENT, F.posexplode("keys").alias("line", "key"))
-    hashed = lines.where(F.length("key") >= MIN_CHARS).select(
+    # Stored, as range partitioning reads its input twice.
+    hashed = stored(lines.where(F.length("key") >= MIN_CHARS).select(
         *DOCUMENT, "line", F.xxhash64("key").alias("high"), F.hash("key").alias("low"),
-        F.pmod(F.hash("doc_id"), F.lit(SHARDS)).alias("shard"))
+        F.pmod(F.hash("doc_id"), F.lit(SHARDS)).alias("shard")), "line-hashes")
     in_order = [F.col("doc_id").asc_nulls_last(), F.col("line")]
     first_in_shard = F.first("doc_id").over(Window.partitionBy("high", "low", "shard").orderBy(*in_order))
     sharded = hashed.repartitionByRange("high", "low", "shard").withColumn("first", first_in_shard)
