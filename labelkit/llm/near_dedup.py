@@ -124,12 +124,15 @@ def estimated(left: str, right: str) -> Column:
     return (agreeing - 2.0 ** -BITS) / (1 - 2.0 ** -BITS)
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose full sets are similar enough."""
-    pairs = stored(pairs.distinct(), "near-pairs")
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "near-wanted")
-    sets = stored(_full_sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), size)
+def _sets_of(ids: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """The full shingle sets of the documents that ``ids`` lists in ``id``."""
+    wanted = stored(ids.select(F.col("id").alias("doc_id")).distinct(), "near-wanted")
+    return stored(_full_sets(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), size)
                   .dropDuplicates(["id"]), "near-sets")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` whose full sets are similar enough."""
     both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b"))
     shared = F.size(F.array_intersect("left", "right"))
@@ -142,6 +145,43 @@ def _similar(left: str, right: str, percent: int) -> Column:
     return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (estimated(left, right) >= percent / 100 - SLACK)
 
 
+def _links_between(members: DataFrame, leaders: DataFrame, groups: DataFrame, signatures: DataFrame,
+                   docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links that join components, found among bucket members outside their leader's component.
+
+    In a large group of near copies, many members look similar and yet are
+    not, each having changed in its own way. A shingle that no other member of
+    the region has cannot be shared, which bounds every pair's overlap from
+    above, so that hardly any pair has to be compared in full.
+    """
+    labelled = stored(members.where("members > 2").join(groups, F.col("id") == F.col("node"), "left").select(
+        "band", "id", F.coalesce("component", "id").alias("component")), "near-labelled")
+    home = labelled.join(leaders, "band").where("id = leader").select("band", F.col("component").alias("home"))
+    signed = labelled.join(home, "band").join(signatures, "id")
+    alike = ((F.col("l.band") == F.col("r.band")) & (F.col("l.component") != F.col("r.component"))
+             & _similar("l", "r", percent))
+    outside = stored(signed.where("component <> home").alias("l").join(signed.alias("r"), alike, "left_semi"),
+                     "near-outside")
+    partners = stored(signed.alias("l").join(outside.alias("r"), alike, "left_semi"), "near-partners")
+
+    region = partners.select("home", "id").unionByName(outside.select("home", "id")).distinct()
+    sets = _sets_of(region, docs, size)
+    alone = (region.join(sets, "id").select("home", "id", F.explode("shingles").alias("shingle"))
+             .groupBy("home", "shingle").agg(F.count("*").alias("holders"), F.min("id").alias("id"))
+             .where("holders = 1").groupBy("home", "id").agg(F.count("*").alias("own")))
+    own = stored(alone, "near-own")
+
+    def bounded(side: DataFrame) -> DataFrame:
+        return side.join(own, ["home", "id"], "left").withColumn(
+            "common", F.col("n_shingles") - F.coalesce("own", F.lit(0)))
+
+    overlap = F.least("l.common", "r.common")
+    possible = 100 * overlap >= percent * (F.col("l.n_shingles") + F.col("r.n_shingles") - overlap)
+    pairs = bounded(outside).alias("l").join(bounded(partners).alias("r"), alike & possible).select(
+        F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b"))
+    return stored(_confirmed(stored(pairs.distinct(), "near-pairs"), sets, percent), "near-links")
+
+
 def find_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Groups documents whose sets of ``size``-word shingles overlap by ``percent`` or more.
 
@@ -174,25 +214,12 @@ def find_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
         return (pairs.distinct().join(left, F.col("a") == F.col("l.id")).join(right, F.col("b") == F.col("r.id"))
                 .where(_similar("l", "r", percent)).select("a", "b"))
 
-    first = members.join(leaders, "band").where("id <> leader").select(
-        F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
-    links = stored(_confirmed(close(first), docs, size, percent), "near-links")
+    led = stored(close(members.join(leaders, "band").where("id <> leader").select(
+        F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))), "near-pairs")
+    led_sets = _sets_of(led.select(F.explode(F.array("a", "b")).alias("id")), docs, size)
+    links = stored(_confirmed(led, led_sets, percent), "near-links")
     groups = stored(connected(links), "near-groups")
-
-    # Members outside their leader's component meet the rest of the bucket.
-    labelled = stored(members.join(groups, F.col("id") == F.col("node"), "left").select(
-        "band", "id", F.coalesce("component", "id").alias("component")), "near-labelled")
-    led = labelled.join(leaders, "band")
-    home = led.where("id = leader").select("band", F.col("component").alias("home"))
-    outside = labelled.join(home, "band").where("component <> home")
-    outside = outside.select("band", F.col("id").alias("a"), F.col("component").alias("group_a")).join(
-        signatures.withColumnRenamed("id", "a"), "a").alias("l")
-    inside = labelled.join(outside.select("band").distinct(), "band", "left_semi").join(signatures, "id").alias("r")
-    second = outside.join(inside, (F.col("l.band") == F.col("r.band")) & (F.col("group_a") != F.col("component"))
-                          & _similar("l", "r", percent)).select(
-        F.least("a", "r.id").alias("a"), F.greatest("a", "r.id").alias("b"))
-    tested = stored(first.distinct(), "near-tested")
-    more = stored(_confirmed(second.distinct().join(tested, ["a", "b"], "left_anti"), docs, size, percent), "near-links")
+    more = _links_between(members, leaders, groups, signatures, docs, size, percent)
     if not more.isEmpty():
         groups = stored(connected(links.unionByName(more)), "near-groups")
 
