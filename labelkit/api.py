@@ -32,7 +32,7 @@ def read_corpus(spark: SparkSession, path: str, schema: T.StructType | None = No
     if fmt == "csv":
         if schema is None:
             raise ValueError("a CSV export needs a declared schema")
-        df, _ = CSV.read_csv(spark, path, schema)
+        df = CSV.read_strict(spark, path, schema)
     else:
         df = spark.read.schema(schema).parquet(path) if schema is not None else spark.read.parquet(path)
     return df if id_col in df.columns else CSV.number_in_file_order(df, id_col)
@@ -61,10 +61,8 @@ def read_split(spark: SparkSession, path: str, split_name: str | None = None, te
             df = df.where(F.col("split") == split_name)
         return df.select(id_col, text_col, label_col)
     from labelkit.plans.dataset import read_split as read_csv_split
-    schema = T.StructType([T.StructField(id_col, T.LongType()), T.StructField(text_col, T.StringType()),
-                           T.StructField(label_col, T.StringType())])
     file = f"{path}/{split_name}.csv" if split_name else path
-    return read_csv_split(spark, file, n_labels, schema)
+    return read_csv_split(spark, file, n_labels, id_col, text_col, label_col)
 
 
 def save_model(weights: DataFrame, path: str, codes: list[str] = CODES, settings: dict | None = None) -> None:

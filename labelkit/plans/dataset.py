@@ -36,8 +36,7 @@ SPLIT_COLUMNS = ([ID_COL, "Title", TEXT_COL, "meshMajor", "pmid", "meshid", LABE
 def read_export(spark: SparkSession, path: str, source_format: str = "parquet") -> DataFrame:
     """The raw export with the declared corpus schema."""
     if source_format == "csv":
-        rows, _ = CSV.read_csv(spark, path, tables.CORPUS_SCHEMA)
-        return rows
+        return CSV.read_strict(spark, path, tables.CORPUS_SCHEMA)
     data = spark.read.schema(tables.CORPUS_SCHEMA).parquet(path)
     return data.select(*[F.col(f.name) for f in tables.CORPUS_SCHEMA.fields])
 
@@ -86,7 +85,8 @@ def prepare(corpus: DataFrame, out_dir: str, val_pct=0.10, tst_pct=0.05, seed: i
 
 
 def prepare_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                    export_path: str | None = None, source_format: str = "parquet") -> DataFrame:
+                    export_path: str | None = None, source_format: str = "parquet",
+                    val_pct: float = 0.10, tst_pct: float = 0.05, seed: int = 42) -> DataFrame:
     """Deduplicated, label-encoded train / val / tst splits of ``abstracts``, written as tables.
 
     ``export_path`` and ``source_format`` read the corpus from another export
@@ -94,27 +94,18 @@ def prepare_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     out_dir = out_dir or scratch_path(spark, "prepared")
     corpus = read_export(spark, export_path or tables.table_path(data_dir, "abstracts"), source_format)
-    return prepare(corpus, out_dir)
+    return prepare(corpus, out_dir, val_pct, tst_pct, seed)
 
 
-SPLIT_FILE_SCHEMA = T.StructType([
-    T.StructField(ID_COL, T.LongType()),
-    T.StructField(TEXT_COL, T.StringType()),
-    T.StructField("labels", T.StringType()),
-])
-
-
-def read_split(spark: SparkSession, path: str, n_labels: int = len(CODES),
-               schema: T.StructType = SPLIT_FILE_SCHEMA) -> DataFrame:
+def read_split(spark: SparkSession, path: str, n_labels: int = len(CODES), id_col: str = ID_COL,
+               text_col: str = TEXT_COL, label_col: str = "labels") -> DataFrame:
     """A prepared split file as ``(row_id, abstractText, labels array<int>)``.
 
-    The job fails on a record that does not fit the schema or a malformed
-    label vector.
+    Columns are found by the names in the header; others are not returned.
+    The job fails on a record that does not fit or a malformed label vector.
     """
-    raw = CSV.reader(spark, schema).csv(path)
-    bad = F.col(CSV.CORRUPT_COL).isNotNull()
-    checked = raw.select(
-        F.when(bad, F.raise_error(F.concat(F.lit("record does not fit the split schema: "),
-                                           F.col(CSV.CORRUPT_COL)))).alias("_check"),
-        ID_COL, TEXT_COL, VF.parse_vector("labels", n_labels).alias("labels"))
-    return checked.drop("_check")
+    header = spark.read.option("header", True).option("multiLine", True).option("quote", '"').option(
+        "escape", '"').csv(path).columns
+    schema = T.StructType([T.StructField(name, T.LongType() if name == id_col else T.StringType()) for name in header])
+    rows = CSV.read_strict(spark, path, schema)
+    return rows.select(id_col, text_col, VF.parse_vector(label_col, n_labels).alias(label_col))

@@ -23,7 +23,9 @@ def train_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = N
                      steps_per_epoch: int = 2, lr: float = 0.3, seed: int = 1) -> DataFrame:
     """Fit a 15-label head on the train split; save every epoch; return the history table."""
     out_dir = out_dir or scratch_path(spark, "train_classifier")
-    rows = split_rows(spark, data_dir, columns=[ID_COL, TEXT_COL]).where(F.col(TEXT_COL).isNotNull())
+    # A null text has no words: like an empty one, it is scored by the bias alone.
+    rows = split_rows(spark, data_dir, columns=[ID_COL, TEXT_COL]).withColumn(
+        TEXT_COL, F.coalesce(TEXT_COL, F.lit("")))
     rows.write.partitionBy("split").parquet(f"{out_dir}/splits")
     rows = spark.read.parquet(f"{out_dir}/splits")
     train = rows.where(F.col("split") == "train")

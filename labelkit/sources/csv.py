@@ -58,6 +58,14 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> tuple[Data
     return rows, rejects
 
 
+def read_strict(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All records of a CSV export; the job fails on one that does not fit ``schema``."""
+    raw = reader(spark, schema).csv(path)
+    misfit = F.raise_error(F.concat(F.lit("record does not fit the schema: "), F.col(CORRUPT_COL)))
+    # In a filter, as Spark leaves out columns that nothing reads.
+    return raw.where(F.when(F.col(CORRUPT_COL).isNull(), True).otherwise(misfit.cast("boolean"))).drop(CORRUPT_COL)
+
+
 def ingest_csv(spark: SparkSession, path: str, schema: T.StructType, table_path: str,
                rejects_path: str) -> tuple[DataFrame, int]:
     """Read a CSV export with a declared schema and store it as Parquet.

@@ -5,13 +5,9 @@ job reads them with a declared schema, keeps its progress in a checkpoint
 folder (so a stopped query resumes where it left off, with no loss and no
 repeats) and removes redelivered copies of a request.
 
-Copies of a request are identical rows, so they share ``received_at``. The
-dedup therefore runs within an event-time watermark on ``received_at``: its
-state for a request id is kept until the watermark passes, which bounds the
-state instead of remembering every id forever. Arrival time, not send time,
-drives the watermark, so a request sent hours before it arrived is processed
-like any other; with files landing in arrival order no new request is ever
-behind the watermark.
+A request counts once however late it or a copy of it lands, so the ids seen so
+far stay in the query's state. Keep that state in RocksDB (see
+``labelkit.session``), which holds it on disk instead of in executor memory.
 
 By default jobs run with ``availableNow``: each run processes everything that
 has landed and stops; running again later continues from the checkpoint.
@@ -31,7 +27,6 @@ from labelkit.operators import linear as LN
 from labelkit.operators import metrics as M
 from labelkit.sources.tables import REQUEST_SCHEMA
 
-DEDUP_DELAY = "1 hour"
 STATUSES = ["ok", "empty_input"]
 
 
@@ -42,10 +37,9 @@ def request_stream(spark: SparkSession, landing: str, files_per_batch: int | Non
     return reader.parquet(landing)
 
 
-def distinct_requests(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
+def distinct_requests(stream: DataFrame) -> DataFrame:
     """One row per request id across micro-batches and restarts."""
-    return (stream.withWatermark("received_at", delay)
-            .dropDuplicatesWithinWatermark(["request_id"]))
+    return stream.dropDuplicates(["request_id"])
 
 
 def _start(writer, processing_time: str | None) -> StreamingQuery:
@@ -59,17 +53,17 @@ def _start(writer, processing_time: str | None) -> StreamingQuery:
 
 
 def ingest_requests(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                    files_per_batch: int | None = None, delay: str = DEDUP_DELAY,
+                    files_per_batch: int | None = None,
                     processing_time: str | None = None) -> StreamingQuery:
     """Land the request log in a Parquet table, each request id once (file sink, exactly once)."""
-    rows = distinct_requests(request_stream(spark, landing, files_per_batch), delay)
+    rows = distinct_requests(request_stream(spark, landing, files_per_batch))
     writer = (rows.writeStream.format("parquet").outputMode("append")
               .option("path", table).option("checkpointLocation", checkpoint))
     return _start(writer, processing_time)
 
 
 def serve_requests(spark: SparkSession, landing: str, weights_wide: DataFrame, table: str, checkpoint: str,
-                   files_per_batch: int | None = None, delay: str = DEDUP_DELAY,
+                   files_per_batch: int | None = None,
                    processing_time: str | None = None) -> StreamingQuery:
     """Classify each request once and append the result to a Parquet table (file sink, exactly once).
 
@@ -79,7 +73,7 @@ def serve_requests(spark: SparkSession, landing: str, weights_wide: DataFrame, t
     state is needed; results equal the batch job's up to float rounding.
     """
     score = LN.map_only_scorer(weights_wide)
-    rows = distinct_requests(request_stream(spark, landing, files_per_batch), delay)
+    rows = distinct_requests(request_stream(spark, landing, files_per_batch))
     status = LN.status("texts")
     scored = rows.select("request_id", status.alias("status"),
                          F.when(status == "ok", score(F.col("texts"))).alias("logits"))
@@ -109,10 +103,10 @@ def latest_snapshot(spark: SparkSession, table: str) -> DataFrame:
 
 
 def count_statuses(spark: SparkSession, landing: str, table: str, checkpoint: str,
-                   files_per_batch: int | None = None, delay: str = DEDUP_DELAY,
+                   files_per_batch: int | None = None,
                    processing_time: str | None = None) -> StreamingQuery:
     """Running count of classified and rejected requests, kept in the query's state store."""
-    rows = distinct_requests(request_stream(spark, landing, files_per_batch), delay)
+    rows = distinct_requests(request_stream(spark, landing, files_per_batch))
     counts = rows.select(LN.status("texts").alias("status")).groupBy("status").agg(
         F.count(F.lit(1)).alias("n_requests"))
     writer = (counts.writeStream.outputMode("complete").foreachBatch(_append_snapshot(table))
@@ -122,10 +116,10 @@ def count_statuses(spark: SparkSession, landing: str, table: str, checkpoint: st
 
 def count_predicted_labels(spark: SparkSession, landing: str, weights_wide: DataFrame, table: str,
                            checkpoint: str, files_per_batch: int | None = None,
-                           delay: str = DEDUP_DELAY, processing_time: str | None = None) -> StreamingQuery:
+                           processing_time: str | None = None) -> StreamingQuery:
     """Running count, per label, of requests predicted to carry it, kept in the state store."""
     score = LN.map_only_scorer(weights_wide)
-    rows = distinct_requests(request_stream(spark, landing, files_per_batch), delay)
+    rows = distinct_requests(request_stream(spark, landing, files_per_batch))
     ok = rows.where(LN.status("texts") == "ok").select(score(F.col("texts")).alias("logits"))
     flags = ok.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("code"), (F.element_at("logits", i + 1) > 0).cast("int").alias("hit"))

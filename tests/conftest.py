@@ -6,15 +6,18 @@
 
 from __future__ import annotations
 
-import math
 import os
+import sys
 import tempfile
 
 import pytest
 
+HERE = os.path.dirname(os.path.abspath(__file__))
+for folder in (HERE, os.path.dirname(HERE)):
+    if folder not in sys.path:
+        sys.path.insert(0, folder)
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from frames import data_root
 
 
 @pytest.fixture(scope="session")
@@ -48,50 +51,3 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     return os.path.join(data_root(), "odd")
-
-
-TABLES = ["abstracts", "predict_requests", "encoder_scores", "head_weights", "wordpiece_vocab"]
-
-
-def duck(data_dir: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = os.path.join(data_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    import datetime
-
-    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
-        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6) + 0.0
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    return v
-
-
-def rows_of_spark(df) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
-
-
-def rows_of_duck(con, sql: str) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in con.sql(sql).fetchall()), key=repr)
-
-
-def assert_same(df, data_dir: str, sql: str):
-    got = rows_of_spark(df)
-    want = rows_of_duck(duck(data_dir), sql)
-    assert len(got) == len(want), (len(got), len(want), got[:5], want[:5])
-    for g, w in zip(got, want):
-        assert g == w, (g, w)

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root, rows_of_spark
+from frames import data_root, rows_of_spark
 from fixtures import write_corpus
 from labelkit import api
 from labelkit.sources import tables

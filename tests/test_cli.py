@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import data_root
+from frames import data_root
 from labelkit.__main__ import main, parse_args, resolve
 
 

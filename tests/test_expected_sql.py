@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import assert_same, data_root
+from frames import assert_same, data_root
 from labelkit.plans import corpus, evaluation, labels, lengths, linear, requests, splits
 
 CASES = [

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from frames import data_root
 from labelkit.plans import corpus, dataset, lengths, splits, tokens
 from labelkit.plans.common import kept_texts, used_rows
 from labelkit.sources import tables

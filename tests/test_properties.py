@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root, rows_of_spark
+from frames import data_root, rows_of_spark
 from labelkit.operators import dedup, ranking
 from labelkit.operators import split as SP
 from labelkit.plans.common import used_rows

@@ -56,7 +56,7 @@ def test_stream_restart_equals_batch(spark, tmp_path):
 def test_map_only_scorer_matches_join_scorer(spark):
     import os
 
-    from conftest import data_root
+    from frames import data_root
     from labelkit.plans.linear import epoch_weights
     from labelkit.sources import tables
     d = os.path.join(data_root(), "sf0.01")

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from frames import data_root
 
 
 @pytest.fixture(scope="module")
