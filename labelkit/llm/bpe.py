@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from labelkit.llm.words import TextBlock, blocks
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 OTHER, LETTER, NUMBER, SPACE = range(4)
 NO_PAIR = np.int32(np.iinfo(np.int32).max)
 
