@@ -4,9 +4,10 @@ The model file must take ``input_ids`` and ``attention_mask`` (int64,
 ``[batch, max_length]``) and return K logits per text as its first output.
 Texts are encoded with the WordPiece operator (ids and mask built on the
 JVM), then a map-only pandas UDF runs the model on each Arrow batch with
-ONNX Runtime. Each task loads the model once from ``model_path``, which must
-be readable from every executor (shared storage), and runs it single-threaded
-because Spark already runs one task per core.
+ONNX Runtime. The model is given as the content of its file, which travels with
+the tasks, or as a path that every executor can read (shared storage). Each task
+loads it once and runs it single-threaded because Spark already runs one task
+per core.
 """
 
 from __future__ import annotations
@@ -22,16 +23,16 @@ from pyspark.sql import types as T
 from labelkit.operators.tokens import WordPiece
 
 
-def _session(model_path: str):
+def _session(model: str | bytes):
     import onnxruntime as ort
 
     options = ort.SessionOptions()
     options.intra_op_num_threads = 1
     options.inter_op_num_threads = 1
-    return ort.InferenceSession(model_path, sess_options=options, providers=["CPUExecutionProvider"])
+    return ort.InferenceSession(model, sess_options=options, providers=["CPUExecutionProvider"])
 
 
-def encoder_logits(df: DataFrame, id_col: str, text_col: str, vocab_table: DataFrame, model_path: str,
+def encoder_logits(df: DataFrame, id_col: str, text_col: str, vocab_table: DataFrame, model: str | bytes,
                    max_length: int = 100) -> DataFrame:
     """``(id, logits)``: the encoder's logits for every row with a text."""
     wp = WordPiece(vocab_table)
@@ -41,7 +42,7 @@ def encoder_logits(df: DataFrame, id_col: str, text_col: str, vocab_table: DataF
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def run(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        session = _session(model_path)
+        session = _session(model)
         first_output = session.get_outputs()[0].name
         for id_batch, mask_batch in batches:
             feed = {"input_ids": np.stack(id_batch.to_numpy()).astype(np.int64),

@@ -58,8 +58,13 @@ def truncation_share(spark: SparkSession, data_dir: str, max_length: int = 100)
 
 
 
-def encoder_inference(spark: SparkSession, data_dir: str, model_path: str, max_length: int = 100) -> DataFrame:
-    """Logits of a user's exported encoder (ONNX) for every kept abstract with a text."""
+def encoder_inference(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                      max_length: int = 100) -> DataFrame:
+    """Logits of a user's exported encoder (ONNX) for every kept abstract with a text.
+
+    Without ``model_path`` the model is the first row of the table ``encoder_model``.
+    """
     from labelkit.operators import encoder
+    model = model_path or bytes(tables.read_table(spark, data_dir, "encoder_model").orderBy("model_id").first().content)
     return encoder.encoder_logits(kept_texts(spark, data_dir), ID_COL, TEXT_COL,
-                                  tables.wordpiece_vocab(spark, data_dir), model_path, max_length)
+                                  tables.wordpiece_vocab(spark, data_dir), model, max_length)
