@@ -99,20 +99,25 @@ def assign_by_quota(df: DataFrame, id_col: str, labels_col: str, seed: int,
     """Add ``split``: within each label vector, rank rows by seeded hash and cut at cumulative quotas.
 
     ``tiers`` lists ``(name, quotas)`` from the first cut to the last; quotas are
-    cumulative (each includes the earlier tiers' rows).
+    cumulative (each includes the earlier tiers' rows). Only ids and label
+    vectors are ranked: the last row before each cut becomes a small table that
+    every row is compared with, so other columns such as texts are not moved.
     """
     spark = df.sparkSession
     keys = sorted(set().union(*[q.keys() for _, q in tiers])) if tiers else []
     schema = f"{labels_col} array<int>, " + ", ".join(f"_q{i} bigint" for i in range(len(tiers)))
     table = spark.createDataFrame(
         [(list(s), *[int(q.get(s, 0)) for _, q in tiers]) for s in keys], schema)
-    ranked = ranking.seeded_positions(df, id_col, seed, [labels_col], name="_rank")
-    # The quota table has at most one row per label vector (bounded above).
-    joined = ranked.join(F.broadcast(table), labels_col, "left")
+    key = F.struct(ranking.seeded_hash(seed, id_col).alias("hash"), F.col(id_col).alias("id"))
+    ranked = ranking.seeded_positions(df.select(id_col, labels_col), id_col, seed, [labels_col], name="_rank")
+    # Both small tables have at most one row per label vector (bounded above).
+    cuts = ranked.join(F.broadcast(table), labels_col).groupBy(labels_col).agg(
+        *[F.max(F.when(F.col("_rank") < F.col(f"_q{i}"), key)).alias(f"_cut{i}") for i in range(len(tiers))])
+    joined = df.join(F.broadcast(cuts), labels_col, "left")
     split = F.lit(default)
     for i in reversed(range(len(tiers))):
-        split = F.when(F.col("_rank") < F.coalesce(F.col(f"_q{i}"), F.lit(0)), F.lit(tiers[i][0])).otherwise(split)
-    return joined.withColumn("split", split).drop("_rank", *[f"_q{i}" for i in range(len(tiers))])
+        split = F.when(key <= F.col(f"_cut{i}"), F.lit(tiers[i][0])).otherwise(split)
+    return joined.select(*df.columns, split.alias("split"))
 
 
 def stratified_holdout(df: DataFrame, id_col: str, labels_col: str, test_size, seed: int) -> DataFrame:
@@ -129,7 +134,7 @@ def stratified_holdout(df: DataFrame, id_col: str, labels_col: str, test_size, s
 def three_way_split(df: DataFrame, id_col: str, labels_col: str, val_pct, tst_pct, seed: int) -> DataFrame:
     """Add ``split`` in train / val / tst: hold out ``val + tst``, then give ``tst / (val + tst)`` of it to tst."""
     val, tst = as_fraction(val_pct), as_fraction(tst_pct)
-    check_fractions(val, tst)
+    check_fractions(val, tst, val + tst)
     sets = labelset_counts(df, labels_col)
     n = sum(sets.values())
     held = holdout_quotas(sets, val + tst, math.ceil((val + tst) * n))

@@ -15,7 +15,8 @@ Every step is a Spark job over the sparse feature table:
 4. AdamW update of every term's weights and moments (a join on the term).
 
 The bias is the weight of the empty term, a feature equal to 1 on every row,
-so its gradient comes out of the same per-term sums. The parameter table is
+so its gradient comes out of the same per-term sums; logits take it from the
+parameter table without a join, as that key would stand on every row. The parameter table is
 written to the session's checkpoint folder after each step, which cuts the
 lineage of the loop; a step is one Spark job.
 
@@ -86,8 +87,8 @@ def train(train_rows: DataFrame, id_col: str, text_col: str, labels_col: str = "
     should be a stored table), and a mini-batch is a filter on a seeded hash
     of the row, so the per-row sums and joins of a step do not move the
     features; a step shuffles only the batch residuals and the per-term
-    partial gradient sums. Residuals and parameters are checkpointed every
-    step, which cuts the lineage of the loop.
+    partial gradient sums. Parameters are checkpointed every step, which cuts
+    the lineage of the loop.
     """
     from pyspark import StorageLevel
 
@@ -109,9 +110,8 @@ def train(train_rows: DataFrame, id_col: str, text_col: str, labels_col: str = "
         held += [val_x, val_y]
         val = (val_x, val_y)
     try:
-        for epoch, params in _steps(x, rows, id_col, epochs, steps_per_epoch, lr, seed, betas, eps,
+        for epoch, params, weights in _steps(x, rows, id_col, epochs, steps_per_epoch, lr, seed, betas, eps,
                                     weight_decay, k, broadcast_limit, parts):
-            weights = params.select("term", "w")
             train_summary = feature_summary(x, rows, weights, id_col, k)
             val_summary = feature_summary(val[0], val[1], weights, id_col, k) if val else None
             yield epoch, head_rows(params, idf, epoch), train_summary, val_summary
@@ -120,19 +120,25 @@ def train(train_rows: DataFrame, id_col: str, text_col: str, labels_col: str = "
             frame.unpersist()
 
 
+def _logits(x: DataFrame, rows: DataFrame, weights: DataFrame, id_col: str, k: int) -> DataFrame:
+    """``rows`` with their ``logits``. The bias, which every row has, is added after the join on the term."""
+    bias = weights.where("term = ''").first()["w"]
+    sums = (x.where("term <> ''").join(weights, "term")
+            .groupBy(id_col).agg(*[F.sum(F.col("x") * F.element_at("w", i + 1)).alias(f"s{i}") for i in range(k)]))
+    shift = F.lit([float(b) for b in bias])
+    return rows.join(sums, id_col, "left").select(*rows.columns, F.array(*[
+        F.coalesce(F.col(f"s{i}"), F.lit(0.0)) + F.element_at(shift, i + 1) for i in range(k)]).alias("logits"))
+
+
 def feature_summary(x: DataFrame, rows: DataFrame, weights: DataFrame, id_col: str, k: int = len(CODES)):
     """Rows, mean loss and macro metrics of ``sum_w x * theta`` (bias included) against the labels."""
-    sums = (x.join(weights, "term")
-            .groupBy(id_col).agg(*[F.sum(F.col("x") * F.element_at("w", i + 1)).alias(f"s{i}") for i in range(k)]))
-    logits = F.array(*[F.coalesce(F.col(f"s{i}"), F.lit(0.0)) for i in range(k)])
-    scored = rows.join(sums, id_col, "left").select(F.lit(0).alias("_g"), logits.alias("logits"),
-                                                    F.col("y").alias("labels"))
+    scored = _logits(x, rows, weights, id_col, k).select(F.lit(0).alias("_g"), "logits", F.col("y").alias("labels"))
     return M.summary(scored, ["_g"], k=k).drop("_g").first()
 
 
 def _steps(x, rows, id_col, epochs, steps_per_epoch, lr, seed, betas, eps, weight_decay, k,
            broadcast_limit, parts):
-    """Yield ``(epoch, params)``; every step is one Spark job that writes the new parameters."""
+    """Yield ``(epoch, params, weights)``; every step is one Spark job that writes the new parameters."""
     n = rows.count()
     prevalence = rows.agg(*[F.avg(F.element_at("y", i + 1)).alias(f"p{i}") for i in range(k)]).first()
     start = []
@@ -147,6 +153,11 @@ def _steps(x, rows, id_col, epochs, steps_per_epoch, lr, seed, betas, eps, weigh
     n_terms = params.count()
     b1, b2 = betas
 
+    def weights_of(params):
+        # The parameter table has one row per training term; broadcast it only below the limit.
+        weights = params.select("term", "w")
+        return F.broadcast(weights) if n_terms <= broadcast_limit else weights
+
     def batch_of(epoch):
         return F.pmod(ranking.seeded_hash(seed, F.lit(epoch), id_col), F.lit(steps_per_epoch))
 
@@ -163,14 +174,11 @@ def _steps(x, rows, id_col, epochs, steps_per_epoch, lr, seed, betas, eps, weigh
             step += 1
             in_batch = batch_of(epoch) == s
             xs = x.where(in_batch)
-            weights = params.select("term", "w")
-            # The parameter table has one row per training term; broadcast it only below the limit.
-            weights = F.broadcast(weights) if n_terms <= broadcast_limit else weights
-            z = (xs.join(weights, "term")
-                 .groupBy(id_col).agg(*[F.sum(F.col("x") * F.element_at("w", i + 1)).alias(f"s{i}")
-                                        for i in range(k)]))
-            resid = rows.where(in_batch).join(z, id_col).select(id_col, F.array(*[
-                F.lit(1.0) / (1 + F.exp(-F.col(f"s{i}"))) - F.element_at("y", i + 1) for i in range(k)]).alias("r"))
+            weights = weights_of(params)
+            scored = _logits(xs, rows.where(in_batch), weights, id_col, k)
+            resid = scored.select(id_col, F.array(*[
+                F.lit(1.0) / (1 + F.exp(-F.element_at("logits", i + 1))) - F.element_at("y", i + 1)
+                for i in range(k)]).alias("r"))
             grads = (xs.join(resid, id_col)
                      .groupBy("term").agg(F.array(*[F.sum(F.col("x") * F.element_at("r", i + 1)) / n_b
                                                     for i in range(k)]).alias("g")))
@@ -188,7 +196,7 @@ def _steps(x, rows, id_col, epochs, steps_per_epoch, lr, seed, betas, eps, weigh
                            - lr * (wm["m"] / c1) / (F.sqrt(v / c2) + eps)).alias("w"),
                 "m", "v")
             params = updated.checkpoint()
-        yield epoch, params
+        yield epoch, params, weights_of(params)
 
 
 def score_head(rows: DataFrame, id_col: str, text_col: str, head: DataFrame, k: int = len(CODES),

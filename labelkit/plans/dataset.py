@@ -54,7 +54,7 @@ def prepare(corpus: DataFrame, out_dir: str, val_pct=0.10, tst_pct=0.05, seed: i
     """Write the prepared dataset under ``out_dir`` and return the split table."""
     spark = corpus.sparkSession
     val, tst = SP.as_fraction(val_pct), SP.as_fraction(tst_pct)
-    SP.check_fractions(val, tst)
+    SP.check_fractions(val, tst, val + tst)
     kept = dedup.keep_first(corpus, TEXT_COL, ID_COL)
     parsed = L.with_codes(kept, LABEL_LIST_COL, CODES, valid_only=False, keep_items=True)
     # Materialize the deduplicated rows once; every later step reads this table.

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelkit.constants import CODES, ID_COL, LABEL_LIST_COL
+from labelkit.operators import curves
 from labelkit.operators import labels as L
 from labelkit.operators import metrics as M
 from labelkit.plans.oracle_sql import KEPT_CTE, PARSED_CTE, USED_CTE
@@ -51,7 +52,10 @@ def bce_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_mean_loss(spark: SparkSession, data_dir: str, batch_size: int = 2) -> DataFrame:
     """Per epoch: the mean of per-batch mean losses over consecutive batches in row_id order."""
-    return M.batch_mean_loss(scored_rows(spark, data_dir), ["epoch"], ID_COL, batch_size)
+    checkpoint_root(spark)
+    # Batches need the losses twice (counts, then positions); storing them joins the tables once.
+    losses = scored_rows(spark, data_dir).select("epoch", ID_COL, M.row_loss("logits", "labels").alias("loss")).checkpoint()
+    return M.batch_mean_of_losses(losses, ["epoch"], ID_COL, batch_size)
 
 
 def per_label_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +85,8 @@ def epoch_history(spark: SparkSession, data_dir: str, batch_size: int = 2) -> Da
 
 def best_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checkpoint epoch with the highest validation macro F1, ties to the earlier epoch."""
-    history = epoch_history(spark, data_dir)
-    return M.best_row(history, "val_f1", "epoch").select("epoch", "val_f1")
+    scores = M.macro(M.confusion(scored_rows(spark, data_dir), ["epoch"]), ["epoch"])
+    return M.best_row(scores, "f1", "epoch").select("epoch", F.col("f1").alias("val_f1"))
 
 
 def evaluate_checkpoint(spark: SparkSession, data_dir: str, epoch: int = 2) -> DataFrame:
@@ -96,6 +100,35 @@ def evaluate_checkpoint(spark: SparkSession, data_dir: str, epoch: int = 2) -> D
                                                "precision", "recall", "f1")
 
 
+def extended_epoch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per epoch: micro F1, share of rows with all labels right, share of wrong labels and mean AUROC."""
+    checkpoint_root(spark)
+    rows = scored_rows(spark, data_dir).select("epoch", "logits", "labels").checkpoint()
+    k = len(CODES)
+    wrong = F.size(F.filter(F.arrays_zip(M.predicted_vector("logits").alias("p"), F.col("labels").alias("y")),
+                            lambda x: x["p"] != x["y"]))
+    exact = rows.select("epoch", wrong.alias("wrong")).groupBy("epoch").agg(
+        F.count("*").alias("n_rows"), F.avg((F.col("wrong") == 0).cast("int")).alias("exact_match"),
+        (F.sum("wrong") / (F.count("*") * k)).alias("hamming_loss"))
+    tp, missed = F.sum("tp"), F.sum(F.col("fp") + F.col("fn"))
+    micro = M.confusion(rows, ["epoch"]).groupBy("epoch").agg(
+        F.coalesce(F.try_divide(2.0 * tp, 2.0 * tp + missed), F.lit(0.0)).alias("micro_f1"))
+    ranked = curves.auroc(curves.threshold_counts(rows, ["epoch"]), ["epoch"])
+    return exact.join(micro, "epoch").join(ranked, "epoch", "left").select(
+        "epoch", "n_rows", "micro_f1", "exact_match", "hamming_loss", "macro_auroc")
+
+
+def tune_label_thresholds(spark: SparkSession, data_dir: str, epoch: int = 5) -> DataFrame:
+    """Per code, the logit threshold with the best F1 at one epoch, beside the F1 of threshold 0."""
+    checkpoint_root(spark)
+    rows = scored_rows(spark, data_dir, epoch).select("logits", "labels").checkpoint()
+    best = curves.best_thresholds(curves.threshold_counts(rows, []), [])
+    default = M.confusion(rows, []).select("code", (F.col("tp") + F.col("fn")).alias("positives"), "f1")
+    return default.join(best, "code", "left").select(
+        "code", "positives", "threshold", F.coalesce("best_f1", F.lit(0.0)).alias("best_f1"),
+        F.col("f1").alias("default_f1"))
+
+
 _SCORED_SQL = r"""
 WITH """ + KEPT_CTE.replace(
     "QUALIFY row_number() OVER (PARTITION BY abstractText ORDER BY row_id) = 1", "") + "," + PARSED_CTE + "," \

@@ -11,6 +11,7 @@ from labelkit.operators import stats as S
 from labelkit.plans.common import kept_texts
 from labelkit.plans.corpus import CORPUS_WORD_RE
 from labelkit.plans.oracle_sql import KEPT_CTE
+from labelkit.session import checkpoint_root
 from labelkit.sources import tables
 
 PERCENTILES = [50, 75, 90, 95, 99, 100]
@@ -90,29 +91,35 @@ def approx_length_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
                                 PERCENTILES)
 
 
-def term_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Document frequency, occurrences and inverse document frequency of every letter word.
 
-    Words of a row are counted per row first (map-side, since a row's words
-    never leave its partition), then per word with partial aggregation, so a
-    very common word costs one row per partition in the second shuffle. The
-    per-row counts are materialized once: the row count and the per-word
-    sums both read them, so the corpus is deduplicated once.
-    """
-    from labelkit.session import checkpoint_root
+def _term_frequencies(texts: DataFrame) -> DataFrame:
+    """``term``, ``df``, ``tf`` and ``idf`` of every letter word in the texts.
 
-    texts = kept_texts(spark, data_dir)
-    # explode_outer keeps rows without letter words (term null) so they count in n.
-    words = texts.select(ID_COL, F.explode_outer(TF.letter_words(TEXT_COL)).alias("term"))
-    checkpoint_root(spark)
-    per_row = words.groupBy(ID_COL, "term").agg(F.count(F.lit(1)).alias("_tf")).checkpoint()
-    n_rows = per_row.select(F.count_distinct(ID_COL)).scalar()
-    per_term = (per_row.where(F.col("term").isNotNull())
-                .groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("_tf").alias("tf")))
+    Every text yields each of its distinct words once for the document count
+    and each occurrence once for the total; both are summed per word in one
+    partial aggregation, so a very common word costs one row per partition in
+    the shuffle. A null word per text counts the texts. Only the word table is
+    stored, which the number of texts is then read from.
+    """
+    words = TF.letter_words(TEXT_COL)
+    in_text = F.concat(F.array_distinct(words), F.array(F.lit(None).cast("string")))
+    found = texts.select(F.inline(F.array(F.struct(in_text.alias("terms"), F.lit(1).alias("df"), F.lit(0).alias("tf")),
+                                          F.struct(words.alias("terms"), F.lit(0).alias("df"), F.lit(1).alias("tf")))))
+    checkpoint_root(texts.sparkSession)
+    per_term = (found.select(F.explode("terms").alias("term"), "df", "tf")
+                .groupBy("term").agg(F.sum("df").alias("df"), F.sum("tf").alias("tf")).checkpoint())
+    counted = per_term.where(F.col("term").isNull()).first()
+    n_rows = counted["df"] if counted else 0
+    per_term = per_term.where(F.col("term").isNotNull())
     return per_term.select("term", F.col("df").cast("bigint"), F.col("tf").cast("bigint"),
                            F.log((n_rows + 1) / (F.col("df") + 1)).alias("idf"))
 
 
+def term_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Document frequency, occurrences and inverse document frequency of every letter word."""
+    return _term_frequencies(kept_texts(spark, data_dir))
+
+
 TERM_DOCUMENT_FREQUENCY_SQL = "WITH " + KEPT_CTE + r""",
 texts AS (SELECT row_id, abstractText FROM kept WHERE abstractText IS NOT NULL),
 w AS (SELECT row_id, unnest(regexp_extract_all(abstractText, '(\p{L}+)', 1)) AS term FROM texts),
@@ -121,3 +128,15 @@ SELECT term, CAST(count(*) AS BIGINT) AS df, CAST(sum(tf) AS BIGINT) AS tf,
        ln(((SELECT count(*) FROM texts) + 1) / (count(*) + 1)) AS idf
 FROM per_row GROUP BY term
 """
+
+
+def tfidf_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every kept text as its distinct words in order and their TF-IDF weights; no words give empty arrays."""
+    checkpoint_root(spark)
+    texts = kept_texts(spark, data_dir).checkpoint()
+    counts = texts.select(ID_COL, F.explode_outer(TF.letter_words(TEXT_COL)).alias("term")).groupBy(
+        ID_COL, "term").agg(F.count("*").alias("n"))
+    weighed = counts.join(_term_frequencies(texts).select("term", "idf"), "term", "left")
+    entry = F.when(F.col("term").isNotNull(), F.struct("term", (F.col("n") * F.col("idf")).alias("weight")))
+    vectors = weighed.groupBy(ID_COL).agg(F.array_sort(F.collect_list(entry)).alias("entries"))
+    return vectors.select(ID_COL, F.col("entries.term").alias("terms"), F.col("entries.weight").alias("weights"))

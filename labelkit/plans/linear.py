@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from labelkit.constants import CODES, ID_COL, TEXT_COL
 from labelkit.operators import linear as LN
 from labelkit.operators import metrics as M
-from labelkit.plans.common import used_rows, kept_texts
+from labelkit.plans.common import kept_texts, used_rows
 from labelkit.plans.oracle_sql import USED_ROWS
-from labelkit.session import checkpoint_root, scratch_path
+from labelkit.plans.splits import split_rows
+from labelkit.session import scratch_path
 from labelkit.sources import checkpoints, tables
 
 
@@ -51,12 +52,62 @@ def linear_head_epoch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss and macro precision, recall and F1 of every saved epoch over the labelled corpus."""
     used = used_rows(spark, data_dir, [ID_COL, TEXT_COL]).where(F.col(TEXT_COL).isNotNull())
     wide = LN.wide_weights(tables.head_weights(spark, data_dir), with_epoch=True)
-    checkpoint_root(spark)
-    rows = LN.score(used, ID_COL, TEXT_COL, wide, with_epoch=True, carry=["labels"]).checkpoint()
-    loss = M.mean_loss(rows, ["epoch"])
-    scores = M.macro(M.confusion(rows, ["epoch"]), ["epoch"])
-    return loss.join(scores, "epoch").select("epoch", F.col("n_rows").cast("bigint"), "loss",
-                                             "precision", "recall", "f1")
+    return M.summary(LN.score(used, ID_COL, TEXT_COL, wide, with_epoch=True, carry=["labels"]), ["epoch"])
+
+
+def evaluate_test_split(spark: SparkSession, data_dir: str, split: str = "tst", epoch: int = 5) -> DataFrame:
+    """Macro precision, recall and F1 of a saved epoch on the test or the validation split."""
+    if split not in ("tst", "val"):
+        raise ValueError(f"split must be tst or val, not {split!r}")
+    if tables.head_weights(spark, data_dir).where(F.col("epoch") == epoch).isEmpty():
+        raise ValueError(f"no weights saved for epoch {epoch}")
+    rows = split_rows(spark, data_dir, columns=[ID_COL, TEXT_COL]).where(F.col("split") == split)
+    scored = LN.score(rows, ID_COL, TEXT_COL, epoch_weights(spark, data_dir, epoch), carry=["labels"])
+    return M.summary(scored, []).select(F.lit(split).alias("split"), F.lit(epoch).alias("epoch"),
+                                        "n_rows", "precision", "recall", "f1")
+
+
+def _answerable(requests: DataFrame) -> DataFrame:
+    """One copy of every request that has a text."""
+    return requests.where(LN.status("texts") == "ok").dropDuplicates(["request_id"])
+
+
+def checkpoint_change_report(spark: SparkSession, data_dir: str, old_epoch: int = 4, new_epoch: int = 5) -> DataFrame:
+    """Per code, how many logged requests would gain or lose it when the service changes checkpoints.
+
+    The weights of both epochs stand side by side, as twice as many labels, so
+    the requests are read and scored once.
+    """
+    k = len(CODES)
+    heads = tables.head_weights(spark, data_dir)
+    new = heads.where(F.col("epoch") == new_epoch).withColumn("label_idx", F.col("label_idx") + k)
+    both = LN.wide_weights(heads.where(F.col("epoch") == old_epoch).unionByName(new), 2 * k)
+    scored = LN.score(_answerable(tables.requests(spark, data_dir)), "request_id", "texts", both, 2 * k)
+    counts = [F.count("*").alias("n")]
+    for i in range(k):
+        before, after = F.element_at("logits", i + 1) > 0, F.element_at("logits", i + k + 1) > 0
+        counts += [F.count_if(before).alias(f"old{i}"), F.count_if(after).alias(f"new{i}"),
+                   F.count_if(after & ~before).alias(f"gained{i}"), F.count_if(before & ~after).alias(f"lost{i}")]
+    return scored.agg(*counts).select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("code"), F.col("n").alias("n_requests"),
+                 *[F.col(f"{name}{i}").alias(f"n_{name}") for name in ("old", "new", "gained", "lost")])
+        for i, c in enumerate(CODES)])))
+
+
+def label_drift_report(spark: SparkSession, data_dir: str, epoch: int = 5) -> DataFrame:
+    """Per UTC day and code: the share of requests predicted it against its share in the labelled corpus."""
+    corpus = used_rows(spark, data_dir).agg(*[
+        F.coalesce(F.avg(F.element_at("labels", i + 1)), F.lit(0.0)) for i in range(len(CODES))]).first()
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
+    requests = _answerable(tables.requests(spark, data_dir)).withColumn("day", day)
+    scored = LN.score(requests, "request_id", "texts", epoch_weights(spark, data_dir, epoch), carry=["day"])
+    daily = scored.groupBy("day").agg(F.count("*").alias("n_requests"), *[
+        F.avg((F.element_at("logits", i + 1) > 0).cast("int")).alias(f"p{i}") for i in range(len(CODES))])
+    return daily.select("day", "n_requests", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("code"), F.col(f"p{i}").alias("predicted_share"), F.lit(corpus[i]).alias("corpus_share"))
+        for i, c in enumerate(CODES)]))).select(
+        "day", "code", "n_requests", "predicted_share", "corpus_share",
+        (F.col("predicted_share") - F.col("corpus_share")).alias("drift"))
 
 
 def checkpoint_roundtrip(spark: SparkSession, data_dir: str, epoch: int = 5,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelkit.operators import linear as LN
+from labelkit.session import checkpoint_root
 from labelkit.sources import tables
 
 
@@ -18,20 +19,21 @@ def request_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
     aggregation), then grouped per client; a client sending a large share of
     the log is folded to one row per partition before the second shuffle.
     """
-    log = tables.requests(spark, data_dir)
+    checkpoint_root(spark)
+    log = tables.requests(spark, data_dir).withColumn("status", LN.status("texts"))
     per_request = log.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("_copies"), F.first("client_id").alias("client_id"),
-        F.first("texts").alias("texts"), F.first("sent_at").alias("sent_at"),
+        F.first("status").alias("status"), F.first("sent_at").alias("sent_at"),
         F.first("received_at").alias("received_at"))
     delay = F.unix_micros("received_at") - F.unix_micros("sent_at")
     per_client = per_request.groupBy("client_id").agg(
         F.count(F.lit(1)).alias("n_requests"),
         F.sum(F.col("_copies") - 1).alias("n_redelivered"),
-        F.count_if(LN.status("texts") == "empty_input").alias("n_empty_input"),
+        F.count_if(F.col("status") == "empty_input").alias("n_empty_input"),
         F.count_if(F.col("sent_at").isNull()).alias("n_without_sent_at"),
         (F.avg(delay) / 1e6).alias("mean_delay_sec"),
-        (F.max(delay) / 1e6).alias("max_delay_sec"))
-    total = per_request.select(F.count(F.lit(1))).scalar()
+        (F.max(delay) / 1e6).alias("max_delay_sec")).checkpoint()
+    total = per_client.select(F.sum("n_requests")).scalar()
     return per_client.select(
         "client_id", F.col("n_requests").cast("bigint"), F.col("n_redelivered").cast("bigint"),
         F.col("n_empty_input").cast("bigint"), F.col("n_without_sent_at").cast("bigint"),

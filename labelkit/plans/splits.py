@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelkit.constants import CODES, ID_COL
+from labelkit.constants import CODES, ID_COL, TEXT_COL
+from labelkit.functions import text as TF
 from labelkit.operators import ranking
 from labelkit.operators import split as SP
 from labelkit.plans.common import used_rows
@@ -91,3 +92,15 @@ def split_label_balance(spark: SparkSession, data_dir: str, val_pct: float = 0.1
     return long.select("split", "code", F.col("n_rows").cast("bigint"), F.col("positives").cast("bigint"),
                        F.coalesce(F.try_divide(F.col("positives").cast("double"), F.col("n_rows").cast("double")),
                                   F.lit(0.0)).alias("prevalence"))
+
+
+def split_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation and test rows whose text also stands in the train split but for case or white space.
+
+    Texts meet by the digest of their normalised form, so they are not shuffled.
+    """
+    rows = split_rows(spark, data_dir, columns=[ID_COL, TEXT_COL]).where(F.col(TEXT_COL).isNotNull()).select(
+        ID_COL, "split", F.sha2(TF.loose_form(TEXT_COL), 256).alias("form"))
+    train = rows.where("split = 'train'").groupBy("form").agg(
+        F.min(ID_COL).alias("train_row_id"), F.count("*").alias("n_train"))
+    return rows.where("split <> 'train'").join(train, "form").select(ID_COL, "split", "train_row_id", "n_train")

@@ -60,3 +60,21 @@ def test_api_history_of_saved_heads_matches(spark, trained):
     for epoch, row in history.items():
         assert rows[epoch].loss == pytest.approx(row.val_loss, abs=1e-9)
         assert rows[epoch].f1 == pytest.approx(row.val_f1, abs=1e-9)
+
+
+def test_from_the_export_to_test_metrics(spark, tmp_path):
+    import os
+
+    from frames import data_root
+    from labelkit.plans import training
+    folder, out = os.path.join(data_root(), "sf0.001"), str(tmp_path / "whole")
+    rows = {r.split: r for r in training.train_and_test(spark, folder, 0.2, 0.1, epochs=2, out_dir=out).collect()}
+    history = spark.read.parquet(f"{out}/model/history").collect()
+    best = max(history, key=lambda r: (r.val_f1, -r.epoch))
+    assert set(rows) == {"train", "val", "tst"} and {r.epoch for r in rows.values()} == {best.epoch}
+    assert rows["val"].f1 == pytest.approx(best.val_f1) and rows["val"].loss == pytest.approx(best.val_loss)
+    n = sum(r.n_rows for r in rows.values())
+    assert n == spark.read.parquet(f"{out}/prepared/splits").count()
+    assert abs(rows["val"].n_rows - 0.2 * n) <= 2 + 0.01 * n and abs(rows["tst"].n_rows - 0.1 * n) <= 2 + 0.01 * n
+    with pytest.raises(ValueError):
+        training.train_and_test(spark, folder, 0.6, 0.4, out_dir=str(tmp_path / "none"))
