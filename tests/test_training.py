@@ -63,9 +63,6 @@ def test_api_history_of_saved_heads_matches(spark, trained):
 
 
 def test_from_the_export_to_test_metrics(spark, tmp_path):
-    import os
-
-    from frames import data_root
     from labelkit.plans import training
     folder, out = os.path.join(data_root(), "sf0.001"), str(tmp_path / "whole")
     rows = {r.split: r for r in training.train_and_test(spark, folder, 0.2, 0.1, epochs=2, out_dir=out).collect()}
