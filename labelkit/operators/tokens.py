@@ -10,22 +10,20 @@ The rules are BERT's cased basic tokenizer followed by greedy WordPiece:
   in the vocabulary and then repeatedly the longest ``##`` piece matching the
   rest; if a rest matches nothing the whole word is one ``[UNK]``.
 
-Tokenization is per-row work with no Spark expression, so it runs in an
-Arrow-batched pandas UDF calling the ``tokenizers`` library's WordPiece
-model; the UDFs take an iterator of batches so each task builds its
-tokenizer once and reuses it for every batch.
-The vocabulary is a small table of fixed size; it is read once on the driver
-behind a row-count check and shipped to executors as a broadcast variable.
-Only token counts or the first ``max_length - 2`` ids leave the UDF; padding
-and masks are built with array functions on the JVM.
+Texts are cleaned and cut into words by Spark expressions. Only the search for
+the longest pieces has none; it runs in an Arrow UDF, once per distinct word of
+a batch. The vocabulary is a small table of fixed size; it is read once on the
+driver behind a row-count check and shipped to executors as a broadcast
+variable. Padding and masks are built with array functions.
 """
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +32,11 @@ from labelkit.constants import CLS, PAD, SEP, UNK
 
 MAX_VOCAB_ROWS = 1_000_000
 MAX_WORD_CHARS = 100
+REMEMBERED_WORDS = 1 << 16  # per task
+
+REMOVED = r"\uFFFD|[\p{Cc}\p{Cf}&&[^\t\n\r]]"
+PUNCTUATION = r"!-/:-@\[-`{-~\p{P}"
+WORD = rf"[{PUNCTUATION}]|[^\t\n\r\p{{Zs}}{PUNCTUATION}]+"
 
 
 def load_vocab(vocab: DataFrame) -> dict[str, int]:
@@ -44,21 +47,33 @@ def load_vocab(vocab: DataFrame) -> dict[str, int]:
     return {r["token"]: int(r["token_id"]) for r in rows}
 
 
-def build_tokenizer(vocab: dict[str, int]):
-    from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
+def split_words(text: Column) -> Column:
+    """Words and punctuation characters of a text in order; null for null."""
+    return F.regexp_extract_all(F.regexp_replace(text, REMOVED, ""), F.lit(WORD), 0)
+
 
-    tok = Tokenizer(models.WordPiece(vocab=vocab, unk_token=UNK, max_input_chars_per_word=MAX_WORD_CHARS,
-                                     continuing_subword_prefix="##"))
-    tok.normalizer = normalizers.BertNormalizer(clean_text=True, handle_chinese_chars=False,
-                                                strip_accents=False, lowercase=False)
-    tok.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
-    return tok
+def longest_pieces(word: str, vocab: dict[str, int]) -> list[int]:
+    """Ids of the longest vocabulary entries that spell a word, taken from the left."""
+    if len(word) > MAX_WORD_CHARS:
+        return [vocab[UNK]]
+    ids, rest, mark = [], word, ""
+    while rest:
+        size = next((n for n in range(len(rest), 0, -1) if mark + rest[:n] in vocab), 0)
+        if not size:
+            return [vocab[UNK]]
+        ids.append(vocab[mark + rest[:size]])
+        rest, mark = rest[size:], "##"
+    return ids
 
 
-def _tokenizer(vocab_bc):
-    # Spark runs one task per core; keep the library from starting its own threads.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return build_tokenizer(vocab_bc.value)
+def _ids_of_texts(words: pa.ListArray, find: Callable[[str], list[int]]) -> pa.ListArray:
+    """Joins the ids of each text's words; null for null."""
+    distinct = words.flatten().dictionary_encode()
+    ids = pa.array([find(word) for word in distinct.dictionary.to_pylist()], pa.list_(pa.int32())).take(distinct.indices)
+    ids_before = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False))])
+    words_before = np.concatenate([[0], np.cumsum(words.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
+    cuts = pa.array(ids_before[words_before.astype(np.int64)], pa.int32())
+    return pa.ListArray.from_arrays(cuts, ids.flatten(), mask=words.is_null())
 
 
 class WordPiece:
@@ -70,38 +85,29 @@ class WordPiece:
         for special in (PAD, UNK, CLS, SEP):
             if special not in self.vocab:
                 raise ValueError(f"vocabulary lacks {special}")
-        self._bc = spark.sparkContext.broadcast(self.vocab)
-        bc = self._bc
+        bc = spark.sparkContext.broadcast(self.vocab)
 
-        @F.pandas_udf(T.LongType())
-        def count_tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            tok = _tokenizer(bc)
-            for texts in batches:
-                encodings = tok.encode_batch(texts.fillna("").tolist(), add_special_tokens=False)
-                out = pd.Series([len(e.ids) for e in encodings], index=texts.index, dtype="Int64")
-                yield out.mask(texts.isna())
+        @F.arrow_udf(T.ArrayType(T.IntegerType()))
+        def ids_of_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            vocab = bc.value
+            find = lru_cache(REMEMBERED_WORDS)(lambda word: longest_pieces(word, vocab))
+            for words in batches:
+                yield _ids_of_texts(words, find)
 
         # Marked nondeterministic only so the optimizer never copies the call into
         # a filter pushed below a deduplication, which would tokenize texts twice.
-        self._count = count_tokens.asNondeterministic()
-
-        @F.pandas_udf(T.ArrayType(T.IntegerType()))
-        def first_ids(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-            tok = _tokenizer(bc)
-            for texts, limit in batches:
-                encodings = tok.encode_batch(texts.fillna("").tolist(), add_special_tokens=False)
-                yield pd.Series([e.ids[: int(n)] for e, n in zip(encodings, limit)], index=texts.index)
-
-        self._first_ids = first_ids.asNondeterministic()
+        self._ids = ids_of_words.asNondeterministic()
 
     def n_tokens(self, text: str | Column) -> Column:
         """Tokens of the text without special tokens or truncation; null for null."""
-        return self._count(F.col(text) if isinstance(text, str) else text)
+        col = F.col(text) if isinstance(text, str) else text
+        return F.array_size(self._ids(split_words(col))).cast("long")
 
     def first_ids(self, text: str | Column, n: int) -> Column:
-        """Ids of the first ``n`` tokens (no special tokens)."""
+        """Ids of the first ``n`` tokens (no special tokens); a null text has none."""
         col = F.col(text) if isinstance(text, str) else text
-        return self._first_ids(col, F.lit(n))
+        # Every word has a token at least, so the first n words are enough.
+        return F.slice(self._ids(F.slice(split_words(F.coalesce(col, F.lit(""))), 1, n)), 1, n)
 
     def frame(self, ids: Column, max_length: int = 100) -> tuple[Column, Column]:
         """``(input_ids, attention_mask)`` around already truncated ids: [CLS], ids, [SEP], padding."""

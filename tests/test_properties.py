@@ -90,6 +90,25 @@ def test_wordpiece_counts_match_plain_python(spark):
         assert got[r.row_id] == len(WB.tokenize(r.abstractText, vocab)), r.row_id
 
 
+def test_words_of_texts_with_unusual_characters(spark):
+    import wordpiece_brute as WB
+    from labelkit.operators.tokens import WordPiece
+    # Made up: private-use characters, line and paragraph separators, format characters, unusual spaces.
+    texts = ["a\ue000b", "one\u2028two\u2029three", "x\u200by\u00adz", "tab\tno\u00a0break\u3000wide\x85next", "e\u0301-\u00bfq\U0001f600$",
+             "a" * 100, "a" * 101, "\ufffd\x00", "unknown\u6f22", "", None]
+    pieces = sorted({c for text in texts for c in text or ""} - {"\u6f22"})
+    tokens = ["[PAD]", "[UNK]", "[CLS]", "[SEP]", *pieces, *("##" + c for c in pieces), "two", "##re"]
+    vocab = {token: k for k, token in enumerate(tokens)}
+    pieced = WordPiece(spark.createDataFrame(list(vocab.items()), "token string, token_id int"))
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string").select(
+        "id", pieced.n_tokens("text").alias("n"), pieced.first_ids("text", 4).alias("ids")).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        text = texts[row.id]
+        ids = [vocab[token] for token in WB.tokenize(text or "", vocab)]
+        assert (row.n, row.ids) == (None if text is None else len(ids), ids[:4]), repr(text)
+
+
 def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
     from labelkit.sources import csv as CSV
     corpus = tables.corpus(spark, os.path.join(data_root(), "odd"))
