@@ -2,9 +2,11 @@
 
 Only suffixes that begin at a minimiser are kept: the smallest of any 26
 consecutive eight-word hashes. Every passage of 50 words holds one with at
-least 25 words after it. The suffixes of all documents are sorted, neighbours
-that begin alike are matched, matches on one diagonal are joined, and each is
-extended word by word to the left and right.
+least 25 words after it, its head. Where several documents share a head but
+not the words around it, the suffix is replaced by the windows of 50 words
+that it stands for. Equal keys are sorted by document, neighbours are matched,
+matches on one diagonal are joined, and each is extended word by word to the
+left and right.
 """
 
 from __future__ import annotations
@@ -17,16 +19,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelkit.llm.storage import stored
-from labelkit.llm.words import TextBlock, blocks, run_hashes
+from labelkit.llm.words import TextBlock, blocks, mix, run_hashes
 
 MIN_WORDS = 50
 GRAM = 8
 SPAN = 26  # grams of which the smallest is kept
 HEAD = MIN_WORDS - SPAN + 1  # words that surely follow it within a shared passage
-HALF = (HEAD + 1) // 2  # a shared passage also has as many words after the head, or before it
+REST = MIN_WORDS - HEAD  # words of a passage that can lie before the head, or after it
 REACH = SPAN + HEAD  # a match that went on further would hold another minimiser
 
-ORDER = ["head", "next", "before", "doc_id", "word"]
+ORDER = ["key", "doc_id", "word"]
 
 
 def _rolling(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
@@ -62,22 +64,44 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chosen = minimisers(grams, place + SPAN + GRAM - 1 <= stop)
         chosen = chosen[chosen + HEAD <= stop[chosen]]
         row = rows[chosen]
-        begin, end = first[row], first[row + 1]
-        middle = chosen + HEAD
-        keys = [run_hashes(words, chosen, middle), run_hashes(words, middle, np.minimum(middle + HALF, end)),
-                run_hashes(words, np.maximum(chosen - HALF, begin), chosen)]
+        left, right = np.maximum(chosen - REST, first[row]), np.minimum(chosen + HEAD + REST, first[row + 1])
+        around = mix(run_hashes(words, left, right) + (chosen - left).astype(np.uint64))
         yield pa.RecordBatch.from_arrays(
-            [*(pa.array(key.view(np.int64)) for key in keys), batch.column("doc_id").take(pa.array(row)),
-             pa.array((chosen - begin).astype(np.int32))], names=ORDER)
+            [pa.array(run_hashes(words, chosen, chosen + HEAD).view(np.int64)), pa.array(around.view(np.int64)),
+             batch.column("doc_id").take(pa.array(row)), pa.array((chosen - first[row]).astype(np.int32))],
+            names=["key", "around", "doc_id", "word"])
 
 
-_SUFFIX = "head long, next long, before long, doc_id long, word int"
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A key for each window of ``MIN_WORDS`` words whose smallest gram is at a wanted word."""
+    for batch in blocks(batches):
+        block = TextBlock(batch.column("text"))
+        starts, ends = block.words()
+        words, rows = block.hashes(starts, ends), block.row_of(starts)
+        first = np.searchsorted(rows, np.arange(block.rows + 1))
+        place = np.arange(len(words))
+        grams = run_hashes(words, place, np.minimum(place + GRAM, len(words)))
+        lowest = _rolling(grams, SPAN, np.minimum)
+        wanted = batch.column("wanted")
+        row = np.repeat(np.arange(len(batch)), wanted.value_lengths().to_numpy())
+        chosen = first[row] + wanted.flatten().to_numpy()
+        for before in range(REST + 1):
+            start = chosen - before
+            inside = np.flatnonzero((start >= first[row]) & (start + MIN_WORDS <= first[row + 1]))
+            inside = inside[lowest[start[inside]] == grams[chosen[inside]]]
+            keys = mix(run_hashes(words, start[inside], start[inside] + MIN_WORDS) + np.uint64(before))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys.view(np.int64)), batch.column("doc_id").take(pa.array(row[inside])),
+                 pa.array((chosen - first[row])[inside].astype(np.int32))], names=ORDER)
+
+
+_KEYS = "key long, doc_id long, word int"
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of adjacent suffixes with the same head from different documents.
+    """Pairs of adjacent rows with the same key from different documents.
 
-    The first and last suffix of the partition come back without a partner, to
+    The first and last row of the partition come back without a partner, to
     be compared with those of the partitions next to it.
     """
     names = [*ORDER, "other_id", "other_word"]
@@ -93,24 +117,32 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield alone(batch.slice(0, 1))
         else:
             batch = pa.concat_batches([last, batch])
-        head, before, doc = (batch.column(name).to_numpy() for name in ("head", "before", "doc_id"))
-        alike = head[1:] == head[:-1]
-        found = np.flatnonzero(alike & (doc[1:] != doc[:-1]))
-        # The same suffixes sorted by the words before them: neighbours that go on to the left.
-        several = np.flatnonzero(np.append(alike, False) | np.append(False, alike))
-        turned = several[np.lexsort((doc[several], before[several], head[several]))]
-        one, other = turned[:-1], turned[1:]
-        left = (head[one] == head[other]) & (before[one] == before[other]) & (doc[one] != doc[other])
-        one = batch.take(pa.array(np.concatenate([found, one[left]])))
-        other = batch.take(pa.array(np.concatenate([found + 1, other[left]])))
+        key, doc = (batch.column(name).to_numpy() for name in ("key", "doc_id"))
+        found = np.flatnonzero((key[1:] == key[:-1]) & (doc[1:] != doc[:-1]))
+        one, other = batch.take(pa.array(found)), batch.take(pa.array(found + 1))
         yield pa.RecordBatch.from_arrays([*one.columns, other.column("doc_id"), other.column("word")], names=names)
         last = batch.slice(len(batch) - 1, 1)
     if last is not None:
         yield alone(last)
 
 
-def _compared(suffixes: DataFrame) -> DataFrame:
-    return suffixes.sortWithinPartitions(*ORDER).mapInArrow(_neighbours, f"{_SUFFIX}, other_id long, other_word int")
+def _compared(keys: DataFrame) -> DataFrame:
+    return keys.sortWithinPartitions(*ORDER).mapInArrow(_neighbours, f"{_KEYS}, other_id long, other_word int")
+
+
+def _keys(texts: DataFrame) -> DataFrame:
+    """Rows of ``key``, ``doc_id`` and ``word``, such that documents with a passage in common share a key in it."""
+    suffixes = stored(texts.mapInArrow(_suffixes, "key long, around long, doc_id long, word int"), "suffixes")
+    repeated = suffixes.groupBy("key").count().where("count > 1")
+    shared = stored(suffixes.join(repeated, "key", "left_semi"), "shared")
+    # Two suffixes can only match each other; more of them match alike if the words around them agree.
+    kinds = shared.groupBy("key").agg(
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
+        ((F.count("*") == 2) | (F.min("around") == F.max("around"))).alias("alike")).where("low < high")
+    shared = stored(shared.join(kinds.select("key", "alike"), "key").select(*ORDER, "alike"), "kinds")
+    wanted = stored(shared.where("NOT alike").groupBy("doc_id").agg(F.collect_set("word").alias("wanted")), "mixed")
+    windows = texts.join(wanted, "doc_id").mapInArrow(_windows, _KEYS)
+    return stored(shared.where("alike").select(*ORDER).unionByName(windows), "keys")
 
 
 def _around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,15 +178,14 @@ def find_repeats(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``start_word``, ``n_words``, ``other_id`` and
     ``other_start``. A passage held by many documents links each to its
-    neighbours in sorted order, not to all others. A match is extended by up to
+    neighbours in order of ``doc_id``, not to all others. A match is extended by up to
     51 words on either side; a part beyond that has a row of its own. Words are
     split at ASCII white space. Null and short texts, rows without ``doc_id`` and repeats
     within one document give no rows; rows with the same ``doc_id`` count as
     one document. Other columns are ignored.
     """
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    suffixes = stored(texts.mapInArrow(_suffixes, _SUFFIX), "suffixes")
-    found = stored(_compared(suffixes.repartitionByRange(*ORDER)), "neighbours")
+    found = stored(_compared(_keys(texts).repartitionByRange(*ORDER)), "neighbours")
     # Two rows per partition: neighbours that a partition boundary parted.
     parted = _compared(found.where("other_id IS NULL").select(*ORDER).repartition(1))
     pairs = found.unionByName(parted).where("other_id IS NOT NULL")

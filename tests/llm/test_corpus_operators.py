@@ -246,6 +246,39 @@ def test_repeated_passages(spark, odd, empty):
     assert passages.find_repeats(empty).count() == 0
 
 
+def _uncovered(texts: dict[int, list[str]], found) -> set[tuple[int, int]]:
+    """Windows of 50 words that another document also has and no row covers."""
+    holders, covered = defaultdict(set), defaultdict(set)
+    for k, words in texts.items():
+        for at in range(len(words) - 49):
+            holders[tuple(words[at:at + 50])].add((k, at))
+    for row in found:
+        one = texts[row.doc_id][row.start_word:row.start_word + row.n_words]
+        assert row.n_words >= 50 and one == texts[row.other_id][row.other_start:row.other_start + row.n_words]
+        for doc, start in ((row.doc_id, row.start_word), (row.other_id, row.other_start)):
+            covered[doc].update(range(start, start + row.n_words - 49))
+    return {(k, at) for group in holders.values() if len({k for k, _ in group}) > 1
+            for k, at in group if at not in covered[k]}
+
+
+def test_repeated_passages_with_a_common_middle(spark):
+    rng = np.random.default_rng(8)
+    middle, texts = [f"m{i}" for i in range(45)], {}
+    for k in range(300):
+        words = [f"r{rng.integers(0, 10 ** 9)}" for _ in range(120)]
+        words[60:60] = middle
+        # Made-up pairs, far apart in order, that share a few words more on one side or both.
+        pair, more = k % 150, k % 150 % 6
+        if pair < 60:
+            words[60 - more:60] = [f"p{pair}-{i}" for i in range(more)]
+            words[105:110 - more] = [f"q{pair}-{i}" for i in range(5 - more)]
+        texts[k] = words
+    docs = spark.createDataFrame([(k, " ".join(words)) for k, words in texts.items()], "doc_id long, text string")
+    found = passages.find_repeats(docs).collect()
+    assert {(row.doc_id, row.other_id) for row in found} == {(k, k + 150) for k in range(60)}
+    assert not _uncovered(texts, found)
+
+
 def test_fixity_audit_finds_damage(spark):
     rows = [(f"file{k // 50}", k, f"record {k} " * (k % 9 + 200)) for k in range(400)] + [(None, None, None)]
     schema = "archive string, place long, record string"
