@@ -4,14 +4,15 @@ Only suffixes that begin at a minimiser are kept: the smallest of any 26
 consecutive eight-word hashes. Every passage of 50 words holds one with at
 least 25 words after it, its head. Where several documents share a head but
 not the words around it, the suffix is replaced by the windows of 50 words
-that it stands for. Equal keys are sorted by document, neighbours are matched,
-matches on one diagonal are joined, and each is extended word by word to the
+that it stands for. Equal keys are sorted by document, each is matched with
+those of the documents next to it, matches on one diagonal are joined, and each is extended word by word to the
 left and right.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -99,31 +100,50 @@ _KEYS = "key long, doc_id long, word int"
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of adjacent rows with the same key from different documents.
+    """Pairs each row with the nearest ones of other documents that have the same key.
 
-    The first and last row of the partition come back without a partner, to
-    be compared with those of the partitions next to it.
+    Rows of one key and document form a run, which no partition boundary cuts.
+    The first and last run of the partition come back without partners, to be
+    compared with those of the partitions next to it.
     """
     names = [*ORDER, "other_id", "other_word"]
-    last = None
+    held, opened = None, False
 
-    def alone(row: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([*row.columns, pa.nulls(1, pa.int64()), pa.nulls(1, pa.int32())], names=names)
+    def alone(rows: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [*rows.columns, pa.nulls(len(rows), pa.int64()), pa.nulls(len(rows), pa.int32())], names=names)
 
-    for batch in batches:
-        if not len(batch):
+    for batch in chain(batches, [None]):
+        if batch is not None and len(batch):
+            held = batch if held is None else pa.concat_batches([held, batch])
+        elif batch is not None or held is None:
             continue
-        if last is None:
-            yield alone(batch.slice(0, 1))
-        else:
-            batch = pa.concat_batches([last, batch])
-        key, doc = (batch.column(name).to_numpy() for name in ("key", "doc_id"))
-        found = np.flatnonzero((key[1:] == key[:-1]) & (doc[1:] != doc[:-1]))
-        one, other = batch.take(pa.array(found)), batch.take(pa.array(found + 1))
+        key, doc = (held.column(name).to_numpy() for name in ("key", "doc_id"))
+        begins = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (doc[1:] != doc[:-1])))
+        ends = np.append(begins[1:], len(key))
+        if batch is not None:  # the last run may go on in the next batch
+            begins, ends = begins[:-1], ends[:-1]
+        if not len(begins):
+            continue
+        if not opened:
+            yield alone(held.slice(0, ends[0]))
+            opened = True
+        met = np.flatnonzero(key[begins[1:]] == key[begins[:-1]])
+        before, after = ends[met] - begins[met], ends[met + 1] - begins[met + 1] - 1
+        # Every row of a run with the first of the next run, and the other rows of that one with the last of this.
+        one = np.concatenate([_ranges(begins[met], before), np.repeat(ends[met] - 1, after)])
+        other = np.concatenate([np.repeat(begins[met + 1], before), _ranges(begins[met + 1] + 1, after)])
+        one, other = held.take(pa.array(one)), held.take(pa.array(other))
         yield pa.RecordBatch.from_arrays([*one.columns, other.column("doc_id"), other.column("word")], names=names)
-        last = batch.slice(len(batch) - 1, 1)
-    if last is not None:
-        yield alone(last)
+        if batch is None:
+            yield alone(held.slice(begins[-1]))
+        else:
+            held = held.slice(begins[-1])
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
 def _compared(keys: DataFrame) -> DataFrame:
@@ -178,15 +198,16 @@ def find_repeats(docs: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``start_word``, ``n_words``, ``other_id`` and
     ``other_start``. A passage held by many documents links each to its
-    neighbours in order of ``doc_id``, not to all others. A match is extended by up to
+    neighbours in order of ``doc_id``, not to all others; each place where a document
+    holds it has a row. A match is extended by up to
     51 words on either side; a part beyond that has a row of its own. Words are
     split at ASCII white space. Null and short texts, rows without ``doc_id`` and repeats
     within one document give no rows; rows with the same ``doc_id`` count as
     one document. Other columns are ignored.
     """
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    found = stored(_compared(_keys(texts).repartitionByRange(*ORDER)), "neighbours")
-    # Two rows per partition: neighbours that a partition boundary parted.
+    found = stored(_compared(_keys(texts).repartitionByRange("key", "doc_id")), "neighbours")
+    # Two runs per partition: neighbours that a partition boundary parted.
     parted = _compared(found.where("other_id IS NULL").select(*ORDER).repartition(1))
     pairs = found.unionByName(parted).where("other_id IS NOT NULL")
     swap = F.col("doc_id") > F.col("other_id")

@@ -279,6 +279,18 @@ def test_repeated_passages_with_a_common_middle(spark):
     assert not _uncovered(texts, found)
 
 
+def test_every_copy_of_a_repeated_passage(spark):
+    rng = np.random.default_rng(9)
+    shared, texts = [f"s{i}" for i in range(60)], {}
+    for k, copies in enumerate([9, 1, 2, 0]):
+        texts[k] = [f"r{rng.integers(0, 10 ** 9)}" for _ in range(80)]
+        for _ in range(copies):
+            texts[k] += shared + [f"r{rng.integers(0, 10 ** 9)}" for _ in range(80)]
+    docs = spark.createDataFrame([(k, " ".join(words)) for k, words in texts.items()], "doc_id long, text string")
+    found = passages.find_repeats(docs).collect()
+    assert found and not _uncovered(texts, found)
+
+
 def test_fixity_audit_finds_damage(spark):
     rows = [(f"file{k // 50}", k, f"record {k} " * (k % 9 + 200)) for k in range(400)] + [(None, None, None)]
     schema = "archive string, place long, record string"
