@@ -91,6 +91,8 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             inside = np.flatnonzero((start >= first[row]) & (start + MIN_WORDS <= first[row + 1]))
             inside = inside[lowest[start[inside]] == grams[chosen[inside]]]
             keys = mix(run_hashes(words, start[inside], start[inside] + MIN_WORDS) + np.uint64(before))
+            # Windows around the same gram sort close together, so that equal matches meet early.
+            keys = keys >> np.uint64(16) | grams[chosen[inside]] & np.uint64(0xFFFF << 48)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys.view(np.int64)), batch.column("doc_id").take(pa.array(row[inside])),
                  pa.array((chosen - first[row])[inside].astype(np.int32))], names=ORDER)
@@ -134,7 +136,9 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one = np.concatenate([_ranges(begins[met], before), np.repeat(ends[met] - 1, after)])
         other = np.concatenate([np.repeat(begins[met + 1], before), _ranges(begins[met + 1] + 1, after)])
         one, other = held.take(pa.array(one)), held.take(pa.array(other))
-        yield pa.RecordBatch.from_arrays([*one.columns, other.column("doc_id"), other.column("word")], names=names)
+        pairs = pa.Table.from_arrays([*one.columns[1:], other.column("doc_id"), other.column("word")], names=names[1:])
+        pairs = pairs.group_by(names[1:], use_threads=False).aggregate([]).select(names[1:])
+        yield from pairs.add_column(0, "key", pa.nulls(len(pairs), pa.int64())).to_batches()
         if batch is None:
             yield alone(held.slice(begins[-1]))
         else:
@@ -155,12 +159,22 @@ def _keys(texts: DataFrame) -> DataFrame:
     suffixes = stored(texts.mapInArrow(_suffixes, "key long, around long, doc_id long, word int"), "suffixes")
     repeated = suffixes.groupBy("key").count().where("count > 1")
     shared = stored(suffixes.join(repeated, "key", "left_semi"), "shared")
-    # Two suffixes can only match each other; more of them match alike if the words around them agree.
-    kinds = shared.groupBy("key").agg(
-        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"),
-        ((F.count("*") == 2) | (F.min("around") == F.max("around"))).alias("alike")).where("low < high")
-    shared = stored(shared.join(kinds.select("key", "alike"), "key").select(*ORDER, "alike"), "kinds")
-    wanted = stored(shared.where("NOT alike").groupBy("doc_id").agg(F.collect_set("word").alias("wanted")), "mixed")
+    # Two suffixes can only match each other. Of more, those with the same words around them match
+    # throughout, and one of them stands for all when the others are compared window by window.
+    place = F.struct("doc_id", "word")
+    groups = stored(shared.groupBy("key", "around").agg(
+        F.count("*").alias("rows"), F.min(place).alias("low"), F.max(place).alias("high")), "groups")
+    kinds = groups.groupBy("key").agg(
+        F.sum("rows").alias("all_rows"), F.count("*").alias("kinds"), F.min("low.doc_id").alias("least"),
+        F.max("high.doc_id").alias("most")).where("least < most")
+    groups = groups.join(kinds, "key").select(
+        "key", "around", "low", (F.col("all_rows") == 2).alias("pair"), (F.col("kinds") > 1).alias("several"),
+        (F.col("low.doc_id") < F.col("high.doc_id")).alias("alike"))
+    shared = stored(shared.join(groups, ["key", "around"]).select(
+        F.when(F.col("pair"), F.col("key")).otherwise(F.xxhash64("key", "around")).alias("key"), "doc_id", "word",
+        (F.col("pair") | F.col("alike")).alias("alike"),
+        (~F.col("pair") & F.col("several") & (~F.col("alike") | (F.col("low") == place))).alias("mixed")), "kinds")
+    wanted = stored(shared.where("mixed").groupBy("doc_id").agg(F.collect_set("word").alias("wanted")), "mixed")
     windows = texts.join(wanted, "doc_id").mapInArrow(_windows, _KEYS)
     return stored(shared.where("alike").select(*ORDER).unionByName(windows), "keys")
 
