@@ -77,7 +77,8 @@ def audit(trusted: Replica, checked: Replica) -> DataFrame:
     ``found_digest``. The status is ``corrupt`` (other bytes at the same
     offset), ``missing``, ``extra``, or ``moved`` (the same bytes at another
     offset, as after a record of another length). Equal replicas give no rows.
-    A record that is both moved and changed counts as missing.
+    A record that is both moved and changed counts as missing. So does one that
+    was lost while identical records stay.
     """
     suspect = _differing(*(side.nodes.where(F.col("level") == LEVELS) for side in (trusted, checked)), ["archive"])
     for level in range(LEVELS - 1, -1, -1):
@@ -96,13 +97,23 @@ def audit(trusted: Replica, checked: Replica) -> DataFrame:
         return placed.join(suspect, ["archive", "node"], "left_semi").drop("node")
 
     found = within(checked).withColumnsRenamed({"length": "found_length", "digest": "found_digest"})
-    compared = within(trusted).join(found, ["archive", "offset"], "full").where(
-        ~F.col("digest").eqNullSafe(F.col("found_digest")))
-    elsewhere = within(checked).select("archive", F.col("digest"), F.lit(True).alias("elsewhere")).distinct()
-    known = within(trusted).select("archive", F.col("digest").alias("found_digest"), F.lit(True).alias("known")).distinct()
+    compared = stored(within(trusted).join(found, ["archive", "offset"], "full").where(
+        ~F.col("digest").eqNullSafe(F.col("found_digest"))), "fixity-compared")
+    # Of identical records, only as many have moved as the other side has at other offsets.
+    lost = compared.where("digest IS NOT NULL").groupBy("archive", F.col("digest").alias("found_digest")).agg(
+        F.count("*").alias("n_lost"))
+    came = compared.where("found_digest IS NOT NULL").groupBy("archive", F.col("found_digest").alias("digest")).agg(
+        F.count("*").alias("n_came"))
+
+    def nth(digest: str):
+        return F.row_number().over(Window.partitionBy("archive", digest).orderBy("offset"))
+
+    compared = (compared.withColumn("nth", nth("digest")).withColumn("found_nth", nth("found_digest"))
+                .join(came, ["archive", "digest"], "left").join(lost, ["archive", "found_digest"], "left")
+                .withColumn("elsewhere", F.coalesce(F.col("nth") <= F.col("n_came"), F.lit(False)))
+                .withColumn("known", F.coalesce(F.col("found_nth") <= F.col("n_lost"), F.lit(False))))
     status = (F.when(F.col("digest").isNull(), F.when(F.col("known"), None).otherwise("extra"))
               .when(F.col("elsewhere"), "moved")
               .when(F.col("found_digest").isNull() | F.col("known"), "missing").otherwise("corrupt"))
-    return (compared.join(elsewhere, ["archive", "digest"], "left").join(known, ["archive", "found_digest"], "left")
-            .withColumn("status", status).where("status IS NOT NULL")
+    return (compared.withColumn("status", status).where("status IS NOT NULL")
             .select("archive", "offset", F.coalesce("length", "found_length").alias("length"), "status", "digest", "found_digest"))

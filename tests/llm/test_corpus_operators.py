@@ -303,3 +303,14 @@ def test_fixity_audit_finds_damage(spark):
     nothing = fixity.build(spark.createDataFrame([], schema))
     assert fixity.audit(nothing, nothing).count() == 0
     assert fixity.audit(whole, nothing).count() == len(rows)
+
+
+def test_fixity_audit_counts_identical_records(spark):
+    schema = "archive string, place long, record string"
+    # Made-up damage: the last of three identical records is lost, and one more appears in another file.
+    rows = [("a", k, record) for k, record in enumerate(["same", "other", "same", "third", "same"])]
+    rows += [("b", k, record) for k, record in enumerate(["same", "other"])]
+    whole = fixity.build(spark.createDataFrame(rows, schema))
+    copy = fixity.build(spark.createDataFrame([row for row in rows if row[:2] != ("a", 4)] + [("b", 2, "same")], schema))
+    assert sorted((row.archive, row.offset, row.status) for row in fixity.audit(whole, copy).collect()) == [
+        ("a", 18, "missing"), ("b", 9, "extra")]
