@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelkit.llm import bpe, exact_dedup, line_dedup, mixing, near_dedup, passages, quality, toxicity
+from labelkit.llm import bpe, exact_dedup, line_dedup, mixing, near_dedup, passages, quality, secrets, toxicity
 from labelkit.sources.tables import read_table
 
 
@@ -53,3 +53,16 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of at least 50 words that occur in two or more documents."""
     return passages.find_repeats(read_table(spark, data_dir, "documents"))
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts and a digest of those found by form alone, and the places of all."""
+    found = secrets.find_secrets(read_table(spark, data_dir, "documents"))
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
+    return found.select(
+        "doc_id", *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in secrets.BASE_KINDS),
+        F.sha2(secrets.listed(of_kind(*secrets.BASE_KINDS)), 256).alias("base_sha256"),
+        secrets.listed(F.col("secrets")).alias("spans"))
