@@ -5,15 +5,12 @@ key equals another null key unless an operator says otherwise. "First" means
 the smallest value of an explicit order column, never the physical order of
 rows, so results do not depend on partitioning.
 
-Every operator groups by the key with map-side partial aggregation, which
-folds a very common key (one text holding a large share of the rows) to one
-row per input partition before the shuffle. Where the aggregate keeps a whole
-row (``min_by`` of a struct), Spark aggregates by sorting; the 64-bit hash of
-the key is then grouped on first, so the sort decides almost every comparison
-on an 8-byte prefix instead of comparing long texts. Groups are unchanged:
-the hash is a function of the key. Joins back to the rows are on
-the key with one row per key on the build side, which AQE's skew-join
-handling can split when one key is hot.
+Rows are grouped by the SHA-256 digest of the key, never by the key itself, so
+texts stay where they are read unless the result holds them. Map-side partial
+aggregation folds a very common key (one text holding a large share of the
+rows) to one row per input partition before the shuffle. Joins back to the
+rows have one row per digest on the build side, which AQE's skew-join handling
+can split when one key is hot.
 """
 
 from __future__ import annotations
@@ -22,6 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def digest(key: str | Column) -> Column:
+    """32 bytes that stand for a value of any length; null stays null."""
+    return F.unhex(F.sha2((F.col(key) if isinstance(key, str) else key).cast("string"), 256))
+
+
 def keep_first(df: DataFrame, key: str, order: str, columns: list[str] | None = None) -> DataFrame:
     """One row per distinct ``key`` (nulls are one value): the row with the smallest ``order``.
 
@@ -29,44 +31,36 @@ def keep_first(df: DataFrame, key: str, order: str, columns: list[str] | None =
     are kept, in their original order.
     """
     columns = list(df.columns) if columns is None else list(columns)
-    carried = [c for c in columns if c != key]
-    if order not in carried:
-        carried.append(order)
-    first = (df.groupBy(F.xxhash64(key).alias("_key_hash"), key)
-             .agg(F.min_by(F.struct(*carried), F.col(order)).alias("_first")))
-    out = [F.col(key) if c == key else F.col(f"_first.{c}").alias(c) for c in columns]
-    return first.select(*out)
+    carried = list(dict.fromkeys([*columns, order]))
+    first = df.groupBy(digest(key).alias("_digest")).agg(F.min_by(F.struct(*carried), F.col(order)).alias("_first"))
+    return first.select(*(F.col(f"_first.{c}").alias(c) for c in columns))
 
 
-def first_of_key(df: DataFrame, key: str, order: str, null_is_key: bool = True) -> DataFrame:
-    """Per key: the smallest ``order`` value and the group size."""
-    src = df if null_is_key else df.where(F.col(key).isNotNull())
-    return src.groupBy(key).agg(F.min(order).alias("first_row_id"),
-                                F.count(F.lit(1)).alias("group_size"))
+def _groups(df: DataFrame, key: str, order: str) -> tuple[DataFrame, DataFrame]:
+    """Rows as ``_digest`` and ``order``, and the digests held by two or more rows with their first row and size."""
+    rows = df.select(digest(key).alias("_digest"), order)
+    groups = rows.groupBy("_digest").agg(F.min(order).alias("first_row_id"), F.count(F.lit(1)).alias("group_size"))
+    return rows, groups.where(F.col("group_size") > 1)
 
 
 def flag_duplicates(df: DataFrame, key: str, order: str) -> DataFrame:
     """Every row whose key occurred at a smaller ``order``, with that first row's id."""
-    rows = df.select(key, order)
-    firsts = first_of_key(rows, key, order).where(F.col("group_size") > 1)
-    joined = rows.join(firsts, rows[key].eqNullSafe(firsts[key]), "inner")
-    return (joined.where(F.col(order) != F.col("first_row_id"))
-            .select(F.col(order), F.col("first_row_id")))
+    rows, groups = _groups(df, key, order)
+    joined = rows.join(groups, rows["_digest"].eqNullSafe(groups["_digest"]), "inner")
+    return joined.where(F.col(order) != F.col("first_row_id")).select(F.col(order), F.col("first_row_id"))
 
 
 def duplicate_groups(df: DataFrame, key: str, order: str) -> DataFrame:
     """All members, the first included, of groups of two or more rows with an equal non-null key."""
-    rows = df.select(key, order).where(F.col(key).isNotNull())
-    groups = first_of_key(rows, key, order).where(F.col("group_size") > 1)
-    joined = rows.join(groups, key, "inner")
-    return joined.select(
+    rows, groups = _groups(df.where(F.col(key).isNotNull()), key, order)
+    return rows.join(groups, "_digest").select(
         F.col(order), "first_row_id", "group_size",
         (F.col(order) == F.col("first_row_id")).alias("is_first"))
 
 
 def distinct_with_null(key: str):
     """Distinct values of ``key`` with null counting as one value."""
-    return (F.count_distinct(F.col(key))
+    return (F.count_distinct(digest(key))
             + F.max(F.col(key).isNull().cast("int"))).cast("bigint")
 
 
@@ -93,8 +87,8 @@ def check_unique(df: DataFrame, key: str, stage: str, strict: bool = False) -> D
 
 def label_conflicts(df: DataFrame, key: str, order: str, label_col: str) -> DataFrame:
     """Groups with an equal non-null key whose label strings differ (null is a value)."""
-    rows = df.select(key, order, label_col).where(F.col(key).isNotNull())
-    groups = rows.groupBy(F.xxhash64(key).alias("_key_hash"), key).agg(
+    rows = df.where(F.col(key).isNotNull()).select(digest(key).alias("_digest"), order, label_col)
+    groups = rows.groupBy("_digest").agg(
         F.min(order).alias("first_row_id"),
         F.count(F.lit(1)).alias("group_size"),
         distinct_with_null(label_col).alias("n_meshroot_values"),
@@ -111,7 +105,7 @@ def near_duplicate_groups(df: DataFrame, key: str, order: str, normalized: Colum
     smallest id, group size and the normalized key's 64-bit hash.
     """
     rows = df.where(F.col(key).isNotNull()).select(order, normalized.alias("_norm"))
-    groups = (rows.groupBy(F.xxhash64("_norm").alias("norm_hash"), "_norm")
-              .agg(F.min(order).alias("first_row_id"), F.count(F.lit(1)).alias("group_size"))
+    rows = rows.select(order, digest("_norm").alias("_digest"), F.xxhash64("_norm").alias("norm_hash"))
+    groups = (rows.groupBy("_digest").agg(F.min(order).alias("first_row_id"), F.count(F.lit(1)).alias("group_size"))
               .where(F.col("group_size") > 1))
-    return rows.join(groups, "_norm", "inner").select(order, "first_row_id", "group_size", "norm_hash")
+    return rows.join(groups, "_digest").select(order, "first_row_id", "group_size", "norm_hash")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelkit.operators import stats as S
+from labelkit.operators.dedup import digest
 
 
 def preview(df: DataFrame, id_col: str, n: int = 5) -> DataFrame:
@@ -68,7 +69,7 @@ def describe_numeric(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def distinct_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     """Exact distinct non-null values per column."""
-    wide = df.agg(*[F.count_distinct(F.col(c)).alias(c) for c in columns])
+    wide = df.agg(*[F.count_distinct(digest(c)).alias(c) for c in columns])
     return wide.unpivot([], columns, "column_name", "n_distinct").select(
         "column_name", F.col("n_distinct").cast("bigint"))
 
@@ -86,6 +87,13 @@ def approx_distinct(df: DataFrame, columns: list[str], rsd: float = 0.01) -> Dat
 
 
 def select_columns(df: DataFrame, keep: list[str] | None = None, drop: list[str] | None = None) -> DataFrame:
-    """Keep the listed columns (in that order), then drop others; both are lazy projections."""
-    out = df.select(*keep) if keep else df
-    return out.drop(*drop) if drop else out
+    """The columns to ``keep``, or all but those to ``drop``, in the table's order.
+
+    Exactly one of the two is given. A name that the table lacks is an error.
+    """
+    if (keep is None) == (drop is None):
+        raise ValueError("give either keep or drop")
+    unknown = [name for name in keep or drop or [] if name not in df.columns]
+    if unknown:
+        raise ValueError(f"unknown columns: {', '.join(unknown)}")
+    return df.select(*[c for c in df.columns if (c in keep if keep is not None else c not in drop)])

@@ -20,6 +20,9 @@ not rows:
 
 A second split of the holdout reuses the first split's quotas as its counts
 and the same ranking, so one pass over the rows assigns three splits.
+
+Where labels are so many that distinct vectors exceed the guard on the count
+table, :mod:`labelkit.operators.balance` splits the rows instead.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelkit.operators import ranking
+from labelkit.operators import balance, ranking
 
 MAX_LABEL_SETS = 1 << 20
 
@@ -48,12 +51,12 @@ def check_fractions(*fractions: Fraction) -> None:
         raise ValueError(f"split fractions must sum below 1, got {float(sum(fractions))}")
 
 
-def labelset_counts(df: DataFrame, labels_col: str = "labels") -> dict[tuple[int, ...], int]:
-    """Rows per distinct label vector, brought to the driver behind a size check."""
+def labelset_counts(df: DataFrame, labels_col: str = "labels") -> dict[tuple[int, ...], int] | None:
+    """Rows per distinct label vector, brought to the driver; None if there are too many vectors for that."""
     counts = df.groupBy(labels_col).agg(F.count(F.lit(1)).alias("n"))
     rows = counts.limit(MAX_LABEL_SETS + 1).collect()
     if len(rows) > MAX_LABEL_SETS:
-        raise ValueError(f"more than {MAX_LABEL_SETS} distinct label vectors; too many to stratify on counts")
+        return None
     return {tuple(int(v) for v in r[labels_col]): int(r["n"]) for r in rows}
 
 
@@ -120,11 +123,21 @@ def assign_by_quota(df: DataFrame, id_col: str, labels_col: str, seed: int,
     return joined.select(*df.columns, split.alias("split"))
 
 
+def _balanced(df: DataFrame, id_col: str, labels_col: str, shares: dict[str, Fraction], seed: int) -> DataFrame:
+    """Add ``split`` without a count per label vector."""
+    codes = F.filter(F.sequence(F.lit(0), F.size(labels_col) - 1), lambda k: F.get(labels_col, k) == 1)
+    rows = df.select(id_col, F.when(F.size(labels_col) > 0, codes).alias("codes"))
+    return df.join(balance.balanced_split(rows, id_col, "codes", shares, seed), id_col).select(*df.columns, "split")
+
+
 def stratified_holdout(df: DataFrame, id_col: str, labels_col: str, test_size, seed: int) -> DataFrame:
     """Add boolean ``holdout``: about ``ceil(test_size * n)`` rows, each label's share kept."""
     f = as_fraction(test_size)
     check_fractions(f)
     sets = labelset_counts(df, labels_col)
+    if sets is None:
+        out = _balanced(df, id_col, labels_col, {"kept": 1 - f, "holdout": f}, seed)
+        return out.withColumn("holdout", F.col("split") == "holdout").drop("split")
     n = sum(sets.values())
     quotas = holdout_quotas(sets, f, math.ceil(f * n))
     out = assign_by_quota(df, id_col, labels_col, seed, [("holdout", quotas)], "kept")
@@ -136,6 +149,8 @@ def three_way_split(df: DataFrame, id_col: str, labels_col: str, val_pct, tst_pc
     val, tst = as_fraction(val_pct), as_fraction(tst_pct)
     check_fractions(val, tst, val + tst)
     sets = labelset_counts(df, labels_col)
+    if sets is None:
+        return _balanced(df, id_col, labels_col, {"train": 1 - val - tst, "val": val, "tst": tst}, seed)
     n = sum(sets.values())
     held = holdout_quotas(sets, val + tst, math.ceil((val + tst) * n))
     share = tst / (val + tst)

@@ -181,7 +181,7 @@ def corpus_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = corpus.agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col(TEXT_COL).isNull()).alias("n_null_text"),
-        F.count_distinct("Title").alias("n_distinct_titles"))
+        F.count_distinct(dedup.digest("Title")).alias("n_distinct_titles"))
     kept = kept_rows(spark, data_dir, [ID_COL, TEXT_COL, LABEL_LIST_COL])
     # Each step is its own column so the regex parse runs once per row.
     encoded = L.with_codes(kept, LABEL_LIST_COL, CODES, valid_only=False, keep_items=True)
@@ -233,3 +233,14 @@ SELECT CAST(count(*) AS BIGINT) AS n_rows,
   (SELECT quantile_cont(c, 0.95) FROM texts) AS p95_chars
 FROM abstracts
 """
+
+
+def select_columns(spark: SparkSession, data_dir: str, keep: list[str] | None = None,
+                   drop: list[str] | None = None) -> DataFrame:
+    """The corpus with only the columns to keep, or without those to drop; by default without stale indicators."""
+    if keep is None and drop is None:
+        drop = INDICATOR_COLUMNS
+    return P.select_columns(tables.corpus(spark, data_dir), keep, drop)
+
+
+SELECT_COLUMNS_SQL = "SELECT row_id, Title, abstractText, meshMajor, pmid, meshid, meshroot FROM abstracts"

@@ -15,7 +15,7 @@ CASES = [
     (labels, "multi_hot_encode"), (labels, "pack_label_vectors"), (labels, "labelset_frequencies"),
     (labels, "singleton_labelsets"), (labels, "label_cooccurrence"), (labels, "vocabulary_drift_check"),
     (labels, "label_codes"), (labels, "label_cardinality"), (labels, "label_list_quarantine"),
-    (corpus, "preview_rows"), (corpus, "lookup_rows_by_id"), (corpus, "describe_numeric"),
+    (corpus, "select_columns"), (corpus, "preview_rows"), (corpus, "lookup_rows_by_id"), (corpus, "describe_numeric"),
     (corpus, "distinct_counts"), (corpus, "duplicate_flags"), (corpus, "duplicate_groups"),
     (corpus, "dedup_abstracts"), (corpus, "uniqueness_check"), (corpus, "duplicate_label_conflicts"),
     (corpus, "corpus_analysis_report"), (corpus, "column_profile"),

@@ -150,3 +150,14 @@ def test_near_duplicates_match_plain_python(spark):
     want = {rid: (min(ids), len(ids)) for ids in groups.values() if len(ids) > 1 for rid in ids}
     assert got == want
     assert len(want) > 0
+
+
+def test_dropping_columns_equals_keeping_the_others(spark, d):
+    from labelkit.plans import corpus
+
+    dropped = corpus.select_columns(spark, d, drop=["Title", "pmid"])
+    kept = corpus.select_columns(spark, d, keep=list(reversed(dropped.columns)))
+    assert dropped.schema == kept.schema and "Title" not in dropped.columns and "K" not in dropped.columns
+    for wrong in ({"drop": ["K"]}, {"keep": ["row_id", "none"]}, {"keep": ["row_id"], "drop": ["A"]}):
+        with pytest.raises(ValueError):
+            corpus.select_columns(spark, d, **wrong)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -57,3 +58,14 @@ def test_epoch_filter_reaches_the_scan(spark, d):
 def test_scoring_joins_the_head_by_broadcast(spark, d):
     plan = plan_of(linear.score_abstracts_linear(spark, d))
     assert "BroadcastHashJoin" in plan and "partial_sum" in plan
+
+
+@pytest.mark.parametrize("module,name", [
+    (labels, "label_counts_after_dedup"), (labels, "labelset_frequencies"), (labels, "pack_label_vectors"),
+    (corpus, "duplicate_flags"), (corpus, "duplicate_groups"), (corpus, "uniqueness_check"),
+    (corpus, "distinct_counts")], ids=lambda v: v if isinstance(v, str) else "")
+def test_texts_are_not_shuffled(spark, d, module, name):
+    df = getattr(module, name)(spark, d)
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    exchanges = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert exchanges and not any(re.search(r"[\[ ]abstractText#\d+[,\]]", columns) for columns in exchanges)
