@@ -123,8 +123,8 @@ def assign_by_quota(df: DataFrame, id_col: str, labels_col: str, seed: int,
     return joined.select(*df.columns, split.alias("split"))
 
 
-def _balanced(df: DataFrame, id_col: str, labels_col: str, shares: dict[str, Fraction], seed: int) -> DataFrame:
-    """Add ``split`` without a count per label vector."""
+def split_balanced(df: DataFrame, id_col: str, labels_col: str, shares: dict[str, Fraction], seed: int) -> DataFrame:
+    """Add ``split``, each holding its share of the rows and of every label, without a count per label vector."""
     codes = F.filter(F.sequence(F.lit(0), F.size(labels_col) - 1), lambda k: F.get(labels_col, k) == 1)
     rows = df.select(id_col, F.when(F.size(labels_col) > 0, codes).alias("codes"))
     return df.join(balance.balanced_split(rows, id_col, "codes", shares, seed), id_col).select(*df.columns, "split")
@@ -136,7 +136,7 @@ def stratified_holdout(df: DataFrame, id_col: str, labels_col: str, test_size, s
     check_fractions(f)
     sets = labelset_counts(df, labels_col)
     if sets is None:
-        out = _balanced(df, id_col, labels_col, {"kept": 1 - f, "holdout": f}, seed)
+        out = split_balanced(df, id_col, labels_col, {"kept": 1 - f, "holdout": f}, seed)
         return out.withColumn("holdout", F.col("split") == "holdout").drop("split")
     n = sum(sets.values())
     quotas = holdout_quotas(sets, f, math.ceil(f * n))
@@ -150,7 +150,7 @@ def three_way_split(df: DataFrame, id_col: str, labels_col: str, val_pct, tst_pc
     check_fractions(val, tst, val + tst)
     sets = labelset_counts(df, labels_col)
     if sets is None:
-        return _balanced(df, id_col, labels_col, {"train": 1 - val - tst, "val": val, "tst": tst}, seed)
+        return split_balanced(df, id_col, labels_col, {"train": 1 - val - tst, "val": val, "tst": tst}, seed)
     n = sum(sets.values())
     held = holdout_quotas(sets, val + tst, math.ceil((val + tst) * n))
     share = tst / (val + tst)
