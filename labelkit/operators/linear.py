@@ -6,23 +6,16 @@ occurrence of a letter word, that word's weight (0 for unknown words).
 
 Scoring adds the empty term once to every row's word list, explodes the words
 and joins them to the weight table in wide form ``(term, w0..wK-1)``, then sums
-per row. When the weight table is small enough (its row count is checked
-against ``broadcast_limit``) the join is a broadcast hash join, and explode,
-join and the partial per-row sums run in one generated-code stage with one
-row per text leaving it. Beyond the limit, word counts are first folded per
-(row, word) and the join shuffles, with AQE splitting partitions of very
-common words.
+per row. Spark decides by the table's size how to join: a small table is
+broadcast, and explode, join and the partial per-row sums run in one
+generated-code stage with one row per text leaving it; a large one is
+shuffled, with AQE splitting partitions of very common words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from labelkit.constants import CODES
 from labelkit.functions import text as TF
@@ -38,8 +31,8 @@ def wide_weights(weights: DataFrame, k: int = len(CODES), with_epoch: bool = Fal
 
 
 def score(texts: DataFrame, id_col: str, text_col: str, weights_wide: DataFrame,
-          k: int = len(CODES), with_epoch: bool = False, broadcast_limit: int = BROADCAST_LIMIT,
-          pooling: str = "sum", carry: list[str] | None = None) -> DataFrame:
+          k: int = len(CODES), with_epoch: bool = False, pooling: str = "sum",
+          carry: list[str] | None = None) -> DataFrame:
     """``(id, epoch?, logits)``: K logits per row of ``texts`` (``id_col`` must be unique).
 
     Rows with a null text are scored as the empty text (biases only). With
@@ -49,36 +42,28 @@ def score(texts: DataFrame, id_col: str, text_col: str, weights_wide: DataFrame,
     """
     carry = list(carry or [])
     if pooling == "mean":
-        return _score_mean(texts, id_col, text_col, weights_wide, k, broadcast_limit, list(carry or []), with_epoch)
+        return _score_mean(texts, id_col, text_col, weights_wide, k, carry, with_epoch)
     terms = F.concat(F.array(F.lit("")), F.coalesce(TF.letter_words(text_col), F.array().cast("array<string>")))
     words = texts.select(id_col, *carry, F.explode(terms).alias("term"))
-    n_weights = weights_wide.count()
     # Carried columns are constant per row, so grouping by them changes nothing
     # and keeps the hash aggregate (first() of a string or array would not).
     keys = [id_col] + (["epoch"] if with_epoch else []) + carry
     # Every row holds the empty term, so a left join keeps rows whose words all
     # miss the table; per epoch the bias rows play that part.
     how = "inner" if with_epoch else "left"
-    if n_weights <= broadcast_limit:
-        joined = words.join(F.broadcast(weights_wide), "term", how)
-        sums = joined.groupBy(*keys).agg(*[F.sum(f"w{i}").alias(f"s{i}") for i in range(k)])
-    else:
-        counted = words.groupBy(id_col, *carry, "term").agg(F.count(F.lit(1)).alias("_n"))
-        joined = counted.join(weights_wide, "term", how)
-        sums = joined.groupBy(*keys).agg(*[F.sum(F.col(f"w{i}") * F.col("_n")).alias(f"s{i}") for i in range(k)])
+    sums = words.join(weights_wide, "term", how).groupBy(*keys).agg(*[F.sum(f"w{i}").alias(f"s{i}") for i in range(k)])
     logits = F.array(*[F.coalesce(F.col(f"s{i}"), F.lit(0.0)) for i in range(k)])
     return sums.select(*[c for c in keys if c not in carry], logits.alias("logits"), *carry)
 
 
 def _score_mean(texts: DataFrame, id_col: str, text_col: str, weights_wide: DataFrame, k: int,
-                broadcast_limit: int, carry: list[str], with_epoch: bool = False) -> DataFrame:
+                carry: list[str], with_epoch: bool = False) -> DataFrame:
     terms = F.concat(F.array(F.lit("")), F.coalesce(TF.letter_words(text_col), F.array().cast("array<string>")))
     words = texts.select(id_col, *carry, F.explode(terms).alias("term"))
-    right = F.broadcast(weights_wide) if weights_wide.count() <= broadcast_limit else weights_wide
     if with_epoch:
         # Word counts per row do not depend on the epoch; take them before the join.
         counted = words.groupBy(id_col, *carry).agg(F.count_if(F.col("term") != "").alias("_words"))
-        joined = words.join(right, "term", "inner")
+        joined = words.join(weights_wide, "term", "inner")
         sums = joined.groupBy(id_col, "epoch", *carry).agg(
             *[F.sum(F.when(F.col("term") != "", F.col(f"w{i}"))).alias(f"s{i}") for i in range(k)],
             *[F.max(F.when(F.col("term") == "", F.col(f"w{i}"))).alias(f"b{i}") for i in range(k)])
@@ -87,7 +72,7 @@ def _score_mean(texts: DataFrame, id_col: str, text_col: str, weights_wide: Data
                            + F.coalesce(F.try_divide(F.col(f"s{i}"), F.col("_words").cast("double")), F.lit(0.0))
                            for i in range(k)])
         return sums.select(id_col, "epoch", logits.alias("logits"), *carry)
-    joined = words.join(right, "term", "left")
+    joined = words.join(weights_wide, "term", "left")
     is_word = F.col("term") != ""
     sums = joined.groupBy(id_col, *carry).agg(
         F.count_if(is_word).alias("_n"),
@@ -102,48 +87,3 @@ def _score_mean(texts: DataFrame, id_col: str, text_col: str, weights_wide: Data
 def status(text_col: str) -> Column:
     """``empty_input`` for a null or empty text, else ``ok`` (a lone space is ok)."""
     return F.when(F.col(text_col).isNull() | (F.col(text_col) == ""), F.lit("empty_input")).otherwise(F.lit("ok"))
-
-
-def collect_head(weights_wide: DataFrame, k: int = len(CODES),
-                 limit: int = BROADCAST_LIMIT) -> tuple[list[str], list[list[float]]]:
-    """Terms and their K weights, brought to the driver behind a row-count check."""
-    rows = weights_wide.select("term", *[f"w{i}" for i in range(k)]).limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"head has more than {limit} terms; use the join-based scorer")
-    return [r["term"] for r in rows], [[float(r[f"w{i}"] or 0.0) for i in range(k)] for r in rows]
-
-
-def map_only_scorer(weights_wide: DataFrame, k: int = len(CODES)):
-    """A pandas UDF ``text -> logits`` that needs no shuffle, for streaming plans.
-
-    Streaming queries cannot aggregate per request and then aggregate again,
-    so this scorer keeps the per-request sum inside the task: the head (a
-    size-checked, fixed-size table) is broadcast once, each task builds a
-    term index and weight matrix, and every batch of texts is scored with
-    NumPy. It gives the same logits as :func:`score` up to float rounding.
-    """
-    terms, weights = collect_head(weights_wide, k)
-    bc = weights_wide.sparkSession.sparkContext.broadcast((terms, weights))
-
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def logits(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        import regex
-
-        names, rows = bc.value
-        index = {t: i for i, t in enumerate(names)}
-        matrix = np.vstack([np.asarray(rows, dtype=np.float64), np.zeros((1, k))])
-        missing = len(names)
-        bias = matrix[index[""]] if "" in index else np.zeros(k)
-        word = regex.compile(r"\p{L}+")
-        for texts in batches:
-            out = []
-            for text in texts:
-                if text is None:
-                    out.append(None)
-                    continue
-                ids = [index.get(w, missing) for w in word.findall(text)]
-                total = bias + (matrix[ids].sum(axis=0) if ids else 0.0)
-                out.append(total.tolist())
-            yield pd.Series(out, index=texts.index)
-
-    return logits

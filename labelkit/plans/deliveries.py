@@ -11,7 +11,6 @@ the table as it was, and one that is repeated finds nothing new.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,12 +34,7 @@ STORED_SCHEMA = T.StructType(
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     """Everything stored so far; empty before the first delivery."""
-    try:
-        return spark.read.schema(STORED_SCHEMA).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], STORED_SCHEMA)
+    return tables.read_or_empty(spark, path, STORED_SCHEMA)
 
 
 def prepared_rows(spark: SparkSession, path: str) -> DataFrame:

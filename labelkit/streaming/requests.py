@@ -18,16 +18,23 @@ running; stop it with ``query.stop()`` and start it again to resume.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from labelkit.constants import CODES
 from labelkit.operators import linear as LN
-from labelkit.operators import metrics as M
+from labelkit.plans.linear import predict_requests
+from labelkit.sources import tables
 from labelkit.sources.tables import REQUEST_SCHEMA
 
 STATUSES = ["ok", "empty_input"]
+BATCHES_SCHEMA = "batch_id long, attempt string"
+PREDICTIONS_SCHEMA = "request_id long, status string, prediction string"
+LABEL_COUNTS_SCHEMA = "code string, n_predicted long, n_requests long"
 
 
 def request_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -62,28 +69,52 @@ def ingest_requests(spark: SparkSession, landing: str, table: str, checkpoint: s
     return _start(writer, processing_time)
 
 
+def _write_once(table: str, results: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """Stores ``results`` of each micro-batch once, however often Spark hands the batch over.
+
+    Rows are written under a fresh attempt id, then one row in ``batches``
+    declares the attempt finished. Rows of attempts that failed half-way are
+    never read, and a batch that has a finished attempt is not written again.
+    """
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark, attempt = batch.sparkSession, uuid.uuid4().hex
+        finished = tables.read_or_empty(spark, f"{table}/batches", BATCHES_SCHEMA)
+        if not finished.where(F.col("batch_id") == batch_id).isEmpty():
+            return
+        marked = results(batch).select("*", F.lit(batch_id).cast("long").alias("batch_id"), F.lit(attempt).alias("attempt"))
+        marked.write.mode("append").parquet(f"{table}/rows")
+        spark.createDataFrame([(batch_id, attempt)], BATCHES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{table}/batches")
+    return write_batch
+
+
+def read_results(spark: SparkSession, table: str, schema: str, latest: bool = False) -> DataFrame:
+    """Rows of all finished micro-batches, or of the latest one."""
+    batches = tables.read_or_empty(spark, f"{table}/batches", BATCHES_SCHEMA)
+    if latest:
+        batches = batches.orderBy(F.desc("batch_id")).limit(1)
+    rows = tables.read_or_empty(spark, f"{table}/rows", f"{schema}, {BATCHES_SCHEMA}")
+    return rows.join(batches, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
+
+
 def serve_requests(spark: SparkSession, landing: str, weights_wide: DataFrame, table: str, checkpoint: str,
                    files_per_batch: int | None = None,
                    processing_time: str | None = None) -> StreamingQuery:
-    """Classify each request once and append the result to a Parquet table (file sink, exactly once).
+    """Classify each request once and store the result; read it with :func:`read_predictions`.
 
-    The plan is map-only after the dedup: the head is broadcast once to a
-    pandas UDF that sums word weights per text (see
-    :func:`labelkit.operators.linear.map_only_scorer`), so no aggregation
-    state is needed; results equal the batch job's up to float rounding.
+    Every micro-batch is scored by the plan that the batch job uses, a join of
+    words and weights, so the head may be of any size.
     """
-    score = LN.map_only_scorer(weights_wide)
+    weights = weights_wide.persist()
     rows = distinct_requests(request_stream(spark, landing, files_per_batch))
-    status = LN.status("texts")
-    scored = rows.select("request_id", status.alias("status"),
-                         F.when(status == "ok", score(F.col("texts"))).alias("logits"))
-    results = scored.select("request_id", "status",
-                            F.when(F.col("status") == "ok", M.prediction_text("logits")).alias("prediction"))
-    writer = (results.writeStream.format("parquet").outputMode("append")
-              .option("path", table).option("checkpointLocation", checkpoint))
+    writer = (rows.writeStream.foreachBatch(_write_once(table, lambda batch: predict_requests(batch, weights)))
+              .option("checkpointLocation", checkpoint))
     return _start(writer, processing_time)
 
 
+def read_predictions(spark: SparkSession, table: str) -> DataFrame:
+    return read_results(spark, table, PREDICTIONS_SCHEMA)
+
+
 def _append_snapshot(table: str):
     """Append each micro-batch's complete result tagged with its batch id.
 
@@ -117,16 +148,23 @@ def count_statuses(spark: SparkSession, landing: str, table: str, checkpoint: st
 def count_predicted_labels(spark: SparkSession, landing: str, weights_wide: DataFrame, table: str,
                            checkpoint: str, files_per_batch: int | None = None,
                            processing_time: str | None = None) -> StreamingQuery:
-    """Running count, per label, of requests predicted to carry it, kept in the state store."""
-    score = LN.map_only_scorer(weights_wide)
+    """Running count, per label, of requests predicted to carry it.
+
+    Each micro-batch adds its counts to those stored with the batch before, so
+    a restarted query goes on from there.
+    """
+    weights = weights_wide.persist()
+
+    def running(batch: DataFrame) -> DataFrame:
+        scored = LN.score(batch.where(LN.status("texts") == "ok"), "request_id", "texts", weights)
+        flags = scored.select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias("code"), (F.element_at("logits", i + 1) > 0).cast("long").alias("n_predicted"),
+                     F.lit(1).cast("long").alias("n_requests")) for i, c in enumerate(CODES)])))
+        counts = flags.unionByName(read_results(spark, table, LABEL_COUNTS_SCHEMA, latest=True))
+        return counts.groupBy("code").agg(F.sum("n_predicted").alias("n_predicted"), F.sum("n_requests").alias("n_requests"))
+
     rows = distinct_requests(request_stream(spark, landing, files_per_batch))
-    ok = rows.where(LN.status("texts") == "ok").select(score(F.col("texts")).alias("logits"))
-    flags = ok.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("code"), (F.element_at("logits", i + 1) > 0).cast("int").alias("hit"))
-        for i, c in enumerate(CODES)])))
-    counts = flags.groupBy("code").agg(F.sum("hit").alias("n_predicted"), F.count(F.lit(1)).alias("n_requests"))
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(_append_snapshot(table))
-              .option("checkpointLocation", checkpoint))
+    writer = rows.writeStream.foreachBatch(_write_once(table, running)).option("checkpointLocation", checkpoint)
     return _start(writer, processing_time)
 
 
@@ -139,9 +177,9 @@ def read_status_counts(spark: SparkSession, table: str) -> DataFrame:
 
 
 def read_label_counts(spark: SparkSession, table: str) -> DataFrame:
+    """The latest running counts, with zeros for a label never predicted."""
     frame = spark.createDataFrame([(c,) for c in CODES], "code string")
-    counts = latest_snapshot(spark, table)
-    total = counts.select(F.max("n_requests")).scalar()
-    return frame.join(counts.select("code", "n_predicted"), "code", "left").select(
+    counts = read_results(spark, table, LABEL_COUNTS_SCHEMA, latest=True)
+    return frame.join(counts, "code", "left").select(
         "code", F.coalesce("n_predicted", F.lit(0)).cast("bigint").alias("n_predicted"),
-        F.coalesce(total, F.lit(0)).cast("bigint").alias("n_requests"))
+        F.coalesce("n_requests", F.lit(0)).cast("bigint").alias("n_requests"))

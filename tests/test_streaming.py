@@ -42,7 +42,7 @@ def test_stream_restart_equals_batch(spark, tmp_path):
 
     ingested = spark.read.parquet(f"{root}/ingest")
     assert sorted(r.request_id for r in ingested.collect()) == [1, 2, 3, 4, 5]
-    served = {r.request_id: (r.status, r.prediction) for r in spark.read.parquet(f"{root}/serve").collect()}
+    served = {r.request_id: (r.status, r.prediction) for r in RS.read_predictions(spark, f"{root}/serve").collect()}
     batch = {r.request_id: (r.status, r.prediction)
              for r in predict_requests(_requests(spark, first + second), wide).collect()}
     assert served == batch
@@ -53,21 +53,34 @@ def test_stream_restart_equals_batch(spark, tmp_path):
     assert counts["A"] == (1, 3) and counts["B"] == (1, 3) and counts["C"] == (0, 3)
 
 
-def test_map_only_scorer_matches_join_scorer(spark):
-    import os
+def test_replayed_and_unfinished_batches_leave_no_copies(spark, tmp_path):
+    table = str(tmp_path / "table")
+    first, second = (spark.createDataFrame([(k, "ok", text)], RS.PREDICTIONS_SCHEMA) for k, text in ((1, "A"), (2, "B")))
+    write = RS._write_once(table, lambda batch: batch)
+    write(first, 0)
+    write(first, 0)
+    # Made up: an attempt at batch 1 that stored its rows and then failed.
+    second.selectExpr("*", "1L AS batch_id", "'lost' AS attempt").write.mode("append").parquet(f"{table}/rows")
+    assert [r.request_id for r in RS.read_predictions(spark, table).collect()] == [1]
+    write(second, 1)
+    assert sorted(r.request_id for r in RS.read_predictions(spark, table).collect()) == [1, 2]
+    assert [r.request_id for r in RS.read_results(spark, table, RS.PREDICTIONS_SCHEMA, latest=True).collect()] == [2]
 
-    from frames import data_root
+
+def test_head_too_large_to_broadcast(spark, sf0001):
     from labelkit.plans.linear import epoch_weights
     from labelkit.sources import tables
-    d = os.path.join(data_root(), "sf0.01")
-    reqs = tables.requests(spark, d).dropDuplicates(["request_id"]).where(LN.status("texts") == "ok")
-    wide = epoch_weights(spark, d, 5)
-    joined = {r.request_id: r.logits for r in LN.score(reqs, "request_id", "texts", wide).collect()}
-    mapped = {r.request_id: r.logits for r in reqs.select("request_id", LN.map_only_scorer(wide)(F.col("texts"))
-                                                              .alias("logits")).collect()}
-    assert joined.keys() == mapped.keys()
-    for key, value in joined.items():
-        assert max(abs(a - b) for a, b in zip(value, mapped[key])) < 1e-9
+
+    requests, wide = tables.requests(spark, sf0001), epoch_weights(spark, sf0001, 5)
+    expected = sorted(predict_requests(requests, wide).collect())
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = predict_requests(requests, wide)
+        assert "SortMergeJoin" in shuffled._jdf.queryExecution().executedPlan().toString()
+        assert sorted(shuffled.collect()) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
 def test_long_running_query_picks_up_new_files(spark, tmp_path):
