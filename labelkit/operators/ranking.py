@@ -13,6 +13,8 @@ Bucket keys:
 * for a seeded random order, the top bits of a 64-bit hash of the seed and
   the row id, which spreads rows evenly however skewed the data is;
 * for row-id order, ``row_id`` shifted right, which holds a fixed id range.
+  Sparse ids can fill about as many ranges as there are rows, so the ranges'
+  offsets are added up over ranges of ranges, at most 65,536 in one task.
 """
 
 from __future__ import annotations
@@ -38,24 +40,40 @@ def id_bucket(c: str | Column, shift: int = ID_BUCKET_SHIFT) -> Column:
     return F.shiftright(F.col(c) if isinstance(c, str) else c, shift)
 
 
+def bucket_offsets(counts: DataFrame, group_cols: list[str], levels: int = 0) -> DataFrame:
+    """``_offset`` (rows in earlier buckets) and ``_total`` (rows in the group) from ``_bucket`` and ``_n``.
+
+    With ``levels`` 0 one task adds up a group's buckets. Each further level
+    first adds up ranges of 65,536 neighbouring bucket numbers.
+    """
+    parent = F.shiftright("_bucket", ID_BUCKET_SHIFT) if levels else F.lit(0)
+    placed = counts.withColumn("_parent", parent)
+    keys = [*group_cols, "_parent"]
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    placed = placed.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    if not levels:
+        return placed.withColumn("_total", F.sum("_n").over(Window.partitionBy(*keys))).drop("_parent", "_n")
+    ranges = counts.groupBy(*group_cols, parent.alias("_bucket")).agg(F.sum("_n").alias("_n"))
+    above = bucket_offsets(ranges, group_cols, levels - 1).withColumnsRenamed({"_bucket": "_parent", "_offset": "_start"})
+    return placed.join(above, keys).select(
+        *group_cols, "_bucket", (F.col("_start") + F.col("_offset")).alias("_offset"), "_total")
+
+
 def positions(df: DataFrame, order: list[str | Column], bucket: Column,
               group_cols: list[str] | None = None, name: str = "position",
-              total_name: str | None = None) -> DataFrame:
+              total_name: str | None = None, levels: int = 0) -> DataFrame:
     """Add ``name``: the 0-based rank of each row by ``order`` within ``group_cols``.
 
     ``bucket`` must be monotone in ``order`` (a row with a smaller key never has
     a larger bucket) and ``order`` must be a total order of the rows. With
     ``total_name`` the group's row count is added too (from the bucket counts).
+    ``levels`` is for buckets that are numbers without a small bound, see
+    :func:`bucket_offsets`.
     """
     group_cols = list(group_cols or [])
     b = df.withColumn("_bucket", bucket)
     counts = b.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    over_buckets = (Window.partitionBy(*(group_cols or [F.lit(0)])).orderBy("_bucket")
-                    .rowsBetween(Window.unboundedPreceding, -1))
-    whole_group = Window.partitionBy(*(group_cols or [F.lit(0)]))
-    offsets = counts.select(*group_cols, "_bucket",
-                            F.coalesce(F.sum("_n").over(over_buckets), F.lit(0)).alias("_offset"),
-                            F.sum("_n").over(whole_group).alias("_total"))
+    offsets = bucket_offsets(counts, group_cols, levels)
     joined = b.join(offsets, group_cols + ["_bucket"], "inner")
     inside = Window.partitionBy(*group_cols, "_bucket").orderBy(*order)
     out = joined.withColumn(name, (F.col("_offset") + F.row_number().over(inside) - 1).cast("bigint"))
@@ -67,7 +85,7 @@ def positions(df: DataFrame, order: list[str | Column], bucket: Column,
 def positions_by_id(df: DataFrame, id_col: str, group_cols: list[str] | None = None,
                     name: str = "position", total_name: str | None = None) -> DataFrame:
     """0-based rank of each row in ascending ``id_col`` (unique within a group)."""
-    return positions(df, [F.col(id_col)], id_bucket(id_col), group_cols, name, total_name)
+    return positions(df, [F.col(id_col)], id_bucket(id_col), group_cols, name, total_name, levels=2)
 
 
 def seeded_positions(df: DataFrame, id_col: str, seed: int, group_cols: list[str] | None = None,

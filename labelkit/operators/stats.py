@@ -7,8 +7,9 @@ Exact percentiles interpolate linearly between order statistics at position
 ``p * (n - 1)`` (NumPy's default). They are computed from the histogram of
 distinct values: a grouped count with map-side partial aggregation (a value
 held by a third of the rows costs one row per partition), then running counts
-over value-range buckets, so no task ever holds more than one bucket's
-distinct values and nothing is collected to the driver.
+over value ranges. A quantile sketch of the distinct values sets the limits of
+the ranges, so each holds about as many of them, also if a few values lie far
+off; no task holds more than one range and nothing is collected to the driver.
 
 The value-count table is materialized once (``checkpoint`` into the
 session's checkpoint folder) because every later step reads it several
@@ -18,7 +19,7 @@ is as small as the number of distinct values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PERCENTILE_BUCKETS = 1024
@@ -45,6 +46,20 @@ def value_counts(df: DataFrame, value_col: str, group_col: str | None = None) ->
     return vals.groupBy(key, "_v").agg(F.count(F.lit(1)).alias("_c")).checkpoint()
 
 
+def range_limits(value_col: str) -> Column:
+    """Aggregate: ascending limits that cut the values into ranges of about equal row counts."""
+    return F.percentile_approx(value_col, [k / PERCENTILE_BUCKETS for k in range(1, PERCENTILE_BUCKETS)], 10 * PERCENTILE_BUCKETS)
+
+
+def range_number(value: Column, limits: Column) -> Column:
+    """How many limits lie below a value, by binary search."""
+    def further(below: Column, step: Column) -> Column:
+        return F.when(F.get(limits, below + step - 1) < value, below + step).otherwise(below)
+
+    steps = [PERCENTILE_BUCKETS >> k for k in range(1, PERCENTILE_BUCKETS.bit_length())]
+    return F.aggregate(F.array(*map(F.lit, steps)), F.lit(0), further)
+
+
 def exact_percentiles(df: DataFrame, value_col: str, percentiles: list[float],
                       group_col: str | None = None, scale: float = 100.0) -> DataFrame:
     """Per group and percentile ``p`` (in units of ``scale``): the interpolated value.
@@ -54,15 +69,10 @@ def exact_percentiles(df: DataFrame, value_col: str, percentiles: list[float],
     key = group_col or "_grp"
     g = [key]
     hist = value_counts(df, value_col, group_col)
-    stats = hist.groupBy(*g).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"),
-                                 F.sum("_c").alias("_n"))
+    stats = hist.groupBy(*g).agg(range_limits("_v").alias("_limits"), F.sum("_c").alias("_n"))
     # Stats hold one row per group, a size fixed by the caller's measures.
     with_range = hist.join(F.broadcast(stats), g, "inner")
-    span = (F.col("_hi") - F.col("_lo")).cast("double")
-    bucket = F.when(span > 0, F.least(
-        F.floor((F.col("_v") - F.col("_lo")).cast("double") / span * PERCENTILE_BUCKETS),
-        F.lit(PERCENTILE_BUCKETS - 1))).otherwise(F.lit(0)).cast("long")
-    with_bucket = with_range.withColumn("_b", bucket)
+    with_bucket = with_range.withColumn("_b", range_number(F.col("_v"), F.col("_limits"))).drop("_limits")
     totals = with_bucket.groupBy(*g, "_b").agg(F.sum("_c").alias("_bn"))
     before = (Window.partitionBy(*g).orderBy("_b")
               .rowsBetween(Window.unboundedPreceding, -1))
