@@ -14,12 +14,13 @@ compared with the rest of their bucket, so no link between components is lost.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelkit.llm.components import connected
@@ -31,6 +32,7 @@ HASHES = BANDS * ROWS
 BITS = 2
 SIGNATURE = [f"sig{k}" for k in range(HASHES * BITS // 64)]
 SLACK = 0.2  # five standard deviations of the estimate
+CLASS_WIDTH = 1.04
 
 _FACTORS = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 _SHIFTS = mix(np.arange(1001, HASHES + 1001, dtype=np.uint64))
@@ -145,14 +147,49 @@ def _similar(left: str, right: str, percent: int) -> Column:
     return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (estimated(left, right) >= percent / 100 - SLACK)
 
 
+def _rare_shingles(region: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles of each set of which a similar set must share one.
+
+    Sets of a and b shingles that are similar enough have at least
+    ``o = percent / (100 + percent) * (a + b)`` in common. With the shingles of
+    both in one order, the first ``a - o + 1`` of the one and the first
+    ``b - o + 1`` of the other therefore share one. The order is from rare to
+    common within the region (``home``), so that what a text has changed comes
+    first. As ``o`` depends on the other set's size, sizes are cut into classes
+    and each set lists its shingles once for every class that it can be
+    similar to. Shingles that no other set has are left out.
+    """
+    share = percent / 100
+    limit = share / (1 + share)
+    width = math.log(CLASS_WIDTH)
+
+    def size_class(size: Column) -> Column:
+        return F.floor(F.log(size) / width).cast("int")
+
+    n = F.col("n_shingles")
+    listed = region.join(sets, "id").select("home", "id", "n_shingles", F.explode("shingles").alias("shingle"))
+    holders = listed.groupBy("home", "shingle").agg(F.count("*").alias("holders"))
+    ordered = listed.join(holders, ["home", "shingle"]).withColumn(
+        "place", F.row_number().over(Window.partitionBy("home", "id").orderBy("holders", "shingle")))
+
+    def reaches(other: Column) -> Column:
+        # A little less than the smallest size of the class, so that rounding never shortens a list.
+        smallest = F.greatest(F.exp(other * width), n * share) * (1 - 1e-9)
+        return F.col("place") <= n - F.ceil((n + smallest) * limit - 1e-6) + 1
+
+    classes = F.sequence(size_class(n * share) - 1, size_class(n / share) + 1)
+    rare = ordered.where("holders > 1").select(
+        "home", "id", "shingle", size_class(n).alias("own_class"), F.explode(F.filter(classes, reaches)).alias("other_class"))
+    return rare.join(region, ["home", "id"])
+
+
 def _links_between(members: DataFrame, leaders: DataFrame, groups: DataFrame, signatures: DataFrame,
                    docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Links that join components, found among bucket members outside their leader's component.
 
     In a large group of near copies, many members look similar and yet are
-    not, each having changed in its own way. A shingle that no other member of
-    the region has cannot be shared, which bounds every pair's overlap from
-    above, so that hardly any pair has to be compared in full.
+    not, each having changed in its own way. So only those are compared that
+    share a rare shingle, see :func:`_rare_shingles`.
     """
     labelled = stored(members.where("members > 2").join(groups, F.col("id") == F.col("node"), "left").select(
         "band", "id", F.coalesce("component", "id").alias("component")), "near-labelled")
@@ -164,21 +201,15 @@ def _links_between(members: DataFrame, leaders: DataFrame, groups: DataFrame, si
                      "near-outside")
     partners = stored(signed.alias("l").join(outside.alias("r"), alike, "left_semi"), "near-partners")
 
-    region = partners.select("home", "id").unionByName(outside.select("home", "id")).distinct()
+    region = stored(partners.unionByName(outside).select("home", "id", "component", "n_shingles", *SIGNATURE)
+                    .dropDuplicates(["home", "id"]), "near-region")
     sets = _sets_of(region, docs, size)
-    alone = (region.join(sets, "id").select("home", "id", F.explode("shingles").alias("shingle"))
-             .groupBy("home", "shingle").agg(F.count("*").alias("holders"), F.min("id").alias("id"))
-             .where("holders = 1").groupBy("home", "id").agg(F.count("*").alias("own")))
-    own = stored(alone, "near-own")
-
-    def bounded(side: DataFrame) -> DataFrame:
-        return side.join(own, ["home", "id"], "left").withColumn(
-            "common", F.col("n_shingles") - F.coalesce("own", F.lit(0)))
-
-    overlap = F.least("l.common", "r.common")
-    possible = 100 * overlap >= percent * (F.col("l.n_shingles") + F.col("r.n_shingles") - overlap)
-    pairs = bounded(outside).alias("l").join(bounded(partners).alias("r"), alike & possible).select(
-        F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b"))
+    rare = stored(_rare_shingles(region, sets, percent), "near-rare")
+    meet = ((F.col("l.home") == F.col("r.home")) & (F.col("l.shingle") == F.col("r.shingle"))
+            & (F.col("l.own_class") == F.col("r.other_class")) & (F.col("l.other_class") == F.col("r.own_class")))
+    pairs = (rare.where("component <> home").alias("l")
+             .join(rare.alias("r"), meet & (F.col("l.component") != F.col("r.component")) & _similar("l", "r", percent))
+             .select(F.least("l.id", "r.id").alias("a"), F.greatest("l.id", "r.id").alias("b")))
     return stored(_confirmed(stored(pairs.distinct(), "near-pairs"), sets, percent), "near-links")
 
 
