@@ -92,7 +92,8 @@ def find_copies(docs: DataFrame) -> DataFrame:
 def drop_copies(docs: DataFrame) -> DataFrame:
     """One document of each distinct text, the one with the largest ``doc_id``, with all its columns."""
     chosen = find_copies(docs).where("kept").select(
-        F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest")).distinct()
-    marked = docs.withColumn("_text", F.sha2(F.coalesce("text", F.lit("")), 256))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_digest"))
-    return marked.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "_text"]).select(*docs.columns)
+        F.col("doc_id").alias("id"), F.col("text_sha256").alias("digest")).distinct()
+    # The row travels as one value, so its columns may have any names.
+    marked = docs.select(F.struct("*").alias("row"), "doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_digest"))
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_digest") == F.col("digest"))
+    return marked.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "text_digest"]).select("row.*")

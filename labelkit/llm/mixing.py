@@ -3,13 +3,13 @@
 Every source gets a target number of words. Where the target exceeds the
 source, each document is first taken a whole number of times. The rest of the
 target is filled by an unequal-probability sample: documents are ranked by
-``odds(random) / odds(inclusion)`` and taken from the front until the words
-are filled; one more document closes the gap that is left. Longer documents have a smaller chance of an extra copy, so that
-no single long text makes up much of what repeats.
+``odds(random) / odds(inclusion)`` and taken from the front until the next one
+does not fit. Further documents then close the gap that is left, the best
+fitting first. Longer documents have a smaller chance of an extra copy, so
+that no single long text makes up much of what repeats.
 
-The outcome fits in one row per source: how many whole copies it gives,
-the rank up to which documents are taken once more, and the one that closes
-the gap.
+The outcome fits in one row per source: how many whole copies it gives, the
+rank up to which documents are taken once more, and the few that close the gap.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from labelkit.llm.storage import checkpointed, stored
 WEIGHTS = (5, 2, 1)
 MAX_COPIES = 3
 BINS = 1 << 14
+CLOSE = 0.01  # part of the target that may be missing or too much
+CLOSING_ROUNDS = 16
 
 
 def n_words(text: str) -> Column:
@@ -96,16 +98,27 @@ def _plan(sized: DataFrame, weights: tuple[int, ...], max_copies: int) -> DataFr
     limits = border.withColumn("running", running).groupBy("_name").agg(
         F.first("_cut").alias("_cut"), F.min(F.when(~fits, F.col("_rank"))).alias("_limit"),
         (F.first("_rest") - F.coalesce(F.max(F.when(fits, F.col("running"))), F.first("filled"))).alias("_gap"))
+    nothing = F.array().cast("array<double>")
     limits = stored(sources.join(limits.withColumnRenamed("_name", "_limited"),
-                                 F.col("_name").eqNullSafe(F.col("_limited")), "left").drop("_limited"), "mix-limits")
-
-    # One more document per source, the one that fills the gap best.
-    left = (sized.join(limits, F.col("source").eqNullSafe(F.col("_name"))).withColumn("_rank", _order())
-            .where(F.col("_rank").isNotNull() & ~_within()))
-    miss = F.abs(F.col("_gap") - F.col("_size"))
-    last = (left.where(miss < F.col("_gap")).groupBy(F.col("_name").alias("_closed"))
-            .agg(F.min(F.struct(miss, "_draw"))["_draw"].alias("_last")))
-    return stored(limits.join(last, F.col("_name").eqNullSafe(F.col("_closed")), "left").drop("_closed"), "mix-plan")
+                                 F.col("_name").eqNullSafe(F.col("_limited")), "left")
+                    .drop("_limited").withColumn("_closing", nothing), "mix-limits")
+
+    # Each round adds the document that fills a source's gap best. Large sources need one, small ones some.
+    open_gap = F.col("_gap") > CLOSE * F.col("target")
+    for _ in range(CLOSING_ROUNDS):
+        left = (sized.join(limits.where(open_gap), F.col("source").eqNullSafe(F.col("_name"))).withColumn("_rank", _order())
+                .where(F.col("_rank").isNotNull() & ~_within() & ~F.array_contains("_closing", F.col("_draw"))))
+        miss = F.abs(F.col("_gap") - F.col("_size"))
+        best = left.where(miss < F.col("_gap")).groupBy(F.col("_name").alias("_closed")).agg(
+            F.min(F.struct(miss.alias("miss"), "_draw", "_size")).alias("_best"))
+        best = stored(best, "mix-closing")
+        if best.isEmpty():
+            break
+        limits = stored(limits.join(best, F.col("_name").eqNullSafe(F.col("_closed")), "left").withColumns({
+            "_gap": F.col("_gap") - F.coalesce("_best._size", F.lit(0)),
+            "_closing": F.concat("_closing", F.when(F.col("_best").isNotNull(), F.array("_best._draw")).otherwise(nothing)),
+        }).drop("_closed", "_best"), "mix-limits")
+    return limits
 
 
 def _within() -> Column:
@@ -117,7 +130,7 @@ def _within() -> Column:
 
 
 def _with_copies(sized: DataFrame, plan: DataFrame) -> DataFrame:
-    extra = F.col("_rank").isNotNull() & (_within() | F.coalesce(F.col("_draw") == F.col("_last"), F.lit(False)))
+    extra = F.col("_rank").isNotNull() & (_within() | F.array_contains("_closing", F.col("_draw")))
     return (sized.join(plan, F.col("source").eqNullSafe(F.col("_name"))).withColumn("_rank", _order())
             .withColumn("_copies", F.col("_whole") + F.when(extra, 1).otherwise(0)))
 
@@ -143,6 +156,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies: int = M
     """The mixed corpus: each document as often as :func:`copies` says, with all its columns."""
     sized = checkpointed(_size(docs.select("doc_id", "source", "text"), seed).drop("text"))
     plan = _plan(sized, weights, max_copies)
+    # The row travels as one value, so its columns may have any names.
+    rows = _size(docs.select(F.struct("*").alias("_row"), "doc_id", "source", "text"), seed)
     repeated = F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))
-    return (_with_copies(_size(docs, seed), plan).where("_copies > 0")
-            .select(*docs.columns, repeated.alias("_copy")).drop("_copy"))
+    return _with_copies(rows, plan).where("_copies > 0").select("_row", repeated.alias("_copy")).select("_row.*")

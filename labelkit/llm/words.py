@@ -4,17 +4,20 @@ The operators that run inside tasks work on the UTF-8 bytes of many texts at
 once. A :class:`TextBlock` holds a few megabytes of consecutive rows; words
 are maximal runs of bytes other than the ASCII white space 0x20 and 0x09-0x0D.
 Spans (words, lines) are hashed to 64 bits from one running polynomial sum, so
-no Python code runs per word.
+no Python code runs per word. Such sums can agree for long spans that differ,
+so spans over 512 bytes are hashed by a digest of their bytes.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
+LONG_SPAN = 512
 
 _MULTIPLIER = 0x9E3779B97F4A7C15 & ~7 | 5  # 5 modulo 8: powers differ in almost all bits
 
@@ -70,6 +73,7 @@ class TextBlock:
         self.data = data[offsets[0]:offsets[-1]]
         self.offsets = offsets.astype(np.int64) - int(offsets[0])
         self.rows = len(column)
+        self.fold_case = fold_case
         self._values = _FOLDED_VALUES if fold_case else _BYTE_VALUES
         self._sums: np.ndarray | None = None
 
@@ -114,7 +118,12 @@ class TextBlock:
             sums = np.zeros(len(self.data) + 1, dtype=np.uint64)
             np.cumsum(self._values[self.data] * powers[:len(self.data)], out=sums[1:])
             self._sums = sums
-        return mix((self._sums[ends] - self._sums[starts]) * inverses[starts])
+        found = mix((self._sums[ends] - self._sums[starts]) * inverses[starts])
+        for k in np.flatnonzero(ends - starts > LONG_SPAN):
+            span = self.data[starts[k]:ends[k]].tobytes()
+            digest = hashlib.blake2b(span.lower() if self.fold_case else span, digest_size=8).digest()
+            found[k] = int.from_bytes(digest, "little")
+        return found
 
 
 def running_sum(flags: np.ndarray) -> np.ndarray:
