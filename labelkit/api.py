@@ -188,8 +188,9 @@ def recommend_max_length(df: DataFrame, col: str, p: float = 0.95, cap: int = 51
                     (need > cap).alias("capped"))
 
 
-def encode_text(df: DataFrame, id_col: str, col: str, vocab_table: DataFrame, max_length: int = 100) -> DataFrame:
-    return tokens.encode_text(df, id_col, col, vocab_table, max_length)
+def encode_text(df: DataFrame, id_col: str, col: str, vocab_table: DataFrame, max_length: int = 100,
+                padding: bool = True, truncation: bool = True) -> DataFrame:
+    return tokens.encode_text(df, id_col, col, vocab_table, max_length, padding, truncation)
 
 
 # --- ordering and splitting ----------------------------------------------------

@@ -109,12 +109,17 @@ class WordPiece:
         # Every word has a token at least, so the first n words are enough.
         return F.slice(self._ids(F.slice(split_words(F.coalesce(col, F.lit(""))), 1, n)), 1, n)
 
-    def frame(self, ids: Column, max_length: int = 100) -> tuple[Column, Column]:
-        """``(input_ids, attention_mask)`` around already truncated ids: [CLS], ids, [SEP], padding."""
+    def all_ids(self, text: str | Column) -> Column:
+        """Ids of all tokens (no special tokens); a null text has none."""
+        col = F.col(text) if isinstance(text, str) else text
+        return self._ids(split_words(F.coalesce(col, F.lit(""))))
+
+    def frame(self, ids: Column, max_length: int = 100, padding: bool = True) -> tuple[Column, Column]:
+        """``(input_ids, attention_mask)`` around ids: [CLS], ids, [SEP] and, if wanted, padding."""
         if max_length < 2:
             raise ValueError("max_length must leave room for [CLS] and [SEP]")
         used = F.size(ids) + 2
-        pad = F.lit(max_length) - used
+        pad = F.greatest(F.lit(max_length) - used, F.lit(0)) if padding else F.lit(0)
         input_ids = F.concat(F.array(F.lit(self.vocab[CLS])), ids, F.array(F.lit(self.vocab[SEP])),
                              F.array_repeat(F.lit(self.vocab[PAD]), pad))
         mask = F.concat(F.array_repeat(F.lit(1), used), F.array_repeat(F.lit(0), pad))
@@ -127,9 +132,14 @@ def token_lengths(df: DataFrame, id_col: str, text_col: str, vocab_table: DataFr
 
 
 def encode_text(df: DataFrame, id_col: str, text_col: str, vocab_table: DataFrame,
-                max_length: int = 100) -> DataFrame:
-    """Token ids and attention mask of fixed length; the tokenizer runs once per row."""
+                max_length: int = 100, padding: bool = True, truncation: bool = True) -> DataFrame:
+    """Token ids and attention mask; the tokenizer runs once per row.
+
+    With ``padding`` shorter texts are filled up to ``max_length``, with
+    ``truncation`` longer ones are cut to it; with both, all have that length.
+    """
     wp = WordPiece(vocab_table)
-    ids = df.select(id_col, wp.first_ids(text_col, max_length - 2).alias("_ids"))
-    input_ids, mask = wp.frame(F.col("_ids"), max_length)
+    tokens = wp.first_ids(text_col, max_length - 2) if truncation else wp.all_ids(text_col)
+    ids = df.select(id_col, tokens.alias("_ids"))
+    input_ids, mask = wp.frame(F.col("_ids"), max_length, padding)
     return ids.select(id_col, input_ids.alias("input_ids"), mask.alias("attention_mask"))

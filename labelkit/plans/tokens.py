@@ -37,10 +37,11 @@ def recommend_max_length(spark: SparkSession, data_dir: str, p: float = 0.95, ca
                     (need > cap).alias("capped"))
 
 
-def encode_text(spark: SparkSession, data_dir: str, max_length: int = 100) -> DataFrame:
-    """Fixed-length token ids and attention mask of every kept abstract."""
+def encode_text(spark: SparkSession, data_dir: str, max_length: int = 100, padding: bool = True,
+                truncation: bool = True) -> DataFrame:
+    """Token ids and attention mask of every kept abstract, by default of fixed length."""
     return TK.encode_text(kept_texts(spark, data_dir), ID_COL, TEXT_COL, tables.wordpiece_vocab(spark, data_dir),
-                          max_length)
+                          max_length, padding, truncation)
 
 
 def truncation_share(spark: SparkSession, data_dir: str, max_length: int = 100) -> DataFrame:

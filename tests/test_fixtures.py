@@ -127,6 +127,14 @@ def test_wordpiece_small_vocabulary(spark):
     assert enc[1] == ([2, 5, 6, 7, 8, 3], [1, 1, 1, 1, 1, 1])
     assert enc[2] == ([2, 3, 0, 0, 0, 0], [1, 1, 0, 0, 0, 0])
 
+    def lengths(**choices) -> list[tuple[int, int]]:
+        rows = TK.encode_text(texts, "row_id", "t", vocab, 6, **choices).collect()
+        return [(len(r.input_ids), sum(r.attention_mask)) for r in sorted(rows)]
+
+    assert lengths(padding=False) == [(5, 5), (6, 6), (2, 2)]
+    assert lengths(truncation=False) == [(6, 5), (9, 9), (6, 2)]
+    assert lengths(padding=False, truncation=False) == [(5, 5), (9, 9), (2, 2)]
+
 
 def test_label_vector_text(spark):
     from labelkit.functions import vectors as VF
