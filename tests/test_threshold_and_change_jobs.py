@@ -116,6 +116,22 @@ def test_saved_epoch_on_a_held_out_split(spark, folder):
         linear.evaluate_test_split(spark, folder, epoch=99)
 
 
+def test_metrics_of_a_held_out_split(spark, folder):
+    rows = splits.split_rows(spark, folder).where("split = 'tst'").select("row_id", "labels")
+    # A null text has no score of its own; the biases decide.
+    bias = linear.epoch_weights(spark, folder, 5).where("term = ''").select(F.array(*(f"w{k}" for k in range(15))).alias("bias"))
+    scored = rows.join(linear.score_abstracts_linear(spark, folder, epoch=5), "row_id", "left").crossJoin(bias).select(
+        "labels", F.coalesce("logits", "bias").alias("logits")).collect()
+    per_label = []
+    for k in range(15):
+        right, said, true = (sum(found) for found in zip(*(
+            ((r.logits[k] > 0) * r.labels[k], r.logits[k] > 0, r.labels[k]) for r in scored)))
+        per_label.append((right / said if said else 0, right / true if true else 0, 2 * right / (said + true) if said + true else 0))
+    found = linear.evaluate_test_split(spark, folder, "tst").first()
+    expected = [sum(values) / 15 for values in zip(*per_label)]
+    assert [found.precision, found.recall, found.f1] == pytest.approx(expected) and 0 < found.f1 < 1
+
+
 def test_leaked_texts(spark, tmp_path):
     # Made-up texts: twenty pairs that differ in case and spacing only.
     rows = [(i, f"Text  {i // 2} " if i % 2 else f"text {i // 2}", "['Anatomy [A]']") for i in range(40)]
