@@ -40,6 +40,24 @@ def row_loss(logits: str, labels: str, k: int = len(CODES)) -> Column:
     return total / k
 
 
+def most_doubted(df: DataFrame, group_cols: list[str], logits: str = "logits", labels: str = "labels",
+                 codes: list[str] = CODES) -> DataFrame:
+    """Per group: rows ``n``, ``mean_loss``, and the code with the highest mean loss (ties: the earlier one).
+
+    ``given`` tells whether that code is among the labels, which are the same
+    in all rows of a group; ``code_loss`` is its mean loss.
+    """
+    means = df.groupBy(*group_cols).agg(
+        F.count("*").cast("int").alias("n"), F.first(labels).alias("_labels"),
+        *(F.avg(bce(_z(logits, i), _y(labels, i))).alias(f"_loss{i}") for i in range(len(codes))))
+    worst = F.greatest(*(F.struct(F.col(f"_loss{i}").alias("loss"), F.lit(-i).alias("place")) for i in range(len(codes))))
+    total = sum((F.col(f"_loss{i}") for i in range(1, len(codes))), F.col("_loss0"))
+    at = 1 - F.col("_worst.place")
+    return means.select(*group_cols, "n", "_labels", (total / len(codes)).alias("mean_loss"), worst.alias("_worst")).select(
+        *group_cols, "n", "mean_loss", F.element_at(F.array(*map(F.lit, codes)), at).alias("code"),
+        (F.element_at("_labels", at) == 1).alias("given"), F.col("_worst.loss").alias("code_loss"))
+
+
 def predicted_vector(logits: str, k: int = len(CODES)) -> Column:
     return F.array(*[(_z(logits, i) > 0).cast("int") for i in range(k)])
 

@@ -129,6 +129,11 @@ def tune_label_thresholds(spark: SparkSession, data_dir: str, epoch: int = 5) ->
         F.col("f1").alias("default_f1"))
 
 
+def suspect_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per abstract, its mean loss over all epochs and the label that the encoder contradicts most."""
+    return M.most_doubted(scored_rows(spark, data_dir), [ID_COL]).withColumnRenamed("n", "n_epochs")
+
+
 _SCORED_SQL = r"""
 WITH """ + KEPT_CTE.replace(
     "QUALIFY row_number() OVER (PARTITION BY abstractText ORDER BY row_id) = 1", "") + "," + PARSED_CTE + "," \
@@ -183,3 +188,12 @@ SELECT row_id, list_transform(logits, lambda z: CASE WHEN z > 0 THEN 1 ELSE 0 EN
                               lambda c, i: logits[i] > 0), ',') AS prediction
 FROM s
 """
+
+SUSPECT_LABELS_SQL = _SCORED_SQL + """
+, kl AS (SELECT row_id, k, y, count(*) AS n,
+                avg(greatest(z, 0) - z * y + ln(1 + exp(-abs(z)))) AS loss FROM el GROUP BY ALL)
+SELECT row_id, CAST(any_value(n) AS INTEGER) AS n_epochs, avg(loss) AS mean_loss,
+  ['A','B','C','D','E','F','G','H','I','J','K','L','M','N','Z'][arg_max(k, (loss, -k)) + 1] AS code,
+  arg_max(y, (loss, -k)) = 1 AS given, max(loss) AS code_loss
+FROM kl GROUP BY row_id
+"""

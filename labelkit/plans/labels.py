@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelkit.constants import CODES, ID_COL, INDICATOR_COLUMNS, LABEL_LIST_COL
+from labelkit.functions import labels as LF
 from labelkit.operators import labels as L
 from labelkit.plans.common import kept_rows, used_rows
 from labelkit.plans.oracle_sql import ITEM_RE, LIST_RE, PARSED_CTE, USED_ROWS
 from labelkit.sources import tables
 
+TREE_NUMBER = r"\A[A-NZ][0-9]"
+
 
 def label_counts_after_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """After removing duplicate texts: abstracts with and without each label."""
@@ -86,7 +89,6 @@ FROM per_code
 
 def rows_with_label(spark: SparkSession, data_dir: str, label: str = "Arts and Letters [K]") -> DataFrame:
     """Deduplicated abstracts whose parsed list holds an item exactly equal to ``label``."""
-    from labelkit.functions import labels as LF
     kept = kept_rows(spark, data_dir, [ID_COL, LABEL_LIST_COL])
     items = LF.parse_items(LABEL_LIST_COL)
     return kept.where(F.coalesce(F.array_contains(items, label), F.lit(False))).select(ID_COL, LABEL_LIST_COL)
@@ -245,3 +247,36 @@ SELECT CAST(count(*) AS BIGINT) AS n_rows, avg(k) AS cardinality, avg(k) / 15 AS
        CAST(count(*) FILTER (WHERE k = 0) AS BIGINT) AS n_without_labels
 FROM n
 """
+
+
+def restore_lost_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels of every kept row: from its label list, else from its tree numbers, else null; ``origin`` says which.
+
+    A tree number such as ``E04.659`` begins with the letter of its label. One
+    item that is no tree number makes the whole list unusable.
+    """
+    kept = kept_rows(spark, data_dir, [ID_COL, LABEL_LIST_COL, "meshid"])
+    parsed = kept.select(ID_COL, LF.parse_items(LABEL_LIST_COL).alias("items"), LF.parse_items("meshid").alias("numbers"))
+    in_tree = F.coalesce(F.forall("numbers", lambda x: x.rlike(TREE_NUMBER)), F.lit(False))
+    origin = F.when(LF.is_valid_label_list(F.col("items")), "list").when(in_tree, "tree").otherwise("none")
+    codes = (F.when(F.col("origin") == "list", F.transform("items", LF.item_code))
+             .when(F.col("origin") == "tree", F.transform("numbers", lambda x: x.substr(1, 1))))
+    found = parsed.withColumn("origin", origin).select(ID_COL, "origin", codes.alias("codes"))
+    return found.select(ID_COL, "origin", F.when(F.col("codes").isNotNull(), LF.label_vector(F.col("codes"))).alias("labels"))
+
+
+RESTORE_LOST_LABELS_SQL = USED_ROWS + r"""
+, tree AS (
+  SELECT k.row_id, CASE WHEN regexp_full_match(meshid, '""" + LIST_RE.replace("'", "''") + r"""')
+    THEN list_transform(regexp_extract_all(meshid, '(?s)(?:""" + ITEM_RE.replace("'", "''") + r""")'),
+                        lambda x: regexp_replace(x[2:-2], '(?s)\\(.)', '\1', 'g')) END AS numbers
+  FROM kept k ANTI JOIN used u USING (row_id))
+, judged AS (SELECT *, coalesce(len(list_filter(numbers, lambda x: NOT regexp_matches(x, '^[A-NZ][0-9]'))) = 0, false) AS usable
+             FROM tree)
+SELECT row_id, 'list' AS origin, labels FROM used
+UNION ALL
+SELECT row_id, CASE WHEN usable THEN 'tree' ELSE 'none' END,
+  CASE WHEN usable THEN [CASE WHEN list_contains(list_transform(numbers, lambda x: x[1]), c) THEN 1 ELSE 0 END
+    FOR c IN ['A','B','C','D','E','F','G','H','I','J','K','L','M','N','Z']] END
+FROM judged
+"""

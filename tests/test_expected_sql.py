@@ -15,6 +15,7 @@ CASES = [
     (labels, "multi_hot_encode"), (labels, "pack_label_vectors"), (labels, "labelset_frequencies"),
     (labels, "singleton_labelsets"), (labels, "label_cooccurrence"), (labels, "vocabulary_drift_check"),
     (labels, "label_codes"), (labels, "label_cardinality"), (labels, "label_list_quarantine"),
+    (labels, "restore_lost_labels"),
     (corpus, "select_columns"), (corpus, "preview_rows"), (corpus, "lookup_rows_by_id"), (corpus, "describe_numeric"),
     (corpus, "distinct_counts"), (corpus, "duplicate_flags"), (corpus, "duplicate_groups"),
     (corpus, "dedup_abstracts"), (corpus, "uniqueness_check"), (corpus, "duplicate_label_conflicts"),
@@ -23,7 +24,7 @@ CASES = [
     (lengths, "term_document_frequency"),
     (evaluation, "threshold_predictions"), (evaluation, "bce_loss"), (evaluation, "batch_mean_loss"),
     (evaluation, "per_label_confusion"), (evaluation, "epoch_history"), (evaluation, "best_epoch"),
-    (evaluation, "evaluate_checkpoint"),
+    (evaluation, "evaluate_checkpoint"), (evaluation, "suspect_labels"),
     (linear, "score_abstracts_linear"), (linear, "serve_predictions"), (linear, "checkpoint_roundtrip"),
     (linear, "linear_head_epoch_metrics"),
     (splits, "assign_eval_batches"), (requests, "request_log_report"),
