@@ -85,9 +85,9 @@ class TextBlock:
         sums = running_sum(flags)
         return sums[self.offsets[1:]] - sums[self.offsets[:-1]]
 
-    def words(self) -> tuple[np.ndarray, np.ndarray]:
-        """Start and end byte of each word; no word crosses a row."""
-        inside = ~SPACE[self.data]
+    def words(self, gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+        """Start and end byte of each word between bytes of ``gaps``; no word crosses a row."""
+        inside = ~gaps[self.data]
         cut = np.zeros(len(self.data) + 1, dtype=bool)
         cut[self.offsets] = True
         after_gap = np.empty_like(inside)

@@ -9,7 +9,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -122,6 +122,31 @@ def test_quality_and_toxicity_learn_from_labels(spark):
     assert scored.where("predicted = toxic").count() >= 0.95 * scored.count()
 
 
+def test_toxicity_equals_plain_word_models(spark):
+    rng = np.random.default_rng(6)
+    # Made-up documents: some labelled toxic, some ordinary, some without a label.
+    texts = [rng.choice(WORDS, 40).tolist() + (["Nasty!", "slur"] if k % 3 == 0 else []) for k in range(90)]
+    docs = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(texts)], "doc_id long, text string")
+    labels = {k: int(k % 3 == 0) for k in range(60)}
+    known = spark.createDataFrame(list(labels.items()), "doc_id long, toxic int")
+    model = toxicity.train(docs, known, sample_rows=0)  # every label is counted
+    held = [set(" ".join(words).lower().replace("!", "").split()) for words in texts]
+    docs_with = Counter(word for words in held for word in words)
+    sides = [Counter(word for k, label in labels.items() if label == side for word in held[k]) for side in (1, 0)]
+
+    def chance(word, side):
+        size = sum(side.values())
+        shared = docs_with[word] / sum(docs_with.values())
+        return max(side[word] - 0.75, 0) / size + 0.75 * len(side) / size * shared
+
+    excess = {word: np.log(chance(word, sides[0]) / chance(word, sides[1])) - toxicity.MARGIN for word in sides[0]}
+    expected = sorted(value for value in excess.values() if value > 0)
+    assert [row.excess for row in model.words.orderBy("excess").collect()] == pytest.approx(expected)
+    found = {row.doc_id: row.evidence for row in toxicity._evidence(docs, model.words, model.slots).collect()}
+    for k, words in enumerate(held):
+        assert found[k] == pytest.approx((sum(max(excess.get(word, 0), 0) for word in words) / len(words)) ** 0.5, abs=1e-3)
+
+
 def test_toxicity_of_odd_rows(odd, empty):
     model = toxicity.train(odd, odd.select("doc_id", F.lit(0).alias("toxic")))
     scores = toxicity.score(odd, model).collect()
