@@ -80,17 +80,17 @@ def audit(trusted: Replica, checked: Replica) -> DataFrame:
     A record that is both moved and changed counts as missing. So does one that
     was lost while identical records stay.
     """
-    suspect = _differing(*(side.nodes.where(F.col("level") == LEVELS) for side in (trusted, checked)), ["archive"])
+    suspect = stored(_differing(*(side.nodes.where(F.col("level") == LEVELS) for side in (trusted, checked)), ["archive"]),
+                     "fixity-suspect")
     for level in range(LEVELS - 1, -1, -1):
         below = []
         for side in (trusted, checked):
             nodes = side.nodes.where(F.col("level") == level).withColumn("parent", F.floor(F.col("node") / FAN_OUT))
             keys = ["archive"] if level == LEVELS - 1 else ["archive", "parent"]
             below.append(nodes.join(suspect, keys, "left_semi"))
-        suspect = _differing(*below, ["archive", "node"])
+        suspect = stored(_differing(*below, ["archive", "node"]), "fixity-suspect")
         if level:
             suspect = suspect.withColumnRenamed("node", "parent")
-    suspect = stored(suspect, "fixity-suspect")
 
     def within(side: Replica) -> DataFrame:
         placed = side.leaves.withColumn("node", F.floor(F.col("offset") / RANGE_BYTES))
