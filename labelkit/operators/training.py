@@ -15,8 +15,9 @@ Every step is a Spark job over the sparse feature table:
 4. AdamW update of every term's weights and moments (a join on the term).
 
 The bias is the weight of the empty term, a feature equal to 1 on every row,
-so its gradient comes out of the same per-term sums; logits take it from the
-parameter table without a join, as that key would stand on every row. The parameter table is
+so its gradient comes out of the same per-term sums; logits take it without a
+join, as that key would stand on every row: the job that writes the parameters
+observes its value. The parameter table is
 written to the session's checkpoint folder after each step, which cuts the
 lineage of the loop; a step is one Spark job.
 
@@ -29,7 +30,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from labelkit.constants import CODES
@@ -74,7 +75,8 @@ def head_rows(params: DataFrame, idf: DataFrame, epoch: int) -> DataFrame:
 def train(train_rows: DataFrame, id_col: str, text_col: str, labels_col: str = "labels",
           epochs: int = 5, steps_per_epoch: int = 2, lr: float = 0.3, seed: int = 1,
           betas: tuple[float, float] = (0.9, 0.999), eps: float = 1e-8, weight_decay: float = 0.01,
-          k: int = len(CODES), broadcast_limit: int = LN.BROADCAST_LIMIT, val_rows: DataFrame | None = None):
+          k: int = len(CODES), broadcast_limit: int = LN.BROADCAST_LIMIT, val_rows: DataFrame | None = None,
+          batch_size: int | None = None):
     """Yield ``(epoch, head_rows, train_summary, val_summary)`` after every epoch.
 
     The summaries (rows, mean loss, macro precision, recall and F1 at the
@@ -82,6 +84,11 @@ def train(train_rows: DataFrame, id_col: str, text_col: str, labels_col: str = "
     same logits as scoring texts with the saved head; ``val_summary`` is None
     without ``val_rows``.
 
+    An epoch has ``steps_per_epoch`` mini-batches of about equal size or, with
+    ``batch_size``, shuffled ones of exactly so many rows, of which the last
+    may be short. Each step reads the features once, so batches should hold a
+    fair share of a large corpus.
+
     The feature and label tables are hash-partitioned by row once and kept
     (memory and disk; a lost block is rebuilt from ``train_rows``, which
     should be a stored table), and a mini-batch is a filter on a seeded hash
@@ -110,35 +117,41 @@ def train(train_rows: DataFrame, id_col: str, text_col: str, labels_col: str = "
         held += [val_x, val_y]
         val = (val_x, val_y)
     try:
-        for epoch, params, weights in _steps(x, rows, id_col, epochs, steps_per_epoch, lr, seed, betas, eps,
-                                    weight_decay, k, broadcast_limit, parts):
-            train_summary = feature_summary(x, rows, weights, id_col, k)
-            val_summary = feature_summary(val[0], val[1], weights, id_col, k) if val else None
+        for epoch, params, weights, bias in _steps(x, rows, id_col, epochs, steps_per_epoch, lr, seed, betas, eps,
+                                    weight_decay, k, broadcast_limit, parts, batch_size):
+            train_summary = feature_summary(x, rows, weights, bias, id_col, k)
+            val_summary = feature_summary(val[0], val[1], weights, bias, id_col, k) if val else None
             yield epoch, head_rows(params, idf, epoch), train_summary, val_summary
     finally:
         for frame in held:
             frame.unpersist()
 
 
-def _logits(x: DataFrame, rows: DataFrame, weights: DataFrame, id_col: str, k: int) -> DataFrame:
+def _logits(x: DataFrame, rows: DataFrame, weights: DataFrame, bias: list[float], id_col: str, k: int) -> DataFrame:
     """``rows`` with their ``logits``. The bias, which every row has, is added after the join on the term."""
-    bias = weights.where("term = ''").first()["w"]
     sums = (x.where("term <> ''").join(weights, "term")
             .groupBy(id_col).agg(*[F.sum(F.col("x") * F.element_at("w", i + 1)).alias(f"s{i}") for i in range(k)]))
-    shift = F.lit([float(b) for b in bias])
+    shift = F.lit(bias)
     return rows.join(sums, id_col, "left").select(*rows.columns, F.array(*[
         F.coalesce(F.col(f"s{i}"), F.lit(0.0)) + F.element_at(shift, i + 1) for i in range(k)]).alias("logits"))
 
 
-def feature_summary(x: DataFrame, rows: DataFrame, weights: DataFrame, id_col: str, k: int = len(CODES)):
+def feature_summary(x: DataFrame, rows: DataFrame, weights: DataFrame, bias: list[float], id_col: str,
+                    k: int = len(CODES)):
     """Rows, mean loss and macro metrics of ``sum_w x * theta`` (bias included) against the labels."""
-    scored = _logits(x, rows, weights, id_col, k).select(F.lit(0).alias("_g"), "logits", F.col("y").alias("labels"))
+    scored = _logits(x, rows, weights, bias, id_col, k).select(F.lit(0).alias("_g"), "logits", F.col("y").alias("labels"))
     return M.summary(scored, ["_g"], k=k).drop("_g").first()
 
 
+def numbered_batches(rows: DataFrame, id_col: str, epoch: int, batch_size: int, seed: int) -> DataFrame:
+    """``id_col`` and ``batch``: the rows shuffled for an epoch and cut into batches."""
+    placed = ranking.seeded_positions(rows.withColumn("epoch", F.lit(epoch)), id_col, seed, salt_cols=["epoch"])
+    return placed.select(id_col, F.floor(F.col("position") / batch_size).alias("batch"))
+
+
 def _steps(x, rows, id_col, epochs, steps_per_epoch, lr, seed, betas, eps, weight_decay, k,
-           broadcast_limit, parts):
-    """Yield ``(epoch, params, weights)``; every step is one Spark job that writes the new parameters."""
+           broadcast_limit, parts, batch_size):
+    """Yield ``(epoch, params, weights, bias)``; every step is one Spark job that writes the new parameters."""
     n = rows.count()
     prevalence = rows.agg(*[F.avg(F.element_at("y", i + 1)).alias(f"p{i}") for i in range(k)]).first()
     start = []
@@ -161,21 +174,26 @@ def _steps(x, rows, id_col, epochs, steps_per_epoch, lr, seed, betas, eps, weigh
     def batch_of(epoch):
         return F.pmod(ranking.seeded_hash(seed, F.lit(epoch), id_col), F.lit(steps_per_epoch))
 
-    per_epoch = rows.select(F.explode(F.array(*[F.struct(F.lit(e).alias("e"), batch_of(e).alias("b"))
-                                                for e in range(1, epochs + 1)])).alias("x"))
-    sizes = {(r["e"], r["b"]): r["n"]
-             for r in per_epoch.groupBy("x.e", "x.b").agg(F.count(F.lit(1)).alias("n")).collect()}
-    step = 0
+    def mini_batches(epoch):
+        """Features, rows and number of rows of each batch of an epoch."""
+        if batch_size is None:
+            number = batch_of(epoch)
+            sizes = dict(rows.groupBy(number.alias("batch")).count().collect())
+            for b in sorted(sizes):
+                yield x.where(number == b), rows.where(number == b), sizes[b]
+            return
+        placed = numbered_batches(rows.select(id_col), id_col, epoch, batch_size, seed).checkpoint()
+        for b in range(math.ceil(n / batch_size)):
+            chosen = placed.where(F.col("batch") == b).select(id_col)
+            yield (x.join(chosen, id_col, "left_semi"), rows.join(chosen, id_col, "left_semi"),
+                   min(batch_size, n - b * batch_size))
+
+    step, bias = 0, start
     for epoch in range(1, epochs + 1):
-        for s in range(steps_per_epoch):
-            n_b = sizes.get((epoch, s), 0)
-            if n_b == 0:
-                continue
+        for xs, ys, n_b in mini_batches(epoch):
             step += 1
-            in_batch = batch_of(epoch) == s
-            xs = x.where(in_batch)
             weights = weights_of(params)
-            scored = _logits(xs, rows.where(in_batch), weights, id_col, k)
+            scored = _logits(xs, ys, weights, bias, id_col, k)
             resid = scored.select(id_col, F.array(*[
                 F.lit(1.0) / (1 + F.exp(-F.element_at("logits", i + 1))) - F.element_at("y", i + 1)
                 for i in range(k)]).alias("r"))
@@ -195,8 +213,11 @@ def _steps(x, rows, id_col, epochs, steps_per_epoch, lr, seed, betas, eps, weigh
                            lambda wm, v: wm["w"] * (1 - lr * weight_decay)
                            - lr * (wm["m"] / c1) / (F.sqrt(v / c2) + eps)).alias("w"),
                 "m", "v")
-            params = updated.checkpoint()
-        yield epoch, params, weights_of(params)
+            seen = Observation()
+            params = updated.observe(seen, *[
+                F.max(F.when(F.col("term") == "", F.element_at("w", i + 1))).alias(str(i)) for i in range(k)]).checkpoint()
+            bias = [seen.get[str(i)] for i in range(k)]
+        yield epoch, params, weights_of(params), bias
 
 
 def score_head(rows: DataFrame, id_col: str, text_col: str, head: DataFrame, k: int = len(CODES),

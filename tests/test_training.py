@@ -75,3 +75,31 @@ def test_from_the_export_to_test_metrics(spark, tmp_path):
     assert abs(rows["val"].n_rows - 0.2 * n) <= 2 + 0.01 * n and abs(rows["tst"].n_rows - 0.1 * n) <= 2 + 0.01 * n
     with pytest.raises(ValueError):
         training.train_and_test(spark, folder, 0.6, 0.4, out_dir=str(tmp_path / "none"))
+
+
+def test_batches_of_a_chosen_size_equal_plain_adamw(spark):
+    import numpy as np
+
+    from labelkit.operators import training as TR
+    texts = ["a b", "b c", "a a c", "d", "", "c d d", "a d"]
+    labels = np.array([[1, 0], [0, 1], [1, 1], [0, 0], [1, 0], [0, 1], [1, 0]])
+    rows = spark.createDataFrame([(k, t, y.tolist()) for k, (t, y) in enumerate(zip(texts, labels))],
+                                 "row_id long, text string, labels array<int>")
+    words = [t.split() for t in texts]
+    idf = {w: np.log(8 / (sum(w in have for have in words) + 1)) for w in "abcd"}
+    x = np.array([[have.count(w) * idf[w] / max(len(have), 1) for w in "abcd"] + [1.0] for have in words])
+    theta, m, v, step = np.zeros((5, 2)), 0, 0, 0
+    theta[-1] = np.log(labels.mean(0) / (1 - labels.mean(0)))
+    trained = TR.train(rows, "row_id", "text", epochs=2, k=2, seed=3, batch_size=3)
+    for epoch, head, _, _ in trained:
+        batches = {r.row_id: r.batch for r in TR.numbered_batches(rows.select("row_id"), "row_id", epoch, 3, 3).collect()}
+        for b, size in enumerate((3, 3, 1)):
+            chosen = [k for k in range(7) if batches[k] == b]
+            assert len(chosen) == size
+            step += 1
+            g = x[chosen].T @ (1 / (1 + np.exp(-x[chosen] @ theta)) - labels[chosen]) / size
+            m, v = 0.9 * m + 0.1 * g, 0.999 * v + 0.001 * g * g
+            theta = theta * (1 - 0.3 * 0.01) - 0.3 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
+        found = {(r.term, r.label_idx): r.weight for r in head.collect()}
+        for i, word in enumerate(["a", "b", "c", "d", ""]):
+            assert [found[word, k] for k in range(2)] == pytest.approx(theta[i] * idf.get(word, 1), abs=1e-6)
