@@ -27,3 +27,19 @@ def test_encoder_logits_match_numpy(spark, tmp_path):
     for rid, ids in expected_ids.items():
         want = table[ids].astype(np.float32).mean(axis=0)
         assert np.allclose(got[rid], want, atol=1e-5)
+
+
+def test_model_runs_on_few_texts_at_once():
+    import pyarrow as pa
+
+    from labelkit.operators import encoder
+    sizes = []
+
+    def run(ids, mask):
+        sizes.append(len(ids))
+        return np.stack([ids.sum(axis=1), mask.sum(axis=1)], axis=1).astype(np.float32)
+
+    ids = [[k, k + 1, k + 2] for k in range(1000)]
+    got = encoder._run_in_parts(run, pa.array(ids, pa.list_(pa.int32())), pa.array([[1, 1, 0]] * 1000, pa.list_(pa.int32())))
+    assert got.to_pylist() == [[3.0 * k + 3, 2.0] for k in range(1000)]
+    assert max(sizes) <= encoder.TEXTS_PER_RUN and sum(sizes) == 1000
