@@ -12,7 +12,9 @@ The rules are BERT's cased basic tokenizer followed by greedy WordPiece:
 
 Texts are cleaned and cut into words by Spark expressions. Only the search for
 the longest pieces has none; it runs in an Arrow UDF, once per distinct word of
-a batch. The vocabulary is a small table of fixed size; it is read once on the
+a part of a batch. Parts hold a bounded number of words, so memory does not grow
+with the texts of a batch, and where only the number of tokens is asked for, no
+ids are built. The vocabulary is a small table of fixed size; it is read once on the
 driver behind a row-count check and shipped to executors as a broadcast
 variable. Padding and masks are built with array functions.
 """
@@ -33,6 +35,7 @@ from labelkit.constants import CLS, PAD, SEP, UNK
 MAX_VOCAB_ROWS = 1_000_000
 MAX_WORD_CHARS = 100
 REMEMBERED_WORDS = 1 << 16  # per task
+WORDS_PER_PART = 1 << 17  # of a batch, searched at once
 
 REMOVED = r"\uFFFD|[\p{Cc}\p{Cf}&&[^\t\n\r]]"
 PUNCTUATION = r"!-/:-@\[-`{-~\p{P}"
@@ -66,16 +69,37 @@ def longest_pieces(word: str, vocab: dict[str, int]) -> list[int]:
     return ids
 
 
+def _parts(words: pa.ListArray) -> Iterator[pa.ListArray]:
+    """Cuts a batch so that each part holds ``WORDS_PER_PART`` words, or one longer text."""
+    ends = np.cumsum(words.value_lengths().fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start, before = 0, 0
+    while start < len(words):
+        stop = max(int(np.searchsorted(ends, before + WORDS_PER_PART, side="right")), start + 1)
+        yield words.slice(start, stop - start)
+        start, before = stop, ends[stop - 1]
+
+
+def _starts(lengths: pa.Array) -> np.ndarray:
+    """Where each of a row of lists starts, and the end of the last; a null list is empty."""
+    return np.concatenate([[0], np.cumsum(lengths.fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)])
+
+
 def _ids_of_texts(words: pa.ListArray, find: Callable[[str], list[int]]) -> pa.ListArray:
     """Joins the ids of each text's words; null for null."""
     distinct = words.flatten().dictionary_encode()
     ids = pa.array([find(word) for word in distinct.dictionary.to_pylist()], pa.list_(pa.int32())).take(distinct.indices)
-    ids_before = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False))])
-    words_before = np.concatenate([[0], np.cumsum(words.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
-    cuts = pa.array(ids_before[words_before.astype(np.int64)], pa.int32())
+    cuts = pa.array(_starts(ids.value_lengths())[_starts(words.value_lengths())], pa.int32())
     return pa.ListArray.from_arrays(cuts, ids.flatten(), mask=words.is_null())
 
 
+def _sizes_of_texts(words: pa.ListArray, find: Callable[[str], list[int]]) -> pa.Array:
+    """Number of ids of each text's words; null for null."""
+    distinct = words.flatten().dictionary_encode()
+    sizes = pa.array([len(find(word)) for word in distinct.dictionary.to_pylist()], pa.int64()).take(distinct.indices)
+    return pa.array(np.diff(_starts(sizes)[_starts(words.value_lengths())]),
+                    mask=words.is_null().to_numpy(zero_copy_only=False))
+
+
 class WordPiece:
     """Column functions bound to one vocabulary."""
 
@@ -87,21 +111,25 @@ class WordPiece:
                 raise ValueError(f"vocabulary lacks {special}")
         bc = spark.sparkContext.broadcast(self.vocab)
 
-        @F.arrow_udf(T.ArrayType(T.IntegerType()))
-        def ids_of_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            vocab = bc.value
-            find = lru_cache(REMEMBERED_WORDS)(lambda word: longest_pieces(word, vocab))
-            for words in batches:
-                yield _ids_of_texts(words, find)
+        def over_batches(result: T.DataType, of_texts: Callable):
+            @F.arrow_udf(result)
+            def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+                vocab = bc.value
+                find = lru_cache(REMEMBERED_WORDS)(lambda word: longest_pieces(word, vocab))
+                for words in batches:
+                    yield pa.concat_arrays([of_texts(part, find) for part in _parts(words)])
+
+            # Marked nondeterministic only so the optimizer never copies the call into
+            # a filter pushed below a deduplication, which would tokenize texts twice.
+            return search.asNondeterministic()
 
-        # Marked nondeterministic only so the optimizer never copies the call into
-        # a filter pushed below a deduplication, which would tokenize texts twice.
-        self._ids = ids_of_words.asNondeterministic()
+        self._ids = over_batches(T.ArrayType(T.IntegerType()), _ids_of_texts)
+        self._sizes = over_batches(T.LongType(), _sizes_of_texts)
 
     def n_tokens(self, text: str | Column) -> Column:
         """Tokens of the text without special tokens or truncation; null for null."""
         col = F.col(text) if isinstance(text, str) else text
-        return F.array_size(self._ids(split_words(col))).cast("long")
+        return self._sizes(split_words(col))
 
     def first_ids(self, text: str | Column, n: int) -> Column:
         """Ids of the first ``n`` tokens (no special tokens); a null text has none."""

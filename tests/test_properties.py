@@ -90,6 +90,20 @@ def test_wordpiece_counts_match_plain_python(spark):
         assert got[r.row_id] == len(WB.tokenize(r.abstractText, vocab)), r.row_id
 
 
+def test_words_of_a_batch_are_searched_in_parts(monkeypatch):
+    import pyarrow as pa
+    from labelkit.operators import tokens
+    monkeypatch.setattr(tokens, "WORDS_PER_PART", 4)
+    texts = [["a", "b"], None, [], ["a", "a", "b"], ["b"] * 9, ["a"], None]
+    pieces = {"a": [1], "b": [2, 3]}
+    parts = list(tokens._parts(pa.array(texts, pa.list_(pa.string()))))
+    assert [len(part.flatten()) for part in parts] == [2, 3, 9, 1]
+    ids = pa.concat_arrays([tokens._ids_of_texts(part, pieces.get) for part in parts]).to_pylist()
+    assert ids == [None if text is None else [i for word in text for i in pieces[word]] for text in texts]
+    sizes = pa.concat_arrays([tokens._sizes_of_texts(part, pieces.get) for part in parts]).to_pylist()
+    assert sizes == [None if text is None else len(found) for text, found in zip(texts, ids)]
+
+
 def test_words_of_texts_with_unusual_characters(spark):
     import wordpiece_brute as WB
     from labelkit.operators.tokens import WordPiece
