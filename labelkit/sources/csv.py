@@ -12,7 +12,8 @@ Records that do not fit the schema are kept apart in a corrupt-record column
 instead of failing or silently turning into nulls.
 
 A multi-line CSV file is read by one task, so a large export should arrive as
-many files; convert it to Parquet once at ingest and work from there.
+many files, as :func:`write_csv` leaves it; convert it to Parquet once at ingest
+and work from there.
 """
 
 from __future__ import annotations
@@ -22,16 +23,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CORRUPT_COL = "_corrupt_record"
+ROWS_PER_FILE = 10_000
 # A null marker that no text can hold, so "" and an empty unquoted field differ.
 _NULL_MARKER = "\u0000\u0001<null>\u0001\u0000"
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Writes files of ``ROWS_PER_FILE`` rows at most, as each is read by one task."""
     (df.write.mode(mode)
      .option("header", True).option("quote", '"').option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("nullValue", "").option("emptyValue", '""').option("lineSep", "\n")
-     .option("encoding", "UTF-8")
+     .option("encoding", "UTF-8").option("maxRecordsPerFile", ROWS_PER_FILE)
      .csv(path))
 
 

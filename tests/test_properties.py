@@ -133,6 +133,18 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
     assert rejects.collect() == []
 
 
+def test_csv_files_hold_a_bounded_number_of_rows(spark, tmp_path, monkeypatch):
+    from labelkit.sources import csv as CSV
+    monkeypatch.setattr(CSV, "ROWS_PER_FILE", 100)
+    path = str(tmp_path / "export")
+    rows = spark.range(0, 1050, 1, 1).withColumn("text", F.concat(F.lit("line\n,"), "id"))
+    CSV.write_csv(rows, path)
+    back, rejects = CSV.read_csv(spark, path, rows.schema)
+    sizes = back.groupBy(F.col("_metadata.file_path")).agg(F.count("id").alias("n")).collect()
+    assert sorted(row.n for row in sizes) == [50] + [100] * 10
+    assert rows_of_spark(back) == rows_of_spark(rows) and rejects.collect() == []
+
+
 def test_split_file_round_trip(spark, tmp_path, used):
     from labelkit.functions import labels as LF
     from labelkit.plans import dataset
