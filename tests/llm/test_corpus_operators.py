@@ -122,7 +122,8 @@ def test_quality_and_toxicity_learn_from_labels(spark):
     assert scored.where("predicted = toxic").count() >= 0.95 * scored.count()
 
 
-def test_toxicity_equals_plain_word_models(spark):
+def test_toxicity_equals_plain_word_models(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "COMMON_WORDS", len(WORDS) // 2)  # the others are joined
     rng = np.random.default_rng(6)
     # Made-up documents: some labelled toxic, some ordinary, some without a label.
     texts = [rng.choice(WORDS, 40).tolist() + (["Nasty!", "slur"] if k % 3 == 0 else []) for k in range(90)]
@@ -137,14 +138,21 @@ def test_toxicity_equals_plain_word_models(spark):
     def chance(word, side):
         size = sum(side.values())
         shared = docs_with[word] / sum(docs_with.values())
-        return max(side[word] - 0.75, 0) / size + 0.75 * len(side) / size * shared
-
-    excess = {word: np.log(chance(word, sides[0]) / chance(word, sides[1])) - toxicity.MARGIN for word in sides[0]}
-    expected = sorted(value for value in excess.values() if value > 0)
-    assert [row.excess for row in model.words.orderBy("excess").collect()] == pytest.approx(expected)
-    found = {row.doc_id: row.evidence for row in toxicity._evidence(docs, model.words, model.slots).collect()}
+        return max(side[word] - 2, 0) / size + sum(min(n, 2) for n in side.values()) / size * shared
+
+    def gain(word):
+        toxic, ordinary = (chance(word, side) for side in sides)
+        return np.log(0.99 * ordinary + 0.01 * toxic) - np.log(ordinary)
+
+    gains = {word: gain(word) for word in docs_with}
+    assert any(value < 0 for value in gains.values())  # ordinary words speak against toxicity
+    found = [*model.gains, *(row.gain for row in model.rare.collect())]
+    assert 0 < len(model.gains) <= len(WORDS) // 2 < len(found)
+    found += [model.unseen] * (len(gains) - len(found))  # words of documents without a label
+    assert sorted(found) == pytest.approx(sorted(gains.values()))
+    found = {row.doc_id: row.evidence for row in toxicity._evidence(docs, model).collect()}
     for k, words in enumerate(held):
-        assert found[k] == pytest.approx((sum(max(excess.get(word, 0), 0) for word in words) / len(words)) ** 0.5, abs=1e-3)
+        assert found[k] == pytest.approx(100 * sum(gains[word] for word in words) / len(words), abs=1e-4)
 
 
 def test_toxicity_of_odd_rows(odd, empty):
