@@ -103,3 +103,20 @@ def test_batches_of_a_chosen_size_equal_plain_adamw(spark):
         found = {(r.term, r.label_idx): r.weight for r in head.collect()}
         for i, word in enumerate(["a", "b", "c", "d", ""]):
             assert [found[word, k] for k in range(2)] == pytest.approx(theta[i] * idf.get(word, 1), abs=1e-6)
+
+
+def test_a_long_text_stays_one_row_and_scores_like_its_words(spark):
+    from labelkit.operators import linear as LN
+    from labelkit.operators.word_blocks import WordBlocks
+    texts = [(1, "a b " * 3000), (2, ""), (3, None), (4, "b unseen b"), (5, "12 %")]
+    rows = spark.createDataFrame(texts, "row_id long, text string").repartition(3)
+    head = spark.createDataFrame([("", [0.5, -1.0]), ("a", [2.0, 0.0]), ("b", [3.0, 6.0])], "term string, w array<double>")
+    blocks = WordBlocks(rows, "text", ["row_id"])
+    assert blocks.texts.count() == len(texts)
+    assert blocks.texts.selectExpr("max(size(at))").first()[0] == 2
+    found = {r.row_id: r.logits for r in blocks.logits(head, 2).collect()}
+    assert found == {k: pytest.approx(z) for k, z in {
+        1: [3.0, 2.0], 2: [0.5, -1.0], 3: [0.5, -1.0], 4: [2.5, 3.0], 5: [0.5, -1.0]}.items()}
+    wide = head.selectExpr("term", "w[0] w0", "w[1] w1")
+    for row in LN.score(rows, "row_id", "text", wide, 2, pooling="mean").collect():
+        assert found[row.row_id] == pytest.approx(row.logits)
